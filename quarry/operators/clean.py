@@ -1,0 +1,76 @@
+"""Cleaning operators: table-level versions of the text, date and key functions.
+
+Each returns a projection over its input; chained operators collapse into one
+projection per table, so a dozen cleaning steps still cost one scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quarry.functions import dates as D
+from quarry.functions import ids as I
+from quarry.functions import text as X
+from quarry.operators.keys import latest_per_key
+
+
+def nullify_sentinels(df: DataFrame, columns: Sequence[str], sentinels: Iterable[str] = ("NULL",)) -> DataFrame:
+    sentinels = list(sentinels)
+    return df.withColumns({c: X.nullify(c, sentinels) for c in columns})
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def recode_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
+    return df.withColumn(column, X.recode(column, mapping))
+
+
+def title_case_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: X.title_case(c) for c in columns})
+
+
+def upper_case(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: F.upper(F.col(c)) for c in columns})
+
+
+def trim_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip leading and trailing spaces (not tabs)."""
+    return df.withColumns({c: X.strip_spaces(c) for c in columns})
+
+
+def normalize_key(df: DataFrame, column: str, token: str, out: str) -> DataFrame:
+    """Derive a join key by removing every occurrence of ``token``."""
+    return df.withColumn(out, X.remove_token(column, token))
+
+
+def parse_dates(df: DataFrame, column: str, strict: bool = True) -> DataFrame:
+    """Day-first ``DD/MM/YYYY`` text to dates; other shapes to NULL; impossible dates fail when strict."""
+    return df.withColumn(column, D.parse_day_first(column, strict))
+
+
+def epoch_ms_to_date(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: D.epoch_ms_to_date(c) for c in columns})
+
+
+def parse_timestamps(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: D.iso_instant(c) for c in columns})
+
+
+def normalize_uuid(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
+    return df.withColumn(out or column, I.canonical_uuid(column))
+
+
+def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str | Column] = ()) -> DataFrame:
+    """One row per duplicate group.
+
+    Without keys, identical rows collapse to one.  With keys, the row kept per
+    key is the greatest under ``order``, then under the remaining columns.
+    """
+    if not keys:
+        return df.dropDuplicates()
+    return latest_per_key(df, keys, order).select(*df.columns)
