@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.integrate import checked_broadcast
-from quarry.operators.keys import latest_per_key
+from quarry.operators.keys import KeyViolation, latest_per_key
 from quarry.plans.cleaning import (
     CLEAN_APPLICATIONS_SQL,
     CLEAN_COHORTS_SQL,
@@ -141,6 +141,13 @@ def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(merged)
 
 
+def assert_unique(df: DataFrame, keys, what: str) -> None:
+    """Fail when a key value (NULL parts compared equal) is held by more than one row."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if not repeated.isEmpty():
+        raise KeyViolation(f"{what}: repeated key ({', '.join(keys)})")
+
+
 def master_from_raw(spark: SparkSession, data_dir: str, keep_choice: bool = False) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return build_master(t.users, t.learners, t.applications, t.opportunities, t.cohorts, keep_choice)
@@ -154,19 +161,14 @@ def run_master_etl(spark: SparkSession, data_dir: str, target: VersionedTable |
     """The whole load: read and clean five raw exports, build the master, enforce keys,
     and replace the stored master as a whole.  Returns the stored master as read back.
 
-    Key failures (NULL or repeated user_id or opportunity_id, impossible dates,
-    bad epochs) abort the write job before the commit, so the previous master
-    stays current.
+    Cleaning failures (NULL or repeated user_id or opportunity_id, impossible
+    dates, bad epochs) abort the write job, and the staged version's master key
+    is checked for repeats before the commit, so a failed run leaves the
+    previous master current.
     """
     target = target or master_store(spark, data_dir)
     master = master_from_raw(spark, data_dir, keep_choice=True)
-    guarded = master.where(
-        F.when(
-            F.col("user_id").isNull() | F.col("opportunity_code").isNull() | F.col("cohort_code").isNull(),
-            F.raise_error(F.lit("master: NULL key part")),
-        ).otherwise(F.lit(True))
-    )
-    commit = target.commit(guarded)
+    commit = target.commit(master, validate=lambda staged: assert_unique(staged, MASTER_KEY, "master"))
     log.info("master load finished: %d rows loaded", commit.rows)
     return spark.read.parquet(commit.path).select(*MASTER_COLUMNS)
 

@@ -55,8 +55,13 @@ class VersionedTable:
         sort_within: tuple[str, ...] = (),
         options: dict[str, str] | None = None,
         repartition_by: tuple[str, ...] = (),
+        validate=None,
     ) -> Commit:
-        """Write ``df`` as a new version and make it current; returns the rows written."""
+        """Write ``df`` as a new version and make it current; returns the rows written.
+
+        ``validate``, if given, is called with the written version read back and
+        must raise to stop the commit; the staged version then never becomes current.
+        """
         version = new_run_id()
         path = self._version_path(version)
         seen = Observation(f"rows_{version.replace('-', '_')}")
@@ -72,6 +77,8 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         rows = int(seen.get.get("rows", 0))
+        if validate is not None:
+            validate(self.spark.read.parquet(path))
         record = self.spark.createDataFrame(
             [(version, rows)], "version string, rows long"
         ).withColumn("committed_at", F.current_timestamp())
