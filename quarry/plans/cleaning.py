@@ -55,8 +55,11 @@ def clean_learners(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_applications(raw: DataFrame) -> DataFrame:
-    """Applications with ``NULL``/``''`` made NULL, apply time typed and the user key derived."""
+def clean_applications(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Applications with ``NULL``/``''`` made NULL, apply time typed and the user key derived.
+
+    ``carry`` names extra input columns passed through unchanged at the end.
+    """
     return raw.select(
         "enrollment_id",
         X.remove_token("enrollment_id", I.LEARNER_PREFIX).alias("user_id"),
@@ -65,6 +68,7 @@ def clean_applications(raw: DataFrame) -> DataFrame:
         D.iso_instant(X.nullify("apply_date", ("NULL", ""))).alias("apply_date"),
         X.nullify("status", ("NULL", "")).alias("status"),
         "exported_at",
+        *carry,
     )
 
 
