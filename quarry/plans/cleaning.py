@@ -24,10 +24,11 @@ COUNTRY_REPAIRS = {"Cote d%27ivoire": "Côte d'Ivoire"}
 GENDER_DEFAULT = "Not Specified"
 
 
-def clean_users(raw: DataFrame, enforce_key: bool = True) -> DataFrame:
+def clean_users(raw: DataFrame, enforce_key: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed user rows: fake nulls removed, gender defaulted and repaired, city title-cased,
     state upper-cased, day-first birth dates parsed (an impossible one fails the job) and
-    ISO instants typed.  A NULL or repeated user_id fails the job."""
+    ISO instants typed.  A NULL or repeated user_id fails the job.  ``carry`` names extra
+    input columns passed through unchanged."""
     out = raw.select(
         "user_id",
         "email",
@@ -38,6 +39,7 @@ def clean_users(raw: DataFrame, enforce_key: bool = True) -> DataFrame:
         F.upper(X.nullify("state")).alias("state"),
         D.iso_instant("user_create_date").alias("user_create_date"),
         D.iso_instant("user_last_modified_date").alias("user_last_modified_date"),
+        *carry,
     )
     return guard_unique(out, "user_id", "users") if enforce_key else out
 
