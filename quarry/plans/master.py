@@ -125,22 +125,73 @@ def build_master(
 def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge master rows (both carrying the choice columns) by key under the choice rule.
 
-    A key only in the batch is inserted; a key in both keeps whichever row wins.
-    The merge is idempotent and order-free (a maximum), so replaying a batch is
-    harmless.  Stored rows whose key the batch does not touch pass through
-    without a shuffle when the batch keys are small enough to broadcast.
+    Keys compare NULL-safely (a NULL key part equals NULL, as in grouping).
+    A key only in the batch is inserted; a key in both keeps whichever row wins,
+    with the same tie-breaks as a full build, so merging batches gives the same
+    table as building from all rows at once.  The merge is a maximum: replaying
+    a batch or changing the batch order changes nothing.  Stored rows whose key
+    the batch does not touch pass through without a shuffle when the batch keys
+    are small enough to broadcast (checked).
     """
     cols = list(MASTER_COLUMNS) + list(CHOICE_COLUMNS)
     stored = stored.select(*cols)
     batch = batch.select(*cols)
-    keys = checked_broadcast(batch.select(*MASTER_KEY).distinct())
-    untouched = stored.join(keys, list(MASTER_KEY), "left_anti")
-    touched = stored.join(keys, list(MASTER_KEY), "left_semi")
-    payload = [c for c in cols if c not in MASTER_KEY and c not in CHOICE_ORDER]
+    keys = checked_broadcast(batch.select(*[F.col(k).alias(f"__k_{k}") for k in MASTER_KEY]).distinct())
+    same_key = None
+    for k in MASTER_KEY:
+        cond = stored[k].eqNullSafe(keys[f"__k_{k}"])
+        same_key = cond if same_key is None else same_key & cond
+    untouched = stored.join(keys, same_key, "left_anti")
+    touched = stored.join(keys, same_key, "left_semi")
+    payload = list(_APPLICATION_PAYLOAD) + list(_PEOPLE_COLUMNS)
     merged = latest_per_key(touched.unionByName(batch), MASTER_KEY, CHOICE_ORDER, payload).select(*cols)
     return untouched.unionByName(merged)
 
 
+def empty_master(spark: SparkSession) -> DataFrame:
+    """An empty master carrying the choice columns, the starting point of incremental loads."""
+    from quarry.schemas import MASTER
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        list(MASTER.fields)
+        + [T.StructField("exported_at", T.TimestampType()), T.StructField("enrollment_id", T.StringType())]
+    )
+    return spark.createDataFrame([], schema)
+
+
+def merge_master_increment(
+    spark: SparkSession, data_dir: str, cutoff, target: VersionedTable | None = None
+) -> DataFrame:
+    """Build and store the master from applications exported before ``cutoff``, then clean,
+    join and merge the later applications into it by key, and store the merged master.
+
+    The other four tables are read whole both times.  Returns the merged master.
+    """
+    t = CleanTables(spark, data_dir)
+    target = target or VersionedTable(spark, table_root(spark, "master_incremental", data_dir))
+    apps = t.applications
+    persons = people(t.users, t.learners)
+
+    def master_of(batch: DataFrame) -> DataFrame:
+        winners = winners_per_key(application_facts(batch, t.opportunities, t.cohorts))
+        return attach_people(winners, persons, keep_choice=True)
+
+    first = target.commit(master_of(apps.where(F.col("exported_at") < F.lit(cutoff))))
+    stored = spark.read.parquet(first.path)
+    later = master_of(apps.where(F.col("exported_at") >= F.lit(cutoff)))
+    merged = target.commit(
+        merge_by_key(stored, later), validate=lambda staged: assert_unique(staged, MASTER_KEY, "merged master")
+    )
+    return spark.read.parquet(merged.path).select(*MASTER_COLUMNS)
+
+
+def merge_master_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    import datetime as dt
+
+    return merge_master_increment(spark, data_dir, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+
+
 def assert_unique(df: DataFrame, keys, what: str) -> None:
     """Fail when a key value (NULL parts compared equal) is held by more than one row."""
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)

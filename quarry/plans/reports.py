@@ -302,6 +302,8 @@ MASTER_ROWS_MISSING_DEMOGRAPHICS_SQL = _M + (
     "SELECT user_id, opportunity_code, cohort_code, gender, city, country FROM master "
     "WHERE gender IS NULL OR city IS NULL OR country IS NULL"
 )
+WRITE_MASTER_LOOKUP_LAYOUT_SQL = _M + "SELECT category, count(*) AS rows FROM master GROUP BY category"
+MERGE_MASTER_INCREMENT_SQL = MASTER_SQL
 LOOKUP_OPPORTUNITY_APPLICATIONS_SQL = _M + (
     "SELECT user_id, cohort_code, apply_date, status FROM master WHERE opportunity_code = "
     "(SELECT opportunity_code FROM master GROUP BY opportunity_code ORDER BY count(*) DESC, opportunity_code LIMIT 1)"
