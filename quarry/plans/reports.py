@@ -170,7 +170,7 @@ def signup_to_first_application(master: DataFrame) -> DataFrame:
         F.min("apply_date").alias("first_apply"), F.max("user_created_date").alias("created")
     )
     delay = (F.unix_micros("first_apply") - F.unix_micros("created")) / F.lit(86_400_000_000.0)
-    same_day = (F.to_date("first_apply") == F.to_date("created")).cast("double")
+    same_day = F.coalesce(F.to_date("first_apply") == F.to_date("created"), F.lit(False)).cast("double")
     return firsts.groupBy(month_start("created").alias("signup_month")).agg(
         F.count(F.lit(1)).alias("users"), F.avg(delay).alias("avg_delay_days"), F.avg(same_day).alias("same_day_share")
     )
