@@ -128,6 +128,55 @@ def fused_counts(df: DataFrame, rules: Mapping[str, Column], label: str = "check
     return one.select(F.explode(F.array(*entries)).alias("e")).select(f"e.{label}", "e.violations")
 
 
+def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
+    """One row comparing rows extracted with rows loaded: source_rows, target_rows, matches.
+
+    Both sides are tagged and counted in a single aggregate over their union.
+    """
+    tagged = source.select(F.lit(1).alias("s"), F.lit(0).alias("t")).unionByName(
+        target.select(F.lit(0).alias("s"), F.lit(1).alias("t"))
+    )
+    sums = tagged.agg(
+        F.coalesce(F.sum("s"), F.lit(0)).cast("long").alias("source_rows"),
+        F.coalesce(F.sum("t"), F.lit(0)).cast("long").alias("target_rows"),
+    )
+    return sums.withColumn("matches", F.col("source_rows") == F.col("target_rows"))
+
+
+def quality_summary(
+    df: DataFrame,
+    keys: Sequence[str],
+    critical: Sequence[str] = (),
+    date_order: tuple[str, str] | None = None,
+    future: Column | None = None,
+) -> DataFrame:
+    """One row: total_rows, nulls_in_critical (rows with a NULL critical column, the keys by
+    default), duplicate_rows (key groups holding 2+ rows), invalid_dates (start after end)
+    and future_dates (rows where ``future`` holds).  Counts over no rows are 0.
+
+    One grouping by key carries every per-row count, so the table is shuffled once.
+    """
+    critical = list(critical or keys)
+    null_crit = F.lit(False)
+    for c in critical:
+        null_crit = null_crit | F.col(c).isNull()
+    invalid = F.coalesce(F.col(date_order[0]) > F.col(date_order[1]), F.lit(False)) if date_order else F.lit(False)
+    fut = F.coalesce(future, F.lit(False)) if future is not None else F.lit(False)
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(null_crit).alias("nulls"),
+        F.count_if(invalid).alias("invalid"),
+        F.count_if(fut).alias("future"),
+    )
+    return per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.coalesce(F.sum("nulls"), F.lit(0)).cast("long").alias("nulls_in_critical"),
+        F.count_if(F.col("n") > 1).cast("long").alias("duplicate_rows"),
+        F.coalesce(F.sum("invalid"), F.lit(0)).cast("long").alias("invalid_dates"),
+        F.coalesce(F.sum("future"), F.lit(0)).cast("long").alias("future_dates"),
+    )
+
+
 def row_hash(df: DataFrame, separator: str = "\u001f") -> Column:
     """Lower-case hex SHA-256 of the row's column texts in table order, SQL NULL as ``\\N``.
 

@@ -46,9 +46,15 @@ def category_popularity(master: DataFrame) -> DataFrame:
     return master.groupBy("category").agg(_count()).orderBy(F.col("applications").desc(), "category")
 
 
+def application_trend(master: DataFrame, grain: str = "month") -> DataFrame:
+    """Master rows per UTC calendar period of apply time (``grain``: day, week, month, quarter
+    or year; the period's first day); NULL apply times form one row."""
+    return master.groupBy(F.to_date(F.date_trunc(grain, "apply_date")).alias(grain)).agg(_count())
+
+
 def application_trend_monthly(master: DataFrame) -> DataFrame:
     """Master rows per UTC calendar month of apply time; NULL apply times form one row."""
-    return master.groupBy(month_start("apply_date").alias("month")).agg(_count())
+    return application_trend(master, "month")
 
 
 def country_category_matrix(master: DataFrame) -> DataFrame:

@@ -3,23 +3,25 @@ summary and the reconciliation of extracted against loaded rows.
 
 Row-level checks are counted in the same grouping by key that finds repeated
 keys, and the per-key partial counts are summed once more: one shuffle of
-the master for the whole suite.
+the master for the whole suite.  Applications that matched no parent are
+found with semi-joins (the small parents broadcast after a size check), never
+by listing rows on the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import rules as R
+from quarry.operators.integrate import checked_broadcast
+from quarry.operators.profile import quality_summary
 from quarry.plans.cleaning import CleanTables
 from quarry.plans.master import MASTER_SQL, application_facts, master_from_raw, run_master_etl
 from quarry.schemas import MASTER_KEY
 from quarry.session import prepare
-from quarry.sources.raw import RawTables
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 AS_OF_DATE = dt.date(2026, 1, 1)
@@ -68,19 +70,7 @@ def master_quality_summary(master: DataFrame, as_of: dt.datetime = AS_OF, as_of_
     """Exactly one row: total_rows, nulls_in_critical, duplicate_rows (key groups with 2+ rows),
     invalid_dates and future_dates (each row counted once); 0 over no rows."""
     rules = _row_rules(as_of, as_of_date)
-    per_key = master.groupBy(*MASTER_KEY).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(rules["null_key_part"]).alias("nulls"),
-        F.count_if(F.coalesce(rules["start_after_end"], F.lit(False))).alias("invalid"),
-        F.count_if(rules["future_date"]).alias("future"),
-    )
-    return per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).cast("long").alias("nulls_in_critical"),
-        F.count_if(F.col("n") > 1).cast("long").alias("duplicate_rows"),
-        F.coalesce(F.sum("invalid"), F.lit(0)).cast("long").alias("invalid_dates"),
-        F.coalesce(F.sum("future"), F.lit(0)).cast("long").alias("future_dates"),
-    )
+    return quality_summary(master, MASTER_KEY, MASTER_KEY, ("start_date", "end_date"), rules["future_date"])
 
 
 def reconcile_master_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +90,8 @@ def reconcile_master_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     matched = (
         apps.join(users, "user_id", "left_semi")
         .join(learners.select("user_id"), "user_id", "left_semi")
-        .join(F.broadcast(t.opportunities.select(F.col("opportunity_id").alias("learner_id"))), "learner_id", "left_semi")
-        .join(F.broadcast(t.cohorts.select(F.col("cohort_code").alias("assigned_cohort")).distinct()), "assigned_cohort", "left_semi")
+        .join(checked_broadcast(t.opportunities.select(F.col("opportunity_id").alias("learner_id"))), "learner_id", "left_semi")
+        .join(checked_broadcast(t.cohorts.select(F.col("cohort_code").alias("assigned_cohort")).distinct()), "assigned_cohort", "left_semi")
     )
     app_counts = apps.agg(F.count(F.lit(1)).alias("all")).first()["all"]
     matched_rows = matched.count()
