@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.integrate import checked_broadcast
-from quarry.operators.keys import KeyViolation, latest_per_key
+from quarry.operators.keys import KeyViolation, assert_key, latest_per_key
 from quarry.plans.cleaning import (
     CLEAN_APPLICATIONS_SQL,
     CLEAN_COHORTS_SQL,
@@ -39,7 +39,8 @@ from quarry.plans.cleaning import (
     CleanTables,
 )
 from quarry.schemas import MASTER_COLUMNS, MASTER_KEY
-from quarry.session import table_root
+from quarry.session import prepare, table_root
+from quarry.sources.raw import RawTables
 from quarry.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -212,12 +213,16 @@ def run_master_etl(spark: SparkSession, data_dir: str, target: VersionedTable |
     """The whole load: read and clean five raw exports, build the master, enforce keys,
     and replace the stored master as a whole.  Returns the stored master as read back.
 
-    Cleaning failures (NULL or repeated user_id or opportunity_id, impossible
-    dates, bad epochs) abort the write job, and the staged version's master key
-    is checked for repeats before the commit, so a failed run leaves the
-    previous master current.
+    A NULL or repeated user_id or opportunity_id fails before anything is
+    written; cleaning failures (impossible dates, bad epochs) abort the write
+    job; the staged version's master key is checked for repeats before the
+    commit.  A failed run therefore leaves the previous master current.
     """
     target = target or master_store(spark, data_dir)
+    raw = RawTables(prepare(spark), data_dir)
+    # Key-only checks first (one narrow column each), so bad keys fail before any write starts.
+    assert_key(raw.users, "user_id", "users")
+    assert_key(raw.opportunities, "opportunity_id", "opportunities")
     master = master_from_raw(spark, data_dir, keep_choice=True)
     commit = target.commit(master, validate=lambda staged: assert_unique(staged, MASTER_KEY, "master"))
     log.info("master load finished: %d rows loaded", commit.rows)
