@@ -32,14 +32,17 @@ def estimated_size(df: DataFrame) -> tuple[int, int]:
     return int(row["rows"]), int(row["bytes"]) + 16 * int(row["rows"])
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether ``df``'s measured size is under both broadcast limits (one small job)."""
+    rows, size = estimated_size(df)
+    return rows <= max_rows and size <= max_bytes
+
+
 def checked_broadcast(
     df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
     """``df`` marked for broadcast when its measured size is under both limits, else unchanged."""
-    rows, size = estimated_size(df)
-    if rows <= max_rows and size <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def find_orphans(

@@ -3,14 +3,16 @@
 
 Plan, chosen for skewed data at scale:
 
-1. Applications meet opportunities and cohorts first.  Both lists stay small as
-   applications grow, so each is broadcast after its size is measured
-   (``checked_broadcast``); the hot opportunity holding a tenth of all rows
-   never goes through a shuffle.
-2. One row per key is chosen right there, with a struct maximum over the choice
-   order (latest exported_at, then latest apply_date, then greatest status,
-   NULLs lowest).  This is a partial aggregate, so repeated and re-exported
-   rows of one key collapse on the map side.
+1. Applications meet opportunities and cohorts first, for the opportunity code
+   and to drop references to no cohort.  Both lists stay small as applications
+   grow, so each is broadcast after its size is measured; the hot opportunity
+   holding a tenth of all rows never goes through a shuffle.
+2. One row per key is chosen right there, on narrow rows, with a struct
+   maximum over the choice order (latest exported_at, then latest apply_date,
+   then greatest status, NULLs lowest).  This is a partial aggregate, so
+   repeated and re-exported rows of one key collapse on the map side.  The
+   opportunity and cohort text is attached to the winners only, by the same
+   broadcast joins.
 3. Only then are the winners joined with users and learners, which grow with
    the data and are shuffle-joined on user_id.  Users and learners are grouped
    on user_id (enforcing the user key and picking one profile per user), and the
@@ -28,7 +30,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.integrate import checked_broadcast
+from quarry.operators.integrate import checked_broadcast, fits_broadcast
 from quarry.operators.keys import KeyViolation, assert_key, latest_per_key
 from quarry.plans.cleaning import (
     CLEAN_APPLICATIONS_SQL,
@@ -47,42 +49,84 @@ log = logging.getLogger(__name__)
 
 # Columns the choice rule needs besides the master's own; kept in stored masters
 # that later batches are merged into.
-CHOICE_COLUMNS = ("exported_at", "enrollment_id")
+CHOICE_COLUMNS = ("exported_at", "enrollment_id", "opportunity_id")
 CHOICE_ORDER = ("exported_at", "apply_date", "status")
-
-_APPLICATION_PAYLOAD = (
-    "enrollment_id", "opportunity_name", "category", "tracking_questions",
-    "start_date", "end_date", "size",
-)
+# Ties left by the choice order are broken by these, so reruns and merges agree.
+_TIE_BREAK = ("enrollment_id", "opportunity_id")
+_APPLICATION_PAYLOAD = ("opportunity_name", "category", "tracking_questions", "start_date", "end_date", "size")
 _PEOPLE_COLUMNS = (
     "email", "gender", "birth_date", "city", "state", "user_created_date", "user_last_modified_date",
     "country", "degree", "institution", "major",
 )
 
 
-def application_facts(applications: DataFrame, opportunities: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Cleaned applications joined with their opportunity and cohort (inner, exact).
+class SmallSides:
+    """The opportunity and cohort lists, measured once and broadcast when they fit."""
+
+    def __init__(self, opportunities: DataFrame, cohorts: DataFrame):
+        self.opportunities = opportunities
+        self.cohorts = cohorts
+        self.opportunities_fit = fits_broadcast(opportunities)
+        self.cohorts_fit = fits_broadcast(cohorts)
+
+    def _maybe(self, df: DataFrame, fits: bool) -> DataFrame:
+        return F.broadcast(df) if fits else df
+
+    def opportunity_codes(self) -> DataFrame:
+        return self._maybe(self.opportunities.select("opportunity_id", "opportunity_code"), self.opportunities_fit)
+
+    def cohort_codes(self) -> DataFrame:
+        return self._maybe(self.cohorts.select("cohort_code").distinct(), self.cohorts_fit)
+
+    def opportunity_payload(self) -> DataFrame:
+        return self._maybe(
+            self.opportunities.select("opportunity_id", "opportunity_name", "category", "tracking_questions"),
+            self.opportunities_fit,
+        )
+
+    def cohort_payload(self) -> DataFrame:
+        # Rows sharing a cohort code are copies; one per code is kept, deterministically.
+        one = latest_per_key(self.cohorts, ["cohort_code"], ["start_date", "end_date", "size"], [])
+        return self._maybe(one, self.cohorts_fit)
+
+
+def application_facts(applications: DataFrame, small: SmallSides) -> DataFrame:
+    """Cleaned applications that reference an existing opportunity and cohort, with the
+    master key, as narrow rows: key, choice order and tie-break columns only.
 
     A NULL cohort, user or opportunity reference matches nothing.
     """
-    opp = checked_broadcast(
-        opportunities.select("opportunity_id", "opportunity_code", "opportunity_name", "category", "tracking_questions")
-    )
-    coh = checked_broadcast(cohorts.select("cohort_code", "start_date", "end_date", "size"))
+    opp = small.opportunity_codes()
+    coh = small.cohort_codes()
     apps = applications.where(
         F.col("user_id").isNotNull() & F.col("learner_id").isNotNull() & F.col("assigned_cohort").isNotNull()
     ).select("enrollment_id", "user_id", "learner_id", "assigned_cohort", "apply_date", "status", "exported_at")
     joined = apps.join(opp, apps["learner_id"] == opp["opportunity_id"], "inner").join(
         coh, apps["assigned_cohort"] == coh["cohort_code"], "inner"
     )
-    return joined.select(
-        "user_id", "opportunity_code", "cohort_code", "exported_at", "apply_date", "status", *_APPLICATION_PAYLOAD
-    )
+    return joined.select("user_id", "opportunity_code", "cohort_code", *CHOICE_ORDER, *_TIE_BREAK)
 
 
 def winners_per_key(facts: DataFrame) -> DataFrame:
-    """One fact per master key under the choice rule; identical rows count once."""
-    return latest_per_key(facts, MASTER_KEY, CHOICE_ORDER, list(_APPLICATION_PAYLOAD))
+    """One fact per master key under the choice rule; identical rows count once.
+
+    The rows grouped here are narrow (no opportunity or cohort text), which keeps
+    the sort-based aggregate cheap; map-side partial aggregation collapses a hot
+    key before the shuffle.
+    """
+    return latest_per_key(facts, MASTER_KEY, CHOICE_ORDER, list(_TIE_BREAK))
+
+
+def with_payload(winners: DataFrame, small: SmallSides) -> DataFrame:
+    """Winners with their opportunity and cohort columns (map-side joins when the lists fit)."""
+    return winners.join(small.opportunity_payload(), "opportunity_id", "inner").join(
+        small.cohort_payload(), "cohort_code", "inner"
+    )
+
+
+def application_winners(applications: DataFrame, small: SmallSides) -> DataFrame:
+    """One row per master key with the application, opportunity and cohort columns."""
+    return with_payload(winners_per_key(application_facts(applications, small)), small)
 
 
 def people(users: DataFrame, learners: DataFrame) -> DataFrame:
@@ -119,7 +163,7 @@ def build_master(
     keep_choice: bool = False,
 ) -> DataFrame:
     """The master from the five cleaned tables (see the module notes for the plan)."""
-    winners = winners_per_key(application_facts(applications, opportunities, cohorts))
+    winners = application_winners(applications, SmallSides(opportunities, cohorts))
     return attach_people(winners, people(users, learners), keep_choice)
 
 
@@ -144,7 +188,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
         same_key = cond if same_key is None else same_key & cond
     untouched = stored.join(keys, same_key, "left_anti")
     touched = stored.join(keys, same_key, "left_semi")
-    payload = list(_APPLICATION_PAYLOAD) + list(_PEOPLE_COLUMNS)
+    payload = list(_TIE_BREAK) + list(_APPLICATION_PAYLOAD) + list(_PEOPLE_COLUMNS)
     merged = latest_per_key(touched.unionByName(batch), MASTER_KEY, CHOICE_ORDER, payload).select(*cols)
     return untouched.unionByName(merged)
 
@@ -156,7 +200,11 @@ def empty_master(spark: SparkSession) -> DataFrame:
 
     schema = T.StructType(
         list(MASTER.fields)
-        + [T.StructField("exported_at", T.TimestampType()), T.StructField("enrollment_id", T.StringType())]
+        + [
+            T.StructField("exported_at", T.TimestampType()),
+            T.StructField("enrollment_id", T.StringType()),
+            T.StructField("opportunity_id", T.StringType()),
+        ]
     )
     return spark.createDataFrame([], schema)
 
@@ -174,9 +222,10 @@ def merge_master_increment(
     apps = t.applications
     persons = people(t.users, t.learners)
 
+    small = SmallSides(t.opportunities, t.cohorts)
+
     def master_of(batch: DataFrame) -> DataFrame:
-        winners = winners_per_key(application_facts(batch, t.opportunities, t.cohorts))
-        return attach_people(winners, persons, keep_choice=True)
+        return attach_people(application_winners(batch, small), persons, keep_choice=True)
 
     first = target.commit(master_of(apps.where(F.col("exported_at") < F.lit(cutoff))))
     stored = spark.read.parquet(first.path)

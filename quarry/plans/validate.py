@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import rules as R
-from quarry.operators.integrate import checked_broadcast
 from quarry.operators.profile import quality_summary
 from quarry.plans.cleaning import CleanTables
-from quarry.plans.master import MASTER_SQL, application_facts, master_from_raw, run_master_etl
+from quarry.plans.master import MASTER_SQL, SmallSides, application_facts, master_from_raw, people, run_master_etl
 from quarry.schemas import MASTER_KEY
 from quarry.session import prepare
 
@@ -74,24 +73,24 @@ def master_quality_summary(master: DataFrame, as_of: dt.datetime = AS_OF, as_of_
 
 
 def reconcile_master_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows extracted by the joins (repeats included), their distinct keys, rows loaded into
-    the stored master by a fresh load, and applications that matched no parent."""
+    """Rows extracted by the load's joins before one row per key is kept (repeats included),
+    their distinct keys, rows loaded into the stored master by a fresh load, and
+    applications that matched no user, learner, opportunity or cohort."""
     t = CleanTables(spark, data_dir)
-    facts = application_facts(t.applications, t.opportunities, t.cohorts)
-    users = t.users.select("user_id")
-    learners = t.learners.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("profiles"))
-    extracted = facts.join(users, "user_id").join(learners, "user_id")
-    by_key = extracted.groupBy(*MASTER_KEY).agg(F.sum("profiles").alias("rows"))
+    small = SmallSides(t.opportunities, t.cohorts)
+    facts = application_facts(t.applications, small)
+    persons = people(t.users, t.learners).select("user_id")
+    extracted = facts.join(persons, "user_id")
+    by_key = extracted.groupBy(*MASTER_KEY).agg(F.count(F.lit(1)).alias("rows"))
     counts = by_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("extracted_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
     ).first()
     apps = t.applications
     matched = (
-        apps.join(users, "user_id", "left_semi")
-        .join(learners.select("user_id"), "user_id", "left_semi")
-        .join(checked_broadcast(t.opportunities.select(F.col("opportunity_id").alias("learner_id"))), "learner_id", "left_semi")
-        .join(checked_broadcast(t.cohorts.select(F.col("cohort_code").alias("assigned_cohort")).distinct()), "assigned_cohort", "left_semi")
+        apps.join(persons, "user_id", "left_semi")
+        .join(small.opportunity_codes().select(F.col("opportunity_id").alias("learner_id")), "learner_id", "left_semi")
+        .join(small.cohort_codes().select(F.col("cohort_code").alias("assigned_cohort")), "assigned_cohort", "left_semi")
     )
     app_counts = apps.agg(F.count(F.lit(1)).alias("all")).first()["all"]
     matched_rows = matched.count()
