@@ -99,6 +99,23 @@ def cohort_fill_rates(master: DataFrame) -> DataFrame:
     )
 
 
+def application_trend_weekly(master: DataFrame) -> DataFrame:
+    """Master rows per UTC week of apply time (weeks start on Monday); NULL apply times form one row."""
+    return master.groupBy(F.to_date(F.date_trunc("week", "apply_date")).alias("week")).agg(_count())
+
+
+def cohort_capacity_alerts(master: DataFrame) -> DataFrame:
+    """Cohorts with more distinct learners placed than their positive declared size:
+    the excess and how many opportunities feed the cohort."""
+    per = master.groupBy("cohort_code").agg(
+        F.count_distinct("user_id").alias("learners"),
+        F.max("size").alias("size"),
+        F.count_distinct("opportunity_code").alias("opportunities"),
+    )
+    over = per.where((F.col("size") > 0) & (F.col("learners") > F.col("size")))
+    return over.select("cohort_code", "size", "learners", (F.col("learners") - F.col("size")).alias("excess"), "opportunities")
+
+
 def gender_by_degree(master: DataFrame) -> DataFrame:
     return master.groupBy("gender", "degree").agg(_count(), F.count_distinct("user_id").alias("learners"))
 
@@ -219,6 +236,8 @@ monthly_trend_by_category_job = _over_master(monthly_trend_by_category)
 status_by_category_job = _over_master(status_by_category)
 cohort_fill_rates_job = _over_master(cohort_fill_rates)
 gender_by_degree_job = _over_master(gender_by_degree)
+application_trend_weekly_job = _over_master(application_trend_weekly)
+cohort_capacity_alerts_job = _over_master(cohort_capacity_alerts)
 repeat_applicants_job = _over_master(repeat_applicants)
 opportunity_demand_rank_job = _over_master(opportunity_demand_rank)
 age_band_distribution_job = _over_master(age_band_distribution)
@@ -267,6 +286,14 @@ COHORT_FILL_RATES_SQL = _M + (
     "coalesce(size > 0 AND learners > size, false) AS over_capacity FROM (SELECT cohort_code, count(*) AS applications, "
     "count(DISTINCT user_id) AS learners, max(size) AS size FROM master GROUP BY cohort_code)"
 )
+APPLICATION_TREND_WEEKLY_SQL = _M + (
+    "SELECT CAST(date_trunc('week', apply_date) AS DATE) AS week, count(*) AS applications FROM master GROUP BY 1"
+)
+COHORT_CAPACITY_ALERTS_SQL = _M + (
+    "SELECT cohort_code, size, learners, learners - size AS excess, opportunities FROM (SELECT cohort_code, "
+    "count(DISTINCT user_id) AS learners, max(size) AS size, count(DISTINCT opportunity_code) AS opportunities "
+    "FROM master GROUP BY cohort_code) WHERE size > 0 AND learners > size"
+)
 GENDER_BY_DEGREE_SQL = _M + (
     "SELECT gender, degree, count(*) AS applications, count(DISTINCT user_id) AS learners FROM master GROUP BY gender, degree"
 )
