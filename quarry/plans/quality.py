@@ -430,3 +430,42 @@ FIND_ORPHAN_ROWS_SQL = "\nUNION ALL ".join(
     f"WHERE k IS NOT NULL AND k NOT IN (SELECT p FROM ({parent}) WHERE p IS NOT NULL)"
     for rel, (child, parent) in _ORPHAN_PAIRS_SQL["clean"].items()
 )
+
+
+def _audit_sql() -> str:
+    parts = []
+    for t in AUDITED_TABLES:
+        for f in RAW_SCHEMAS[t].fields:
+            c = f'"{f.name}"'
+            text = f"CAST({c} AS VARCHAR)"
+            parts += [
+                f"SELECT '{t}' AS table_name, 'sql_null' AS check_name, '{f.name}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}",
+                f"SELECT '{t}', 'null_text', '{f.name}', count(*) FILTER (WHERE {text} = 'NULL') FROM {t}",
+                f"SELECT '{t}', 'empty_text', '{f.name}', count(*) FILTER (WHERE {text} = '') FROM {t}",
+            ]
+            if f.dataType.typeName() == "string":
+                parts.append(f"SELECT '{t}', 'padded', '{f.name}', count(*) FILTER (WHERE {c} <> trim({c}, ' ')) FROM {t}")
+        cols = ", ".join(f'"{c}"' for c in _cols(t))
+        parts.append(
+            f"SELECT '{t}', 'duplicate_rows', '*', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT count(*) AS n FROM {t} GROUP BY {cols})"
+        )
+    for t, k in AUDITED_KEYS:
+        parts.append(
+            f"SELECT '{t}', 'duplicate_keys', '{k}', count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)"
+        )
+    child_columns = {
+        "learner_user": ("learner_profiles", "learner_id"),
+        "application_user": ("applications", "enrollment_id"),
+        "application_opportunity": ("applications", "learner_id"),
+        "application_cohort": ("applications", "assigned_cohort"),
+    }
+    for rel, (child, parent) in _ORPHAN_PAIRS_SQL["raw"].items():
+        t, c = child_columns[rel]
+        parts.append(
+            f"SELECT '{t}', 'orphans', '{c}', count(*) FILTER (WHERE k IS NOT NULL AND k NOT IN "
+            f"(SELECT p FROM ({parent}) WHERE p IS NOT NULL)) FROM ({child})"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+AUDIT_RAW_TABLES_SQL = _audit_sql()

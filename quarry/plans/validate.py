@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from quarry.functions import rules as R
 from quarry.operators.profile import quality_summary
-from quarry.plans.cleaning import CleanTables
+from quarry.plans.cleaning import (
+    CLEAN_APPLICATIONS_SQL,
+    CLEAN_COHORTS_SQL,
+    CLEAN_LEARNERS_SQL,
+    CLEAN_OPPORTUNITIES_SQL,
+    CLEAN_USERS_SQL,
+    CleanTables,
+)
 from quarry.plans.master import MASTER_SQL, SmallSides, application_facts, master_from_raw, people, run_master_etl
 from quarry.schemas import MASTER_KEY
 from quarry.session import prepare
@@ -135,3 +142,21 @@ SELECT count(*) AS total_rows,
   count(*) FILTER (WHERE coalesce(birth_date > DATE '2026-01-01', false) OR coalesce(apply_date > TIMESTAMP '2026-01-01 00:00:00', false)) AS future_dates
 FROM master
 """
+
+RECONCILE_MASTER_COUNTS_SQL = f"""
+WITH u AS ({CLEAN_USERS_SQL}),
+l0 AS ({CLEAN_LEARNERS_SQL}),
+p AS (SELECT DISTINCT l0.user_id FROM l0 JOIN u ON l0.user_id = u.user_id),
+a AS ({CLEAN_APPLICATIONS_SQL}),
+o AS ({CLEAN_OPPORTUNITIES_SQL}),
+c AS (SELECT DISTINCT cohort_code FROM ({CLEAN_COHORTS_SQL})),
+x AS (SELECT a.user_id, o.opportunity_code, c.cohort_code FROM a JOIN p ON a.user_id = p.user_id
+      JOIN o ON a.learner_id = o.opportunity_id JOIN c ON a.assigned_cohort = c.cohort_code),
+m AS ({MASTER_SQL})
+SELECT (SELECT count(*) FROM x) AS extracted_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT user_id, opportunity_code, cohort_code FROM x)) AS distinct_keys,
+  (SELECT count(*) FROM m) AS loaded_rows,
+  (SELECT count(*) FROM a) - (SELECT count(*) FROM a WHERE user_id IN (SELECT user_id FROM p)
+     AND learner_id IN (SELECT opportunity_id FROM o) AND assigned_cohort IN (SELECT cohort_code FROM c)) AS dropped_applications,
+  (SELECT count(*) FROM m) = (SELECT count(*) FROM (SELECT DISTINCT user_id, opportunity_code, cohort_code FROM x)) AS matches
+"""
