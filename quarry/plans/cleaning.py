@@ -187,15 +187,15 @@ TITLE_CASE_SQL = (
 )
 
 
-def _title(c: str) -> str:
+def title_case_sql(c: str) -> str:
     return TITLE_CASE_SQL.format(c=c)
 
 
-def _iso_ts(c: str) -> str:
+def iso_instant_sql(c: str) -> str:
     return f"date_trunc('millisecond', TRY_CAST(rtrim({c}, 'Z') AS TIMESTAMP))"
 
 
-def _epoch_date(c: str) -> str:
+def epoch_date_sql(c: str) -> str:
     v = f"NULLIF(NULLIF({c}, 'NULL'), '')"
     return (
         f"CAST(DATE '1970-01-01' + to_days(CAST(floor(CAST(trunc(CAST(CAST({v} AS DOUBLE) AS DECIMAL(38,6)) / 1000) "
@@ -209,11 +209,11 @@ SELECT user_id, email,
        THEN 'Don''t want to specify' ELSE coalesce(NULLIF(gender, 'NULL'), 'Not Specified') END AS gender,
   CASE WHEN regexp_full_match(NULLIF(birth_date, 'NULL'), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
        THEN CAST(strptime(birth_date, '%d/%m/%Y') AS DATE) END AS birth_date,
-  {_title("NULLIF(city, 'NULL')")} AS city,
+  {title_case_sql("NULLIF(city, 'NULL')")} AS city,
   NULLIF(zipcode, 'NULL') AS zipcode,
   upper(NULLIF(state, 'NULL')) AS state,
-  {_iso_ts("user_create_date")} AS user_create_date,
-  {_iso_ts("user_last_modified_date")} AS user_last_modified_date
+  {iso_instant_sql("user_create_date")} AS user_create_date,
+  {iso_instant_sql("user_last_modified_date")} AS user_last_modified_date
 FROM portal_users
 """
 
@@ -221,7 +221,7 @@ CLEAN_LEARNERS_SQL = f"""
 SELECT learner_id, replace(learner_id, 'Learner#', '') AS user_id,
   CASE WHEN NULLIF(country, 'NULL') = 'Cote d%27ivoire' THEN 'Côte d''Ivoire' ELSE NULLIF(country, 'NULL') END AS country,
   NULLIF(degree, 'NULL') AS degree,
-  {_title("NULLIF(institution, 'NULL')")} AS institution,
+  {title_case_sql("NULLIF(institution, 'NULL')")} AS institution,
   NULLIF(major, 'NULL') AS major
 FROM learner_profiles
 """
@@ -229,7 +229,7 @@ FROM learner_profiles
 CLEAN_APPLICATIONS_SQL = f"""
 SELECT enrollment_id, replace(enrollment_id, 'Learner#', '') AS user_id, learner_id,
   NULLIF(NULLIF(assigned_cohort, 'NULL'), '') AS assigned_cohort,
-  {_iso_ts("NULLIF(NULLIF(apply_date, 'NULL'), '')")} AS apply_date,
+  {iso_instant_sql("NULLIF(NULLIF(apply_date, 'NULL'), '')")} AS apply_date,
   NULLIF(NULLIF(status, 'NULL'), '') AS status,
   CAST(exported_at AS TIMESTAMP) AS exported_at
 FROM applications
@@ -243,8 +243,8 @@ FROM opportunities
 
 CLEAN_COHORTS_SQL = f"""
 SELECT cohort_id, cohort_code,
-  {_epoch_date("start_date")} AS start_date,
-  {_epoch_date("end_date")} AS end_date,
+  {epoch_date_sql("start_date")} AS start_date,
+  {epoch_date_sql("end_date")} AS end_date,
   CAST(NULLIF(NULLIF(size, 'NULL'), '') AS INTEGER) AS size
 FROM cohorts
 """

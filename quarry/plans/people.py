@@ -50,7 +50,9 @@ def linked_user_accounts(users: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def _versioned_users(raw: DataFrame, from_feed: bool, enforce_key: bool) -> DataFrame:
+def versioned_users(raw: DataFrame, from_feed: bool, enforce_key: bool) -> DataFrame:
+    """Raw user rows cleaned, carrying what the upsert's choice rule compares: the raw
+    tie-break texts and whether the row came from the change feed."""
     carried = raw.withColumns({f"raw_{c}": F.col(c) for c in TIE_TEXTS})
     clean = clean_users(carried, enforce_key=False, carry=tuple(f"raw_{c}" for c in TIE_TEXTS))
     if enforce_key:
@@ -70,7 +72,7 @@ def merge_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def users_with_history(tables: RawTables) -> tuple[DataFrame, DataFrame]:
     """The stored users and the change rows, both cleaned and carrying the tie-break texts."""
-    return _versioned_users(tables.users, False, True), _versioned_users(tables.profile_updates, True, False)
+    return versioned_users(tables.users, False, True), versioned_users(tables.profile_updates, True, False)
 
 
 def public_users(df: DataFrame) -> DataFrame:

@@ -21,10 +21,12 @@ _SUBDIR = "quarry"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs rely on: UTC session zone and adaptive execution."""
+    """Pin the settings the jobs rely on: UTC session zone, adaptive execution, and a
+    reliable checkpoint folder for jobs that cut lineage."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    checkpoint_dir(spark)
     return spark
 
 
@@ -39,11 +41,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", found)
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(found)
-    except Exception:
-        pass
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(found)
     return found.rstrip("/")
 
 

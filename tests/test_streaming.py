@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quarry.plans.people import _versioned_users, merge_users, public_users
+from quarry.plans.people import versioned_users, merge_users, public_users
 from quarry.schemas import RAW_SCHEMAS
 from quarry.session import run_dir
 from quarry.sources.csv import same_rows
@@ -95,8 +95,8 @@ def test_profile_upserts_ignore_arrival_order(spark):
 
 def test_user_merge_is_idempotent(spark):
     stored, changes = _made_up_users(spark)
-    s = _versioned_users(stored, False, True)
-    c = _versioned_users(changes, True, False)
+    s = versioned_users(stored, False, True)
+    c = versioned_users(changes, True, False)
     once = merge_users(s, c)
     twice = merge_users(once, c)
     assert same_rows(public_users(once), public_users(twice))
