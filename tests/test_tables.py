@@ -12,8 +12,6 @@ from quarry.sources.store import NoCommittedVersion, VersionedTable
 
 
 def test_stage_create_append(spark):
-    spark.sql("DROP TABLE IF EXISTS t_people")
-    spark.sql("DROP TABLE IF EXISTS t_stage")
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.IntegerType())])
     created = tables.create_table(spark, "t_people", schema)
     assert created.count() == 0
