@@ -30,17 +30,24 @@ LOOKUP_COLUMNS = ("user_id", "opportunity_code", "cohort_code", "email", "gender
 BLOOM_COLUMNS = ("user_id", "email", "opportunity_code", "cohort_code")
 
 
-def write_for_lookup(master: DataFrame, target: VersionedTable) -> Commit:
-    """Store ``master`` as a new version arranged for the seven lookups."""
-    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in BLOOM_COLUMNS}
+def write_for_lookup(
+    df: DataFrame,
+    target: VersionedTable,
+    partition_by: tuple[str, ...] = ("category",),
+    range_by: tuple[str, ...] = ("category", "opportunity_code", "user_id"),
+    sort_by: tuple[str, ...] = ("opportunity_code", "cohort_code", "user_id"),
+    bloom: tuple[str, ...] = BLOOM_COLUMNS,
+) -> Commit:
+    """Store ``df`` as a new version arranged for lookups (defaults suit the master).
+
+    ``partition_by`` columns become folders; rows are range-partitioned on
+    ``range_by`` (sampled boundaries, so a hot value spreads over files) and
+    sorted within files by ``sort_by``; ``bloom`` columns get Parquet Bloom filters.
+    """
+    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom}
     options["parquet.enable.dictionary"] = "true"
-    arranged = master.select(*MASTER_COLUMNS).repartitionByRange("category", "opportunity_code", "user_id")
-    return target.commit(
-        arranged,
-        partition_by=("category",),
-        sort_within=("opportunity_code", "cohort_code", "user_id"),
-        options=options,
-    )
+    arranged = df.repartitionByRange(*range_by) if range_by else df
+    return target.commit(arranged, partition_by=partition_by, sort_within=sort_by, options=options)
 
 
 def lookup(spark: SparkSession, path: str, column: str, value) -> DataFrame:
@@ -54,5 +61,5 @@ def rows_per_category(spark: SparkSession, path: str) -> DataFrame:
 
 def write_master_lookup_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = VersionedTable(spark, table_root(spark, "master_lookup", data_dir))
-    commit = write_for_lookup(master_from_raw(spark, data_dir), target)
+    commit = write_for_lookup(master_from_raw(spark, data_dir).select(*MASTER_COLUMNS), target)
     return rows_per_category(spark, commit.path)

@@ -125,3 +125,38 @@ def test_missing_profile_counts_three_spellings(spark):
     df = spark.createDataFrame([("NULL", 1), ("", None), (None, 2), (" NULL", 3)], "a string, b int")
     got = {r["column_name"]: (r["total_rows"], r["sql_null"], r["null_text"], r["empty_text"]) for r in profile.missing_profile(df, "t").collect()}
     assert got == {"a": (4, 1, 1, 1), "b": (4, 1, 0, 0)}
+
+
+def test_exploration_operators(spark):
+    from pyspark.sql import types as T
+
+    df = spark.createDataFrame(
+        [("Don%27t", "a", 3), ("Male", None, 1), (" Don", "b", None), ("Female", "c", 2)], "g string, t string, n int"
+    )
+    assert [r[0] for r in explore.search_like(df, "g", "Don%").collect()] == ["Don%27t"]
+    assert sorted(r[0] for r in explore.search_regex(df, "g", "^(male|female)$", ignore_case=True).collect()) == ["Female", "Male"]
+    assert explore.search_regex(df, "g", "ale", negate=True).count() == 2
+    assert explore.rows_with_nulls(df, ["t", "n"]).count() == 2
+    assert explore.lookup_rows(df, "g", "Male").count() == 1
+    top = explore.top_k(df, [F.col("n").desc_nulls_first(), F.col("g")], 2).collect()
+    assert [r["n"] for r in top] == [None, 3]
+    renamed = explore.reshape_columns(df, add={"z": T.DateType()}, drop=["t"], rename={"g": "gender"})
+    assert renamed.columns == ["gender", "n", "z"] and renamed.schema["z"].dataType == T.DateType()
+    conformed = explore.conform_schema(df, T.StructType([T.StructField("n", T.LongType()), T.StructField("g", T.StringType())]))
+    assert conformed.columns == ["n", "g"] and conformed.schema["n"].dataType == T.LongType()
+    picked = explore.select_columns(df, {"label": "g", "twice": F.col("n") * 2})
+    assert picked.columns == ["label", "twice"]
+    assert explore.preview(df, 3).count() == 3
+
+
+def test_reconcile_and_summary(spark):
+    src = spark.range(5)
+    tgt = spark.range(4)
+    row = profile.reconcile_counts(src, tgt).first()
+    assert (row["source_rows"], row["target_rows"], row["matches"]) == (5, 4, False)
+    df = spark.createDataFrame(
+        [("k1", dt.date(2024, 1, 2), dt.date(2024, 1, 1)), ("k1", None, None), (None, dt.date(2024, 1, 1), dt.date(2024, 1, 1))],
+        "k string, s date, e date",
+    )
+    summary = profile.quality_summary(df, ["k"], date_order=("s", "e"), future=F.col("s") > F.lit(dt.date(2024, 1, 1))).first()
+    assert tuple(summary) == (3, 1, 1, 1, 1)
