@@ -23,7 +23,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.integrate import checked_broadcast
+from quarry.operators.integrate import checked_broadcast, fits_broadcast
 
 # Pseudo-count pulling rare values toward the base rate.
 SMOOTHING = 20.0
@@ -66,14 +66,18 @@ def score_log_odds(
 ) -> DataFrame:
     """``df`` with ``out`` = logistic(base + sum of the weights of its feature values).
 
-    Unseen values add nothing.  Each feature's weights are joined on its value
-    after a size check, so the scored table is never shuffled for them.
+    Unseen values add nothing.  The whole weight table is measured once; when
+    it fits, each feature's weights are broadcast, so the scored table is
+    never shuffled for them.
     """
+    fits = fits_broadcast(weights)
     scored = df.withColumn("__logit", F.lit(base_logit))
     for name, c in features.items():
-        w = checked_broadcast(
-            weights.where(F.col("feature") == name).select(F.col("value").alias(f"__v_{name}"), F.col("weight").alias(f"__w_{name}"))
+        w = weights.where(F.col("feature") == name).select(
+            F.col("value").alias(f"__v_{name}"), F.col("weight").alias(f"__w_{name}")
         )
+        if fits:
+            w = F.broadcast(w)
         scored = (
             scored.withColumn(f"__x_{name}", _value(c))
             .join(w, F.col(f"__x_{name}") == F.col(f"__v_{name}"), "left")
