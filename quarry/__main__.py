@@ -1,7 +1,8 @@
 """Run a job from the command line.
 
-    spark-submit -m quarry list
-    spark-submit -m quarry run category_popularity /data/exports/2024-06-01 --out /data/reports/categories
+    python -m quarry list
+    spark-submit --py-files quarry.zip quarry/__main__.py run category_popularity /data/exports/2024-06-01 \
+        --out /data/reports/categories
     python -m quarry run validate_master /data/exports/2024-06-01 --show 20
 
 Jobs are the ``*_job(spark, folder)`` functions of ``quarry.plans``; ``--out``
