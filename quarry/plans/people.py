@@ -27,11 +27,26 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(prepare(spark), data_dir)
 
 
-def shared_email_users(users: DataFrame) -> DataFrame:
-    """E-mail keys (trimmed, lower-cased) held by two or more accounts, with the sorted user ids."""
+def shared_email_accounts(users: DataFrame) -> DataFrame:
+    """One row per account whose e-mail key (trimmed, lower-cased) is held by two or more
+    accounts: email_key, user_id and accounts.  Counts come from a partial aggregate and
+    are joined back, so no group is ever gathered in one place."""
     keyed = users.where(F.col("email").isNotNull()).select(fold_key("email").alias("email_key"), "user_id")
-    grouped = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts"), F.collect_list("user_id").alias("ids"))
-    return grouped.where(F.col("accounts") >= 2).select("email_key", "accounts", F.array_sort("ids").alias("user_ids"))
+    counts = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
+    return keyed.join(counts, "email_key")
+
+
+def shared_email_users(users: DataFrame) -> DataFrame:
+    """E-mail keys held by two or more accounts, with the sorted user ids as one array.
+
+    The array form puts all accounts of one e-mail in one row; for e-mails shared
+    by very many accounts use ``shared_email_accounts``, which stays one row per account.
+    """
+    accounts = shared_email_accounts(users)
+    grouped = accounts.groupBy("email_key").agg(
+        F.max("accounts").alias("accounts"), F.array_sort(F.collect_list("user_id")).alias("user_ids")
+    )
+    return grouped.select("email_key", "accounts", "user_ids")
 
 
 def linked_user_accounts(users: DataFrame, updates: DataFrame) -> DataFrame:
