@@ -4,6 +4,7 @@
     spark-submit --py-files quarry.zip quarry/__main__.py run category_popularity /data/exports/2024-06-01 \
         --out /data/reports/categories
     python -m quarry run validate_master /data/exports/2024-06-01 --show 20
+    python -m quarry daily /data/exports/2024-06-01 /data/daily/2024-06-01
 
 Jobs are the ``*_job(spark, folder)`` functions of ``quarry.plans``; ``--out``
 writes the result as Parquet (or CSV with ``--format csv``), ``--show`` prints
@@ -40,8 +41,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    daily = sub.add_parser("daily", help="audit, load, validate and write the dashboard reports")
+    daily.add_argument("folder", help="folder holding <table>.parquet for each raw table")
+    daily.add_argument("out", help="folder to write the outputs under")
     args = parser.parse_args(argv)
 
+    if args.command == "daily":
+        from pyspark.sql import SparkSession
+
+        from quarry.plans.pipeline import run_daily
+
+        spark = SparkSession.builder.appName("quarry daily").getOrCreate()
+        for name, path in run_daily(spark, args.folder, args.out).items():
+            print(f"{name:32s} {path}")
+        return 0
+
     available = jobs()
     if args.command == "list":
         for name, fn in available.items():

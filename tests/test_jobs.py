@@ -222,3 +222,13 @@ def test_quarantine_split_is_whole(spark, small):
     total = cleaning.RawTables(spark, small).applications.count()
     assert loadable.count() + quarantined.count() == total
     assert loadable.where(F.size("reasons") > 0).isEmpty()
+
+
+def test_daily_pipeline_writes_every_output(spark):
+    from quarry.plans.pipeline import MASTER_REPORTS, run_daily
+
+    folder = f"{data_root()}/sf0.001"
+    written = run_daily(spark, folder, run_dir(spark, "test_daily") + "/out")
+    assert set(MASTER_REPORTS) | {"audit_raw_tables", "orphan_report", "marketing_summary"} == set(written)
+    categories = spark.read.parquet(written["category_popularity"])
+    assert same_rows(categories, reports.category_popularity_job(spark, folder))
