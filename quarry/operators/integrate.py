@@ -17,8 +17,7 @@ BROADCAST_MAX_ROWS = 5_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def estimated_size(df: DataFrame) -> tuple[int, int]:
-    """Rows and an upper estimate of bytes (text lengths plus 8 bytes per other value)."""
+def _size_row(df: DataFrame, tag: int) -> DataFrame:
     widths = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StringType):
@@ -28,8 +27,30 @@ def estimated_size(df: DataFrame) -> tuple[int, int]:
     width = widths[0]
     for w in widths[1:]:
         width = width + w
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).first()
-    return int(row["rows"]), int(row["bytes"]) + 16 * int(row["rows"])
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(width), F.lit(0)).alias("bytes")).select(
+        F.lit(tag).alias("tag"), "rows", "bytes"
+    )
+
+
+def estimated_sizes(*frames: DataFrame) -> list[tuple[int, int]]:
+    """Rows and an upper estimate of bytes (text lengths plus 8 bytes per other value and
+    16 per row) of each frame, measured together in one job."""
+    parts = [_size_row(df, i) for i, df in enumerate(frames)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    found = {r["tag"]: (int(r["rows"]), int(r["bytes"])) for r in union.collect()}
+    return [(found[i][0], found[i][1] + 16 * found[i][0]) for i in range(len(frames))]
+
+
+def estimated_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and an upper estimate of bytes of one frame."""
+    return estimated_sizes(df)[0]
+
+
+def all_fit_broadcast(*frames: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> list[bool]:
+    """Whether each frame is under both broadcast limits, measured in one job."""
+    return [rows <= max_rows and size <= max_bytes for rows, size in estimated_sizes(*frames)]
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:

@@ -71,6 +71,23 @@ def assert_key(df: DataFrame, keys: str | Sequence[str], what: str = "table") ->
         )
 
 
+def assert_keys(checks: Sequence[tuple[DataFrame, str | Sequence[str], str]]) -> None:
+    """``assert_key`` for several tables, measured together in one job."""
+    reports = [
+        key_report(df, keys).select(F.lit(i).alias("i"), "null_keys", "repeated_keys")
+        for i, (df, keys, _) in enumerate(checks)
+    ]
+    union = reports[0]
+    for r in reports[1:]:
+        union = union.unionByName(r)
+    for row in union.collect():
+        what = checks[row["i"]][2]
+        if row["null_keys"] or row["repeated_keys"]:
+            raise KeyViolation(
+                f"{what}: {row['null_keys']} rows with a NULL key and {row['repeated_keys']} repeated key values"
+            )
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],

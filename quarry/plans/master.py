@@ -30,8 +30,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.integrate import checked_broadcast, fits_broadcast
-from quarry.operators.keys import KeyViolation, assert_key, latest_per_key
+from quarry.operators.integrate import all_fit_broadcast, checked_broadcast
+from quarry.operators.keys import KeyViolation, assert_keys, latest_per_key
 from quarry.plans.cleaning import (
     CLEAN_APPLICATIONS_SQL,
     CLEAN_COHORTS_SQL,
@@ -66,8 +66,7 @@ class SmallSides:
     def __init__(self, opportunities: DataFrame, cohorts: DataFrame):
         self.opportunities = opportunities
         self.cohorts = cohorts
-        self.opportunities_fit = fits_broadcast(opportunities)
-        self.cohorts_fit = fits_broadcast(cohorts)
+        self.opportunities_fit, self.cohorts_fit = all_fit_broadcast(opportunities, cohorts)
 
     def _maybe(self, df: DataFrame, fits: bool) -> DataFrame:
         return F.broadcast(df) if fits else df
@@ -269,9 +268,8 @@ def run_master_etl(spark: SparkSession, data_dir: str, target: VersionedTable |
     """
     target = target or master_store(spark, data_dir)
     raw = RawTables(prepare(spark), data_dir)
-    # Key-only checks first (one narrow column each), so bad keys fail before any write starts.
-    assert_key(raw.users, "user_id", "users")
-    assert_key(raw.opportunities, "opportunity_id", "opportunities")
+    # Key-only checks first (one narrow column each, one job), so bad keys fail before any write starts.
+    assert_keys([(raw.users, "user_id", "users"), (raw.opportunities, "opportunity_id", "opportunities")])
     master = master_from_raw(spark, data_dir, keep_choice=True)
     commit = target.commit(master, validate=lambda staged: assert_unique(staged, MASTER_KEY, "master"))
     log.info("master load finished: %d rows loaded", commit.rows)
