@@ -29,7 +29,7 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="quarry-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("quarry-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
