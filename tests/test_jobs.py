@@ -232,3 +232,23 @@ def test_daily_pipeline_writes_every_output(spark):
     assert set(MASTER_REPORTS) | {"audit_raw_tables", "orphan_report", "marketing_summary"} == set(written)
     categories = spark.read.parquet(written["category_popularity"])
     assert same_rows(categories, reports.category_popularity_job(spark, folder))
+
+
+def test_load_failing_in_cleaning_keeps_previous_master(spark):
+    folder = f"{data_root()}/sf0.001"
+    target = VersionedTable(spark, run_dir(spark, "test_bad_load"))
+    good = master.run_master_etl(spark, folder, target)
+    before = target.current()
+    # A copy of the raw tables in which one user's birth date is a right-shaped impossible date (made up for the test).
+    broken = run_dir(spark, "test_bad_load_input")
+    raw = cleaning.RawTables(spark, folder)
+    for t in ("learner_profiles", "applications", "opportunities", "cohorts"):
+        raw[t].write.parquet(f"{broken}/{t}.parquet")
+    first = raw.users.select("user_id").orderBy("user_id").first()["user_id"]
+    raw.users.withColumn(
+        "birth_date", F.when(F.col("user_id") == first, F.lit("31/02/2000")).otherwise(F.col("birth_date"))
+    ).write.parquet(f"{broken}/portal_users.parquet")
+    with pytest.raises(Exception, match="impossible day-first date"):
+        master.run_master_etl(spark, broken, target)
+    assert target.current() == before
+    assert same_rows(target.read().select(*good.columns), good)
