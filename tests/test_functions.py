@@ -160,3 +160,33 @@ def test_reconcile_and_summary(spark):
     )
     summary = profile.quality_summary(df, ["k"], date_order=("s", "e"), future=F.col("s") > F.lit(dt.date(2024, 1, 1))).first()
     assert tuple(summary) == (3, 1, 1, 1, 1)
+
+
+def test_value_changes_across_partition_edges(spark):
+    from quarry.operators.sequence import value_changes
+
+    # Made up for the test: one hot group of 3000 ordered rows that the range sort splits
+    # over several tasks, a second group, and NULL statuses and group parts.
+    rows = [("hot", i, ["a", "b", None][(i // 7) % 3]) for i in range(3000)]
+    rows += [(None, i, ["x", "y"][i % 2]) for i in range(50)]
+    rows += [("small", 1, "a"), ("small", 2, "a"), ("small", 3, None)]
+    df = spark.createDataFrame(rows, "g string, t int, s string").repartition(8)
+    # Keep the eight ranges apart so the hot group really is cut into pieces.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        result = value_changes(df, ["g"], ["t"], "s")
+        pieces = df.repartitionByRange("g", "t").select(F.spark_partition_id().alias("p"), "g").where("g = 'hot'").distinct().count()
+        got = {(r["from_value"], r["to_value"]): r["changes"] for r in result.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert pieces > 1
+    want = {}
+    by_group = {}
+    for g, t, s in rows:
+        by_group.setdefault(g, []).append((t, s))
+    for seq in by_group.values():
+        seq.sort(key=lambda x: x[0])
+        for (_, a), (_, b) in zip(seq, seq[1:]):
+            if a != b:
+                want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
