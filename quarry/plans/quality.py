@@ -222,7 +222,10 @@ def write_if_key_holds(df: DataFrame, key: str, target: VersionedTable, what: st
 
 def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw audit in one result: missing spellings and padding per column, duplicate rows
-    per table, repeated values of the key columns, and raw orphan counts on the child columns."""
+    per table, repeated values of the key columns, and raw orphan counts on the child columns.
+
+    Each table is read once for its column checks and duplicate rows together; key and
+    orphan checks read only the key columns."""
     tables = _raw(spark, data_dir)
     parts = []
     for t in AUDITED_TABLES:
@@ -237,22 +240,25 @@ def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
             ]
             if f.dataType.typeName() == "string":
                 rules.append(("padded", f.name, F.coalesce(is_padded(f.name), F.lit(False))))
-        one = df.agg(*[F.count_if(r).cast("long").alias(f"r{i}") for i, (_, _, r) in enumerate(rules)])
+        # One scan: group identical rows (partial aggregation), then count each rule on
+        # a group's shared values weighted by its size, beside the surplus copies.
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        one = groups.agg(
+            F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("surplus"),
+            *[
+                F.coalesce(F.sum(F.when(F.coalesce(r, F.lit(False)), F.col("__n"))), F.lit(0)).cast("long").alias(f"r{i}")
+                for i, (_, _, r) in enumerate(rules)
+            ],
+        )
         entries = [
             F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"), F.col(f"r{i}").alias("violations"))
             for i, (check, c, _) in enumerate(rules)
-        ]
+        ] + [F.struct(F.lit("duplicate_rows").alias("check_name"), F.lit("*").alias("column_name"), F.col("surplus").alias("violations"))]
         parts.append(
             one.select(F.explode(F.array(*entries)).alias("e")).select(
                 F.lit(t).alias("table_name"), "e.check_name", "e.column_name", "e.violations"
             )
         )
-        parts.append(
-            surplus_count(df).select(
-                F.lit(t).alias("table_name"), F.lit("duplicate_rows").alias("check_name"), F.lit("*").alias("column_name"),
-                F.col("surplus_rows").alias("violations"),
-            )
-        )
     for t, key in AUDITED_KEYS:
         rep = key_report(tables[t], key)
         parts.append(
