@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,16 @@ class NoCommittedVersion(LookupError):
     """The table has never been committed."""
 
 
+def _is_missing_path(err: AnalysisException) -> bool:
+    condition = ""
+    for getter in ("getCondition", "getErrorClass"):
+        if hasattr(err, getter):
+            condition = getattr(err, getter)() or ""
+            if condition:
+                break
+    return condition == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
+
+
 @dataclass(frozen=True)
 class Commit:
     version: str
@@ -89,8 +100,12 @@ class VersionedTable:
     def current(self) -> Commit:
         try:
             log_df = self.spark.read.parquet(self._commits)
-        except Exception as err:  # no commit log yet
-            raise NoCommittedVersion(self.root) from err
+        except AnalysisException as err:
+            # Only a commit log that does not exist means "never committed"; any other
+            # failure (storage errors, permissions) must surface, not look like an empty table.
+            if _is_missing_path(err):
+                raise NoCommittedVersion(self.root) from err
+            raise
         row = log_df.orderBy(F.col("version").desc()).select("version", "rows").first()
         if row is None:
             raise NoCommittedVersion(self.root)
