@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import is_padded, null_token, remove_token
+from quarry.functions.text import is_padded, nullify, null_token, remove_token
 from quarry.functions.ids import LEARNER_PREFIX
-from quarry.operators.integrate import find_orphans, orphan_counts
+from quarry.operators.integrate import find_orphans
 from quarry.operators.keys import KeyViolation, key_report
 from quarry.operators.profile import (
     duplicate_groups,
@@ -173,14 +173,82 @@ def _stage(spark: SparkSession, data_dir: str, stage: str):
     return (c.users, c.learners, c.applications, c.opportunities, c.cohorts, "clean")
 
 
+def _child_keys(spark: SparkSession, data_dir: str, stages: tuple[str, ...]) -> dict[str, list[tuple[str, str, F.Column]]]:
+    """Per child table, its (stage, relationship, key expression) triples over the raw rows."""
+    cohort = {"raw": F.col("assigned_cohort"), "clean": nullify("assigned_cohort", ("NULL", ""))}
+    out: dict[str, list] = {"learner_profiles": [], "applications": []}
+    for stage in stages:
+        out["learner_profiles"].append((stage, "learner_user", remove_token("learner_id", LEARNER_PREFIX)))
+        out["applications"] += [
+            (stage, "application_user", remove_token("enrollment_id", LEARNER_PREFIX)),
+            (stage, "application_opportunity", F.col("learner_id")),
+            (stage, "application_cohort", cohort[stage]),
+        ]
+    return out
+
+
+def orphan_summary(spark: SparkSession, data_dir: str, stages: tuple[str, ...] = ("raw", "clean")) -> DataFrame:
+    """(relationship, stage, orphans, null_keys) for the four references.
+
+    Each child table is scanned once for all its references and stages: keys are
+    exploded into (stage, relationship, key) and pre-counted with one partial
+    aggregate.  All slices then meet one tagged union of the parents' distinct
+    keys in a single join, so no table is read once per reference.  Cleaned
+    parents are used for the clean stage, so their key checks apply.
+    """
+    raw = _raw(spark, data_dir)
+    clean = CleanTables(spark, data_dir)
+    parent_of = {
+        "learner_user": ("users", "user_id"),
+        "application_user": ("users", "user_id"),
+        "application_opportunity": ("opportunities", "opportunity_id"),
+        "application_cohort": ("cohorts", "cohort_code"),
+    }
+    source = {"raw": raw, "clean": clean}
+    counted = []
+    for table, keys in _child_keys(spark, data_dir, stages).items():
+        entries = [F.struct(F.lit(st).alias("stage"), F.lit(rel).alias("rel"), k.alias("key")) for st, rel, k in keys]
+        counted.append(
+            raw[table].select(F.explode(F.array(*entries)).alias("e"))
+            .groupBy(F.col("e.stage").alias("stage"), F.col("e.rel").alias("rel"), F.col("e.key").alias("key"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+    per_key = _union(counted)
+    rels_of: dict[tuple[str, str], list[str]] = {}
+    for rel, (table, column) in parent_of.items():
+        rels_of.setdefault((table, column), []).append(rel)
+    known = _union(
+        [
+            getattr(source[st], table)
+            .select(F.col(column).alias("p_key"))
+            .where(F.col("p_key").isNotNull())
+            .distinct()
+            .select(F.lit(st).alias("p_stage"), F.explode(F.array(*[F.lit(r) for r in rels])).alias("p_rel"), "p_key")
+            for st in stages
+            for (table, column), rels in rels_of.items()
+        ]
+    )
+    matched = per_key.join(
+        known,
+        (F.col("stage") == F.col("p_stage")) & (F.col("rel") == F.col("p_rel")) & (F.col("key") == F.col("p_key")),
+        "left",
+    )
+    counts = matched.groupBy("stage", "rel").agg(
+        F.coalesce(F.sum(F.when(F.col("key").isNotNull() & F.col("p_key").isNull(), F.col("rows"))), F.lit(0))
+        .cast("long").alias("orphans"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("null_keys"),
+    )
+    every = spark.createDataFrame([(rel, st) for st in stages for rel in parent_of], "relationship string, stage string")
+    return every.join(counts, (every["relationship"] == counts["rel"]) & (every["stage"] == counts["stage"]), "left").select(
+        every["relationship"], every["stage"],
+        F.coalesce(counts["orphans"], F.lit(0)).cast("long").alias("orphans"),
+        F.coalesce(counts["null_keys"], F.lit(0)).cast("long").alias("null_keys"),
+    )
+
+
 def orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orphan and NULL-key counts of the four references, on raw and on cleaned tables."""
-    parts = []
-    for stage in ("raw", "clean"):
-        for name, child, key, parent, pkey, small in _relationships(_stage(spark, data_dir, stage)):
-            counts = orphan_counts(child, key, parent, pkey, parent_is_small=small)
-            parts.append(counts.select(F.lit(name).alias("relationship"), F.lit(stage).alias("stage"), "orphans", "null_keys"))
-    return _union(parts)
+    return orphan_summary(spark, data_dir, ("raw", "clean"))
 
 
 def find_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,14 +341,15 @@ def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "application_opportunity": ("applications", "learner_id"),
         "application_cohort": ("applications", "assigned_cohort"),
     }
-    for name, child, key, parent, pkey, small in _relationships(_stage(spark, data_dir, "raw")):
-        t, c = child_columns[name]
-        parts.append(
-            orphan_counts(child, key, parent, pkey, parent_is_small=small).select(
-                F.lit(t).alias("table_name"), F.lit("orphans").alias("check_name"), F.lit(c).alias("column_name"),
-                F.col("orphans").alias("violations"),
-            )
+    rel_table = F.create_map(*[x for rel, (t, _) in child_columns.items() for x in (F.lit(rel), F.lit(t))])
+    rel_column = F.create_map(*[x for rel, (_, c) in child_columns.items() for x in (F.lit(rel), F.lit(c))])
+    orphans = orphan_summary(spark, data_dir, ("raw",))
+    parts.append(
+        orphans.select(
+            rel_table[F.col("relationship")].alias("table_name"), F.lit("orphans").alias("check_name"),
+            rel_column[F.col("relationship")].alias("column_name"), F.col("orphans").alias("violations"),
         )
+    )
     return _union(parts)
 
 
