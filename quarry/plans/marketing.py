@@ -25,12 +25,12 @@ def write_clean_export(spark: SparkSession, clean: DataFrame, path: str) -> Data
     return back
 
 
-def marketing_summary(marketing: DataFrame) -> DataFrame:
-    """Per (ad account, result type): campaigns, reach, clicks, results and spend.
-
-    Results are added only within one result type, since their units differ.
-    """
-    per = marketing.groupBy("ad_account_name", "result_type").agg(
+def marketing_summary(marketing: DataFrame, by: tuple[str, ...] = ("ad_account_name", "result_type")) -> DataFrame:
+    """Per group (ad account and result type by default): campaigns, reach, clicks, results
+    and spend.  Results are added only within one result type, since their units differ,
+    so ``result_type`` is always part of the grouping."""
+    keys = list(by) + ([] if "result_type" in by else ["result_type"])
+    per = marketing.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.sum("reach").alias("total_reach"),
         F.sum("outbound").alias("total_outbound"),

@@ -190,3 +190,15 @@ def test_value_changes_across_partition_edges(spark):
             if a != b:
                 want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_marketing_summary_keeps_result_types_apart(spark):
+    from quarry.plans.marketing import marketing_summary
+
+    # Made-up campaign rows: two result types under one account.
+    df = spark.createDataFrame(
+        [("A", "Reach", 100, 5, 10, 2.0), ("A", "Leads", 200, 7, 3, 4.0), ("A", "Leads", 50, 1, 1, 1.0)],
+        "ad_account_name string, result_type string, reach long, outbound long, result long, amount_spent_aed double",
+    )
+    got = {r["result_type"]: (r["campaigns"], r["total_results"]) for r in marketing_summary(df, by=("ad_account_name",)).collect()}
+    assert got == {"Reach": (1, 10), "Leads": (2, 4)}
