@@ -202,3 +202,33 @@ def test_marketing_summary_keeps_result_types_apart(spark):
     )
     got = {r["result_type"]: (r["campaigns"], r["total_results"]) for r in marketing_summary(df, by=("ad_account_name",)).collect()}
     assert got == {"Reach": (1, 10), "Leads": (2, 4)}
+
+
+def test_table_level_checks(spark):
+    from quarry.operators import checks
+
+    # Made-up rows covering each rule's edge.
+    df = spark.createDataFrame(
+        [
+            ("a@b.c", " pad", "Learner#1", "2024-01-01T00:00:00Z", "cohort#", "{x}", "B000001", "1700000000000", 5,
+             dt.date(2020, 1, 1), dt.date(2020, 1, 2), dt.date(2020, 1, 1)),
+            ("nope", "ok", "1", "2024-01-01T00:00:00", "Cohort #", "{x", "B00.001", "1.7E+12", -1,
+             dt.date(2020, 1, 3), dt.date(2020, 1, 2), dt.date(2030, 1, 1)),
+        ],
+        "email string, t string, lid string, ts string, cid string, q string, code string, ep string, n int, "
+        "s date, e date, d date",
+    )
+    assert checks.check_email(df, "email").count() == 1
+    assert checks.check_whitespace(df, ["t"]).count() == 1
+    assert checks.check_prefix(df, "lid", "Learner#").count() == 1
+    assert checks.check_suffix(df, "ts", "Z").count() == 1
+    assert checks.check_constant(df, "cid", "cohort#").count() == 1
+    assert checks.check_enclosed(df, "q", "{", "}").count() == 1
+    assert checks.check_length(df, "code", 7).count() == 0
+    assert checks.check_charset(df, "code").count() == 1
+    assert checks.check_epoch(df, "ep").count() == 1
+    assert checks.check_non_negative(df, ["n"]).count() == 1
+    assert checks.check_positive(df, "n", "code").collect()[0]["n"] == -1
+    assert checks.check_date_order(df, "s", "e").count() == 1
+    assert checks.check_future(df, ["d"], dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).count() == 1
+    assert checks.check_too_old(df, "s", dt.date(2020, 1, 2)).count() == 1
