@@ -66,8 +66,11 @@ def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     return df.where(~F.coalesce(condition, F.lit(False)))
 
 
-def preview(df: DataFrame, n: int = 30) -> DataFrame:
-    """Any ``n`` rows: a quick look, reading only as many files as it needs."""
+def preview(df: DataFrame, n: int = 30, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """Any ``n`` rows: a quick look, reading only as many files as it needs.  With
+    ``order_by``, the first ``n`` rows under that order (a per-task top-n, no full sort)."""
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
     return df.limit(n)
 
 

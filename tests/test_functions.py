@@ -147,6 +147,7 @@ def test_exploration_operators(spark):
     picked = explore.select_columns(df, {"label": "g", "twice": F.col("n") * 2})
     assert picked.columns == ["label", "twice"]
     assert explore.preview(df, 3).count() == 3
+    assert [r["g"] for r in explore.preview(df, 2, [F.col("g")]).collect()] == [" Don", "Don%27t"]
 
 
 def test_reconcile_and_summary(spark):
