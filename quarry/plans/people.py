@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ids import canonical_uuid
 from quarry.functions.text import fold_key, squeeze_key, title_case
-from quarry.operators.graph import connected_components
+from quarry.operators.graph import attribute_components
 from quarry.operators.keys import guard_unique
 from quarry.plans.cleaning import CLEAN_LEARNERS_SQL, TITLE_CASE_SQL, CleanTables, clean_users
 from quarry.schemas import CLEAN_USERS
@@ -57,7 +57,7 @@ def linked_user_accounts(users: DataFrame, updates: DataFrame) -> DataFrame:
     pairs = users.select("user_id", "email").unionByName(updates.select("user_id", "email")).select(
         F.col("user_id").alias("node"), fold_key("email").alias("attr")
     )
-    components = connected_components(pairs)
+    components = attribute_components(pairs)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         components.join(sizes.where(F.col("group_size") >= 2), "component")

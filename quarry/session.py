@@ -5,17 +5,19 @@ months, dates of instants and zone-less timestamp texts are all defined in UTC.
 
 Stored tables, stream checkpoints and scratch outputs live under the folder the
 cluster names in ``spark.checkpoint.dir`` (shared storage on a cluster).  When
-that setting is absent, a folder under the warehouse directory is used and
-registered as the checkpoint directory.
+that setting is absent, a session on one machine uses a folder under its
+warehouse directory; a session on a cluster fails, since a folder that its
+machines do not share would lose rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "quarry"
 
@@ -39,6 +41,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             found = None
     if not found:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         found = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", found)
     context = spark.sparkContext
@@ -57,6 +61,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark)}/{_SUBDIR}/runs/{job}/{new_run_id()}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written once to a fresh folder of the shared working folder and read back.
+
+    Cuts the plan's lineage without holding rows on executors, so losing one loses nothing.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_root(spark: SparkSession, name: str, source: str) -> str:
     """Where a stored table built from ``source`` lives, stable across runs."""
     tag = hashlib.md5(source.encode("utf-8")).hexdigest()[:10]

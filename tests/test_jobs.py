@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
-from quarry.operators.graph import connected_components
+from quarry.operators.graph import attribute_components
 from quarry.operators.keys import KeyViolation
 from quarry.plans import applications, cleaning, learning, master, people, quality, reports
 from quarry.plans.cleaning import CleanTables
@@ -63,7 +63,7 @@ def test_components_of_a_long_chain(spark):
     # A path a0-a1-...-a30 through shared attributes needs many rounds to settle.
     pairs = [(f"n{i:02d}", f"e{i}") for i in range(30)] + [(f"n{i + 1:02d}", f"e{i}") for i in range(30)]
     df = spark.createDataFrame(pairs, "node string, attr string")
-    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    got = {r["node"]: r["component"] for r in attribute_components(df).collect()}
     assert set(got.values()) == {"n00"} and len(got) == 31
 
 
