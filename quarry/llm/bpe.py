@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm.frames import carried, column, restored
 from quarry.llm.words import slices
-from quarry.session import run_dir
+from quarry.session import run_dir, stored
 
-#: Words in the lexicon, and the most bytes that one may have.
-LEXICON = 1 << 15
+#: A word is frequent if it is one in so many or more; so there are no more frequent words than that.
+FREQUENT = 1 << 17
+#: The most bytes of a word in the lexicon.
 _LONGEST = 24
-#: Merged words that a worker remembers.
-_REMEMBERED = 1 << 18
+#: Merged words that a worker remembers, and bytes of text that it encodes at once.
+_REMEMBERED = 1 << 16
+_AT_ONCE = 1 << 20
 
 _LETTER, _NUMBER, _SPACE, _OTHER = range(4)
 _WHITE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -80,7 +82,7 @@ class Vocabulary:
         return [i for i in ids if i is not None]
 
 
-def encode(docs: DataFrame, tokenizer: str, text: str = "text", words: int = LEXICON) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, text: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """The documents with ``ids``: the text's token ids as little-endian 32-bit integers.
 
     ``tokenizer`` is the path of a byte-level BPE tokenizer file on the driver.  Special tokens
@@ -92,19 +94,19 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", words: int = LEX
         model = json.load(file)
     vocabulary = Vocabulary(model)
     rows = docs.select(column(text).alias("text"))
-    frequent = (
-        rows.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\p{L}+"), F.lit(0))).alias("word"))
-        .groupBy("word").count().where(F.octet_length("word") <= _LONGEST)
-        .orderBy(F.desc("count"), "word").limit(words)
+    counted = stored(
+        rows.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\p{L}+"), F.lit(0))).alias("word")).groupBy("word").count(), "words"
     )
-    lexicon = {row["word"].encode(): vocabulary.merged(row["word"].encode()) for row in frequent.collect()}
+    least = (counted.agg(F.sum("count")).first()[0] or 0) / frequent
+    common = counted.where((F.col("count") >= least) & (F.octet_length("word") <= _LONGEST)).select("word").collect()
+    lexicon = {row["word"].encode(): vocabulary.merged(row["word"].encode()) for row in common}
     name = _share(spark, "lexicon", compile_lexicon(lexicon))
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(Vocabulary(shared.value), Lexicon(SparkFiles.get(name)))
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, _AT_ONCE):
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, encoder.encode([t or "" for t in part.column(1).to_pylist()])], ["carried", "text", "ids"]
                 )
@@ -129,7 +131,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "de
         lengths = np.array([len(t) for t in shared.value])
         starts = np.cumsum(lengths) - lengths
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, _AT_ONCE):
                 texts = []
                 for value in part.column(1).to_pylist():
                     found = np.frombuffer(value or b"", "<u4")
