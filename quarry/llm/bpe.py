@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import carried, column, restored
+from quarry.llm.frames import carried, column, restored, with_carried
 from quarry.llm.words import slices
 from quarry.session import run_dir, stored
 
@@ -112,7 +112,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", frequent: int =
                 )
 
     frame = carried(docs, text)
-    shape = f"carried {frame.schema['carried'].dataType.simpleString()}, text string, ids binary"
+    shape = with_carried(frame, "text string, ids binary")
     return restored(frame.mapInArrow(run, shape), docs.columns, text, ["ids"])
 
 
@@ -139,7 +139,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "de
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], ["carried", "text"])
 
     rows = carried(encoded, ids)
-    out = rows.mapInArrow(run, f"carried {rows.schema['carried'].dataType.simpleString()}, text string")
+    out = rows.mapInArrow(run, with_carried(rows, "text string"))
     kept = [column(c, "carried") for c in encoded.columns if c not in (ids, text)]
     return out.select(*kept, F.col("text").alias(text))
 

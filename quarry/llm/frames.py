@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 
 def column(name: str, within: str | None = None) -> Column:
@@ -21,6 +22,11 @@ def carried(df: DataFrame, text: str, **named: str) -> DataFrame:
     )
 
 
+def with_carried(rows: DataFrame, others: str) -> StructType:
+    """The schema of ``carried`` and the ``others``, given as in a table definition."""
+    return StructType([rows.schema["carried"], *DataType.fromDDL(others).fields])
+
+
 def restored(out: DataFrame, columns: list[str], text: str, results: list[str]) -> DataFrame:
     """The caller's columns back in their order, then the results; a column of the caller's
     with a result's name gives way to the result."""

@@ -19,7 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import carried, column, restored
+from quarry.llm.frames import carried, column, restored, with_carried
+from quarry.operators.integrate import checked_broadcast
+from quarry.session import stored
 
 UNKNOWN = "und"
 #: Texts per language that the profiles are learned from, on average.
@@ -46,7 +48,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     rows = labelled.select(column(text).alias("text"), column(lang).cast("string").alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL"
     )
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = checked_broadcast(stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
     drawn = rows.join(sizes, "lang").where(draw * F.col("n") < sample).select("lang", "text")
 
@@ -94,7 +96,7 @@ def identify_languages(docs: DataFrame, profiles: Profiles, text: str = "text")
             )
 
     rows = carried(docs, text)
-    shape = f"carried {rows.schema['carried'].dataType.simpleString()}, text string, lang_pred string, score double"
+    shape = with_carried(rows, "text string, lang_pred string, score double")
     return restored(rows.mapInArrow(predict, shape), docs.columns, text, ["lang_pred", "score"])
 
 

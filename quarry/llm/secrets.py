@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quarry.llm.frames import carried, restored
+from quarry.llm.frames import carried, restored, with_carried
 from quarry.llm.words import slices
 
 
@@ -97,7 +97,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RU
 
     shape_of_secrets = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     rows = carried(docs, text)
-    shape = f"carried {rows.schema['carried'].dataType.simpleString()}, text string, secrets array<struct<kind:string,start:long,end:long>>"
+    shape = with_carried(rows, "text string, secrets array<struct<kind:string,start:long,end:long>>")
     return restored(rows.mapInArrow(scan, shape), docs.columns, text, ["secrets"])
 
 
@@ -203,6 +203,8 @@ def _postings(texts: list[bytes], asked: np.ndarray) -> dict[int, np.ndarray]:
     codes |= data[1:-1].astype(np.uint32) << np.uint32(8)
     codes |= data[2:].astype(np.uint32) << np.uint32(16)
     at = np.flatnonzero(asked[codes])
+    if not len(at):
+        return {}
     ends = np.cumsum([len(t) + 1 for t in texts])
     pairs = np.unique(codes[at].astype(np.int64) << 32 | np.searchsorted(ends, at, "right"))
     trigrams, first = np.unique(pairs >> 32, return_index=True)

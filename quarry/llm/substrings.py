@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import carried, restored
+from quarry.llm.frames import carried, restored, with_carried
 from quarry.llm.words import Words, hash_ranges, hash_runs, hash_words, mixed, slices, words_of
 
 #: Cells of one sketch row as a power of two: two rows of 2**28 bits are 64 MB to broadcast.
@@ -106,7 +106,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text", wind
     found = rows.where("id IS NOT NULL").select("id", "text").mapInArrow(candidates, f"one long, two long, id {kind}")
     firsts = found.groupBy("one", "two").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("one").alias("own"))
     joined = rows.join(firsts, "id", "left").select("carried", "text", "id", "own")
-    shape = f"carried {rows.schema['carried'].dataType.simpleString()}, text string, n_words long, n_removed long"
+    shape = with_carried(rows, "text string, n_words long, n_removed long")
     return restored(joined.mapInArrow(cut, shape), docs.columns, text, ["n_words", "n_removed"])
 
 

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import column
+from quarry.llm.frames import column, with_carried
 
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>")
+_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head|title)\b.*?</\1\s*>")
 _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 _BLOCK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre|hr)\b[^>]*>")
 _TAG = re.compile(r"<[^>]*>")
@@ -47,7 +47,7 @@ def derive_records(responses: DataFrame, record: str = "record") -> DataFrame:
     named like a result are replaced.
     """
     carry = [c for c in responses.columns if c not in {record, *_RESULTS}]
-    rows = responses.select(F.struct(*[column(c) for c in carry], F.lit(True).alias("response of")).alias("carried"), column(record).alias("record"))
+    rows = responses.select(F.struct(*[column(c) for c in carry], F.lit(True).alias("none")).alias("carried"), column(record).alias("record"))
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,7 +62,7 @@ def derive_records(responses: DataFrame, record: str = "record") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(origin, pa.int32())), *columns], ["carried", *_RESULTS])
 
     kinds = ", ".join(f"{name} {'binary' if kind == pa.binary() else 'string'}" for name, kind in _RESULTS.items())
-    out = rows.mapInArrow(derive, f"carried {rows.schema['carried'].dataType.simpleString().replace('response of', '`response of`')}, {kinds}")
+    out = rows.mapInArrow(derive, with_carried(rows, kinds))
     return out.select(*[column(c, "carried") for c in carry], *_RESULTS)
 
 
