@@ -1,26 +1,23 @@
-"""Shared fixtures: one local Spark session, DuckDB views over the same raw tables."""
+"""Shared fixtures: one local Spark session, folders of raw tables, DuckDB views over them."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 import time
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
+from comparison import duck
 from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
-
-RAW_TABLES = (
-    "portal_users", "learner_profiles", "applications", "opportunities", "cohorts", "ad_campaigns", "profile_updates",
-)
+# Python workers import the package too.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
@@ -46,21 +43,13 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf_dir() -> str:
-    return f"{data_root()}/sf0.01"
+def sf_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return f"{data_root()}/odd"
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
+def odd_dir(data_root) -> str:
+    return f"{data_root}/odd"
 
 
 @pytest.fixture(scope="session")
@@ -71,33 +60,3 @@ def duck_sf(sf_dir):
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck(odd_dir)
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, Decimal):
-        return round(float(v), 6)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    if isinstance(v, list):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}"
-    )

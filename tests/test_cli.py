@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from conftest import data_root
 from quarry.__main__ import jobs, main
 from quarry.plans import reports
 from quarry.session import run_dir
@@ -17,8 +16,8 @@ def test_list_names_every_plan_job(capsys):
     assert len(jobs()) >= 80
 
 
-def test_run_writes_the_job_result(spark):
-    folder = f"{data_root()}/sf0.001"
+def test_run_writes_the_job_result(spark, data_root):
+    folder = f"{data_root}/sf0.001"
     out = run_dir(spark, "test_cli") + "/categories"
     assert main(["run", "category_popularity", folder, "--out", out]) == 0
     assert same_rows(spark.read.parquet(out), reports.category_popularity_job(spark, folder))

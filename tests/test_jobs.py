@@ -9,7 +9,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from quarry.operators.graph import attribute_components
 from quarry.operators.keys import KeyViolation
 from quarry.plans import applications, cleaning, learning, master, people, quality, reports
@@ -20,8 +19,8 @@ from quarry.sources.store import VersionedTable
 
 
 @pytest.fixture(scope="module")
-def small(spark):
-    return f"{data_root()}/sf0.01"
+def small(data_root):
+    return f"{data_root}/sf0.01"
 
 
 def _union_find(pairs):
@@ -224,18 +223,18 @@ def test_quarantine_split_is_whole(spark, small):
     assert loadable.where(F.size("reasons") > 0).isEmpty()
 
 
-def test_daily_pipeline_writes_every_output(spark):
+def test_daily_pipeline_writes_every_output(spark, data_root):
     from quarry.plans.pipeline import MASTER_REPORTS, run_daily
 
-    folder = f"{data_root()}/sf0.001"
+    folder = f"{data_root}/sf0.001"
     written = run_daily(spark, folder, run_dir(spark, "test_daily") + "/out")
     assert set(MASTER_REPORTS) | {"audit_raw_tables", "orphan_report", "marketing_summary"} == set(written)
     categories = spark.read.parquet(written["category_popularity"])
     assert same_rows(categories, reports.category_popularity_job(spark, folder))
 
 
-def test_load_failing_in_cleaning_keeps_previous_master(spark):
-    folder = f"{data_root()}/sf0.001"
+def test_load_failing_in_cleaning_keeps_previous_master(spark, data_root):
+    folder = f"{data_root}/sf0.001"
     target = VersionedTable(spark, run_dir(spark, "test_bad_load"))
     good = master.run_master_etl(spark, folder, target)
     before = target.current()

@@ -6,8 +6,7 @@ from __future__ import annotations
 import importlib
 
 import pytest
-
-from conftest import assert_same_rows, data_root, duck
+from comparison import assert_same_rows, duck
 
 MODULES = (
     "cleaning", "master", "reports", "validate", "cohorts", "audit", "quality",
@@ -39,8 +38,8 @@ PAIRS = _pairs()
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def folder(request):
-    path = f"{data_root()}/{request.param}"
+def folder(request, data_root):
+    path = f"{data_root}/{request.param}"
     return path, duck(path)
 
 
