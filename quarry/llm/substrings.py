@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from quarry.llm.frames import carried, restored, with_carried
 from quarry.llm.words import Words, hash_ranges, hash_runs, hash_words, mixed, slices, words_of
 
-#: Cells of one sketch row as a power of two: two rows of 2**28 bits are 64 MB to broadcast.
-CELLS = 28
+#: Cells of one sketch row as a power of two: two rows of 2**27 bits are 32 MB to broadcast.
+CELLS = 27
 _ROWS = 2
 #: Shares in which the sketch is summed.
 _SHARES = 64
