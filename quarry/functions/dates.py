@@ -17,6 +17,10 @@ DASHED_DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 # The three accepted birth-date shapes of the raw audit.
 ACCEPTED_DATE_SHAPES = (DAY_FIRST_SHAPE, DASHED_DAY_FIRST_SHAPE, ISO_DATE_SHAPE)
 DIGITS_ONLY = r"^[0-9]+\z"
+# A calendar date, with or without a time of day and a zone.
+INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
+# Whole milliseconds, or the scientific form that spreadsheets make of them.
+EPOCH_SHAPE = r"^-?([0-9]+|[0-9](\.[0-9]+)?E\+?[0-9]+)\z"
 
 
 def parse_day_first(c: str | Column, strict: bool = True) -> Column:
@@ -45,9 +49,10 @@ def iso_instant(c: str | Column) -> Column:
     """ISO-8601 instant text becomes a UTC timestamp at millisecond precision.
 
     A trailing ``Z`` means UTC; zone-less text is read in the session zone, which
-    the jobs pin to UTC.  Text that is not an instant becomes NULL.
+    the jobs pin to UTC.  Text that is not an instant, such as a year or a time of day
+    alone, becomes NULL.
     """
-    return F.date_trunc("millisecond", col(c).try_cast("timestamp"))
+    return F.date_trunc("millisecond", F.when(col(c).rlike(INSTANT_SHAPE), col(c).try_cast("timestamp")))
 
 
 def epoch_ms_to_date(c: str | Column) -> Column:
@@ -60,7 +65,7 @@ def epoch_ms_to_date(c: str | Column) -> Column:
     """
     text = nullify(c, ("NULL", ""))
     exact = F.coalesce(
-        text.try_cast("decimal(38,6)"),
+        F.when(text.rlike(EPOCH_SHAPE), text.try_cast("decimal(38,6)")),
         F.raise_error(F.concat(F.lit("not an epoch in milliseconds: "), text)),
     )
     seconds = (exact / F.lit(1000)).cast("long")

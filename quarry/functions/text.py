@@ -70,12 +70,12 @@ def recode(c: str | Column, mapping: Mapping[str, str]) -> Column:
 
 def fold_key(c: str | Column) -> Column:
     """Lower-case with outer white space removed: a comparison key for e-mails."""
-    return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def squeeze_key(c: str | Column) -> Column:
     """Lower-case, outer white space removed and inner white-space runs made one space."""
-    return F.regexp_replace(fold_key(c), r"\s+", " ")
+    return F.regexp_replace(fold_key(c), r"(?U)\s+", " ")
 
 
 def as_text(c: str | Column) -> Column:

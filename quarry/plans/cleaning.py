@@ -101,14 +101,20 @@ def clean_cohorts(raw: DataFrame) -> DataFrame:
 def clean_marketing(raw: DataFrame) -> DataFrame:
     """The advertising export: rows with no account (summary and blank rows) dropped first,
     ``empty`` renamed ``unnamed``, missing names and statuses set to ``Unknown``, missing click
-    measures set to 0, counts and money typed, and the reporting date read from either shape."""
+    measures set to 0, counts and money typed, and the reporting date read from either shape.
+    A count or an amount that is there but cannot be read fails the job."""
     rows = raw.where(F.col("ad_account_name").isNotNull())
 
+    def number(c: str, kind: str, shape: str) -> F.Column:
+        readable = F.when(F.col(c).rlike(shape), F.col(c).try_cast(kind))
+        bad = F.raise_error(F.concat(F.lit(f"unreadable {c}: "), c))
+        return F.when(F.col(c).isNotNull(), F.coalesce(readable, bad))
+
     def count(c: str) -> F.Column:
-        return F.col(c).try_cast("long")
+        return number(c, "long", r"^-?[0-9]+\z")
 
     def money(c: str) -> F.Column:
-        return F.col(c).try_cast("decimal(18,6)")
+        return number(c, "decimal(18,6)", r"^-?[0-9]+(\.[0-9]+)?\z")
 
     return rows.select(
         "ad_account_name",

@@ -3,8 +3,9 @@
 Instead of secondary indexes, the files are arranged so Parquet readers skip
 what a filter cannot match:
 
-* ``category`` (a handful of values) is a directory partition, so a category
-  filter opens only its folder;
+* an encoded copy of ``category`` (a handful of values) names the folders, so a
+  category filter opens only one; the column itself stays in the files, where NULL,
+  the empty text and ``007`` keep their difference;
 * rows are range-partitioned on (category, opportunity_code, user_id) and sorted
   within files by opportunity_code, cohort_code, user_id, so row-group min/max
   statistics prune opportunity and cohort filters; range partitioning samples
@@ -18,7 +19,7 @@ what a filter cannot match:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.master import master_from_raw
@@ -40,19 +41,28 @@ def write_for_lookup(
 ) -> Commit:
     """Store ``df`` as a new version arranged for lookups (defaults suit the master).
 
-    ``partition_by`` columns become folders; rows are range-partitioned on
+    Encoded copies of the ``partition_by`` columns become folders; rows are range-partitioned on
     ``range_by`` (sampled boundaries, so a hot value spreads over files) and
     sorted within files by ``sort_by``; ``bloom`` columns get Parquet Bloom filters.
     """
     options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom}
     options["parquet.enable.dictionary"] = "true"
     arranged = df.repartitionByRange(*range_by) if range_by else df
-    return target.commit(arranged, partition_by=partition_by, sort_within=sort_by, options=options)
+    arranged = arranged.withColumns({f"{c}_folder": folder(F.col(c)) for c in partition_by})
+    return target.commit(arranged, partition_by=tuple(f"{c}_folder" for c in partition_by), sort_within=sort_by, options=options)
+
+
+def folder(value: Column) -> Column:
+    """The folder name of a value: text that no reader takes for a number or a NULL."""
+    return F.coalesce(F.concat(F.lit("is-"), F.url_encode(value)), F.lit("none"))
 
 
 def lookup(spark: SparkSession, path: str, column: str, value) -> DataFrame:
     """Master rows whose ``column`` equals ``value``; the filter is pushed into the scan."""
-    return spark.read.parquet(path).where(F.col(column) == F.lit(value)).select(*MASTER_COLUMNS)
+    rows = spark.read.parquet(path).where(F.col(column) == F.lit(value))
+    if f"{column}_folder" in rows.columns:
+        rows = rows.where(F.col(f"{column}_folder") == folder(F.lit(value)))
+    return rows.select(*MASTER_COLUMNS)
 
 
 def rows_per_category(spark: SparkSession, path: str) -> DataFrame:

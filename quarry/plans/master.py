@@ -217,6 +217,7 @@ def merge_master_increment(
     The other four tables are read whole both times.  Returns the merged master.
     """
     t = CleanTables(spark, data_dir)
+    _assert_load_keys(t.raw)
     target = target or VersionedTable(spark, table_root(spark, "master_incremental", data_dir))
     apps = t.applications
     persons = people(t.users, t.learners)
@@ -241,6 +242,11 @@ def merge_master_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_master_increment(spark, data_dir, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
 
 
+def _assert_load_keys(raw: RawTables) -> None:
+    """Fail before any write if a key of the load is NULL or repeated: joins would drop the NULL ones unseen."""
+    assert_keys([(raw.users, "user_id", "users"), (raw.opportunities, "opportunity_id", "opportunities")])
+
+
 def assert_unique(df: DataFrame, keys, what: str) -> None:
     """Fail when a key value (NULL parts compared equal) is held by more than one row."""
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
@@ -268,8 +274,7 @@ def run_master_etl(spark: SparkSession, data_dir: str, target: VersionedTable |
     """
     target = target or master_store(spark, data_dir)
     raw = RawTables(prepare(spark), data_dir)
-    # Key-only checks first (one narrow column each, one job), so bad keys fail before any write starts.
-    assert_keys([(raw.users, "user_id", "users"), (raw.opportunities, "opportunity_id", "opportunities")])
+    _assert_load_keys(raw)
     master = master_from_raw(spark, data_dir, keep_choice=True)
     commit = target.commit(master, validate=lambda staged: assert_unique(staged, MASTER_KEY, "master"))
     log.info("master load finished: %d rows loaded", commit.rows)

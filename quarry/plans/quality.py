@@ -141,7 +141,7 @@ def data_quality_scorecard(tables: RawTables) -> DataFrame:
                 "rows",
                 "surplus_rows",
                 "missing_cells",
-                (F.col("missing_cells") / (F.col("rows") * F.lit(len(cols)))).alias("missing_share"),
+                F.when(F.col("rows") > 0, F.col("missing_cells") / (F.col("rows") * len(cols))).otherwise(0.0).alias("missing_share"),
                 "blank_rows",
             )
         )

@@ -12,6 +12,8 @@ from quarry.functions import text as X
 from quarry.functions import rules as R
 from quarry.operators import explore, integrate, profile
 from quarry.operators.keys import latest_per_key
+from quarry.plans.cleaning import clean_marketing
+from quarry.schemas import RAW_SCHEMAS
 
 
 def one_col(spark, values, typ="string"):
@@ -53,6 +55,30 @@ def test_bad_epoch_text_fails(spark):
         one_col(spark, ["soon"]).select(D.epoch_ms_to_date("v")).collect()
 
 
+@pytest.mark.parametrize("text", [" 1736455194000", "1736455194000.5", "1736455194000 "])
+def test_padded_and_fractional_epochs_fail(spark, text):
+    with pytest.raises(Exception, match="not an epoch"):
+        one_col(spark, [text]).select(D.epoch_ms_to_date("v")).collect()
+
+
+def test_years_and_times_of_day_are_no_instants(spark):
+    got = one_col(spark, ["2024", "12:30", "2024-05", " 2024-05-01T10:00:00Z"]).select(D.iso_instant("v")).collect()
+    assert [r[0] for r in got] == [None] * 4
+
+
+def test_keys_ignore_every_kind_of_white_space(spark):
+    got = one_col(spark, ["\u00a0A\u2003 b\u00a0"]).select(X.squeeze_key("v"), X.fold_key("v")).first()
+    assert tuple(got) == ("a b", "a\u2003 b")
+
+
+@pytest.mark.parametrize("column,text", [("outbound", "12.0"), ("reach", "1,234"), ("amount_spent_aed", "x")])
+def test_unreadable_marketing_numbers_fail(spark, column, text):
+    row = {c: None for c in RAW_SCHEMAS["ad_campaigns"].fieldNames()} | {"ad_account_name": "a", column: text}
+    raw = spark.createDataFrame([tuple(row.values())], RAW_SCHEMAS["ad_campaigns"])
+    with pytest.raises(Exception, match=f"unreadable {column}"):
+        clean_marketing(raw).collect()
+
+
 def test_trim_strips_spaces_not_tabs(spark):
     got = [r[0] for r in one_col(spark, [" \ta "]).select(X.strip_spaces("v")).collect()]
     assert got == ["\ta"]

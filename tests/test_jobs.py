@@ -59,11 +59,11 @@ def test_linked_accounts_equal_union_find(spark, small):
 
 
 def test_components_of_a_long_chain(spark):
-    # A path a0-a1-...-a30 through shared attributes needs many rounds to settle.
-    pairs = [(f"n{i:02d}", f"e{i}") for i in range(30)] + [(f"n{i + 1:02d}", f"e{i}") for i in range(30)]
+    # A path n000-n001-...-n500 through shared attributes needs many rounds to settle.
+    pairs = [(f"n{i:03d}", f"e{i}") for i in range(500)] + [(f"n{i + 1:03d}", f"e{i}") for i in range(500)]
     df = spark.createDataFrame(pairs, "node string, attr string")
     got = {r["node"]: r["component"] for r in attribute_components(df).collect()}
-    assert set(got.values()) == {"n00"} and len(got) == 31
+    assert set(got.values()) == {"n000"} and len(got) == 501
 
 
 def test_approx_distinct_within_five_percent(spark, small):
