@@ -1,7 +1,8 @@
 """Cleaning jobs: raw exports to typed, joinable tables.
 
 Each cleaner is one projection over one scan (plus, where a key is declared,
-one grouping on the key that enforces it).  Fake nulls become NULL before any
+one grouping on the key that enforces it).  ``carry`` names extra input columns
+that a cleaner passes through unchanged.  Fake nulls become NULL before any
 cast, so a ``'NULL'`` text can never break a conversion.  The ``*_SQL``
 constants state the same results in DuckDB SQL over the raw tables, for tests.
 """
@@ -44,7 +45,7 @@ def clean_users(raw: DataFrame, enforce_key: bool = True, carry: tuple[str, ...]
     return guard_unique(out, "user_id", "users") if enforce_key else out
 
 
-def clean_learners(raw: DataFrame) -> DataFrame:
+def clean_learners(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Education profiles with the user join key derived (every ``Learner#`` removed),
     ``NULL`` texts made NULL, the encoded country repaired and institutions title-cased."""
     return raw.select(
@@ -54,6 +55,7 @@ def clean_learners(raw: DataFrame) -> DataFrame:
         X.nullify("degree").alias("degree"),
         X.title_case(X.nullify("institution")).alias("institution"),
         X.nullify("major").alias("major"),
+        *carry,
     )
 
 
@@ -74,7 +76,7 @@ def clean_applications(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     )
 
 
-def clean_opportunities(raw: DataFrame, enforce_key: bool = True) -> DataFrame:
+def clean_opportunities(raw: DataFrame, enforce_key: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Opportunities with names stripped of outer spaces and ``NULL`` questions made NULL.
     A NULL or repeated opportunity_id fails the job."""
     out = raw.select(
@@ -83,11 +85,12 @@ def clean_opportunities(raw: DataFrame, enforce_key: bool = True) -> DataFrame:
         "category",
         "opportunity_code",
         X.nullify("tracking_questions").alias("tracking_questions"),
+        *carry,
     )
     return guard_unique(out, "opportunity_id", "opportunities") if enforce_key else out
 
 
-def clean_cohorts(raw: DataFrame) -> DataFrame:
+def clean_cohorts(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cohorts with epoch-millisecond texts turned into UTC dates and sizes into integers."""
     return raw.select(
         "cohort_id",
@@ -95,10 +98,11 @@ def clean_cohorts(raw: DataFrame) -> DataFrame:
         D.epoch_ms_to_date("start_date").alias("start_date"),
         D.epoch_ms_to_date("end_date").alias("end_date"),
         D.strict_int("size", "integer size").alias("size"),
+        *carry,
     )
 
 
-def clean_marketing(raw: DataFrame) -> DataFrame:
+def clean_marketing(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The advertising export: rows with no account (summary and blank rows) dropped first,
     ``empty`` renamed ``unnamed``, missing names and statuses set to ``Unknown``, missing click
     measures set to 0, counts and money typed, and the reporting date read from either shape.
@@ -130,6 +134,7 @@ def clean_marketing(raw: DataFrame) -> DataFrame:
         money("amount_spent_aed").alias("amount_spent_aed"),
         F.coalesce(money("cost_per_link_click"), F.lit(0).cast("decimal(18,6)")).alias("cost_per_link_click"),
         D.parse_iso_or_day_first("reporting_starts").alias("reporting_starts"),
+        *carry,
     )
 
 

@@ -19,16 +19,22 @@ what a filter cannot match:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.master import master_from_raw
+from quarry.functions.dates import month_start
+from quarry.plans.master import MASTER_SQL, master_from_raw
 from quarry.schemas import MASTER_COLUMNS
-from quarry.session import table_root
+from quarry.session import prepare, table_root
+from quarry.sources.raw import read_raw
 from quarry.sources.store import Commit, VersionedTable
 
 LOOKUP_COLUMNS = ("user_id", "opportunity_code", "cohort_code", "email", "gender", "degree", "category")
 BLOOM_COLUMNS = ("user_id", "email", "opportunity_code", "cohort_code")
+_EXPORTS = ("portal_users", "learner_profiles", "applications", "opportunities", "cohorts")
+EXTRACT_COLUMNS = ("gender", "country", "degree", "category")
 
 
 def write_for_lookup(
@@ -69,7 +75,48 @@ def rows_per_category(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_master_lookup_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_master_lookup(spark: SparkSession, data_dir: str) -> Commit:
+    """Build the master from the exports under ``data_dir`` and store it for lookups."""
     target = VersionedTable(spark, table_root(spark, "master_lookup", data_dir))
-    commit = write_for_lookup(master_from_raw(spark, data_dir).select(*MASTER_COLUMNS), target)
-    return rows_per_category(spark, commit.path)
+    return write_for_lookup(master_from_raw(spark, data_dir).select(*MASTER_COLUMNS), target)
+
+
+def _last_change(spark: SparkSession, data_dir: str) -> int:
+    """When a file of the exports was last written, in microseconds since 1970; reads no column."""
+    written = F.unix_micros("_metadata.file_modification_time").alias("written")
+    times = [read_raw(spark, data_dir, t).select(written).agg(F.max("written").alias("written")) for t in _EXPORTS]
+    return reduce(DataFrame.unionByName, times).agg(F.max("written")).first()[0] or 0
+
+
+def stored_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master stored for lookups; it is built only if it never was or an export changed since."""
+    target = VersionedTable(prepare(spark), table_root(spark, "master_lookup", data_dir))
+    # A version's name starts with the nanosecond at which its write began.
+    if not target.exists() or int(target.current().version.split("-")[0]) // 1000 <= _last_change(spark, data_dir):
+        write_master_lookup(spark, data_dir)
+    return target.read()
+
+
+def dashboard_extract(master: DataFrame) -> DataFrame:
+    """Applications per month, gender, country, degree and category together: any chart of the
+    dashboard, filtered by the others, is a sum over these rows."""
+    return master.groupBy(month_start("apply_date").alias("apply_month"), *EXTRACT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("applications")
+    )
+
+
+def write_master_lookup_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rows_per_category(spark, write_master_lookup(spark, data_dir).path)
+
+
+def dashboard_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the extract as a table of its own and returns it."""
+    extract = dashboard_extract(stored_lookup(spark, data_dir))
+    target = VersionedTable(spark, table_root(spark, "dashboard_extract", data_dir))
+    return spark.read.parquet(target.commit(extract).path)
+
+
+DASHBOARD_EXTRACT_SQL = f"""
+SELECT CAST(date_trunc('month', apply_date) AS DATE) AS apply_month, gender, country, degree, category, count(*) AS applications
+FROM ({MASTER_SQL}) GROUP BY ALL
+"""

@@ -49,10 +49,10 @@ log = logging.getLogger(__name__)
 
 # Columns the choice rule needs besides the master's own; kept in stored masters
 # that later batches are merged into.
-CHOICE_COLUMNS = ("exported_at", "enrollment_id", "opportunity_id")
+CHOICE_COLUMNS = ("exported_at", "opportunity_id")
 CHOICE_ORDER = ("exported_at", "apply_date", "status")
-# Ties left by the choice order are broken by these, so reruns and merges agree.
-_TIE_BREAK = ("enrollment_id", "opportunity_id")
+# Ties left by the choice order are broken by this, so reruns and merges agree.
+TIE_BREAK = ("opportunity_id",)
 _APPLICATION_PAYLOAD = ("opportunity_name", "category", "tracking_questions", "start_date", "end_date", "size")
 _PEOPLE_COLUMNS = (
     "email", "gender", "birth_date", "city", "state", "user_created_date", "user_last_modified_date",
@@ -99,11 +99,11 @@ def application_facts(applications: DataFrame, small: SmallSides) -> DataFrame:
     coh = small.cohort_codes()
     apps = applications.where(
         F.col("user_id").isNotNull() & F.col("learner_id").isNotNull() & F.col("assigned_cohort").isNotNull()
-    ).select("enrollment_id", "user_id", "learner_id", "assigned_cohort", "apply_date", "status", "exported_at")
+    ).select("user_id", "learner_id", "assigned_cohort", "apply_date", "status", "exported_at")
     joined = apps.join(opp, apps["learner_id"] == opp["opportunity_id"], "inner").join(
         coh, apps["assigned_cohort"] == coh["cohort_code"], "inner"
     )
-    return joined.select("user_id", "opportunity_code", "cohort_code", *CHOICE_ORDER, *_TIE_BREAK)
+    return joined.select("user_id", "opportunity_code", "cohort_code", *CHOICE_ORDER, *TIE_BREAK)
 
 
 def winners_per_key(facts: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def winners_per_key(facts: DataFrame) -> DataFrame:
     the sort-based aggregate cheap; map-side partial aggregation collapses a hot
     key before the shuffle.
     """
-    return latest_per_key(facts, MASTER_KEY, CHOICE_ORDER, list(_TIE_BREAK))
+    return latest_per_key(facts, MASTER_KEY, CHOICE_ORDER, list(TIE_BREAK))
 
 
 def with_payload(winners: DataFrame, small: SmallSides) -> DataFrame:
@@ -187,7 +187,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
         same_key = cond if same_key is None else same_key & cond
     untouched = stored.join(keys, same_key, "left_anti")
     touched = stored.join(keys, same_key, "left_semi")
-    payload = list(_TIE_BREAK) + list(_APPLICATION_PAYLOAD) + list(_PEOPLE_COLUMNS)
+    payload = list(TIE_BREAK) + list(_APPLICATION_PAYLOAD) + list(_PEOPLE_COLUMNS)
     merged = latest_per_key(touched.unionByName(batch), MASTER_KEY, CHOICE_ORDER, payload).select(*cols)
     return untouched.unionByName(merged)
 
@@ -201,7 +201,6 @@ def empty_master(spark: SparkSession) -> DataFrame:
         list(MASTER.fields)
         + [
             T.StructField("exported_at", T.TimestampType()),
-            T.StructField("enrollment_id", T.StringType()),
             T.StructField("opportunity_id", T.StringType()),
         ]
     )
@@ -217,7 +216,7 @@ def merge_master_increment(
     The other four tables are read whole both times.  Returns the merged master.
     """
     t = CleanTables(spark, data_dir)
-    _assert_load_keys(t.raw)
+    assert_load_keys(t.raw)
     target = target or VersionedTable(spark, table_root(spark, "master_incremental", data_dir))
     apps = t.applications
     persons = people(t.users, t.learners)
@@ -242,7 +241,7 @@ def merge_master_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_master_increment(spark, data_dir, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
 
 
-def _assert_load_keys(raw: RawTables) -> None:
+def assert_load_keys(raw: RawTables) -> None:
     """Fail before any write if a key of the load is NULL or repeated: joins would drop the NULL ones unseen."""
     assert_keys([(raw.users, "user_id", "users"), (raw.opportunities, "opportunity_id", "opportunities")])
 
@@ -274,7 +273,7 @@ def run_master_etl(spark: SparkSession, data_dir: str, target: VersionedTable |
     """
     target = target or master_store(spark, data_dir)
     raw = RawTables(prepare(spark), data_dir)
-    _assert_load_keys(raw)
+    assert_load_keys(raw)
     master = master_from_raw(spark, data_dir, keep_choice=True)
     commit = target.commit(master, validate=lambda staged: assert_unique(staged, MASTER_KEY, "master"))
     log.info("master load finished: %d rows loaded", commit.rows)
@@ -291,26 +290,27 @@ def master_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The master in DuckDB SQL over the raw tables, for tests.
+# The joined rows, and the master chosen from them, in DuckDB SQL over the raw tables.
 
-MASTER_SQL = f"""
+JOINED_SQL = f"""
 WITH u AS ({CLEAN_USERS_SQL}),
 l0 AS ({CLEAN_LEARNERS_SQL}),
 l AS (SELECT * FROM l0 WHERE user_id IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY learner_id DESC) = 1),
 a AS ({CLEAN_APPLICATIONS_SQL}),
 o AS ({CLEAN_OPPORTUNITIES_SQL}),
-c AS ({CLEAN_COHORTS_SQL}),
-j AS (
-  SELECT u.user_id, u.email, u.gender, u.birth_date, u.city, u.state, l.country, l.degree, l.institution, l.major,
-    o.opportunity_code, o.opportunity_name, o.category, o.tracking_questions, a.apply_date, a.status,
-    c.cohort_code, c.start_date, c.end_date, c.size, u.user_create_date AS user_created_date,
-    u.user_last_modified_date, a.exported_at, a.enrollment_id
-  FROM a JOIN u ON a.user_id = u.user_id JOIN l ON l.user_id = u.user_id
-  JOIN o ON a.learner_id = o.opportunity_id JOIN c ON a.assigned_cohort = c.cohort_code
-)
-SELECT {", ".join(MASTER_COLUMNS)} FROM j
+c AS ({CLEAN_COHORTS_SQL})
+SELECT u.user_id, u.email, u.gender, u.birth_date, u.city, u.state, l.country, l.degree, l.institution, l.major,
+  o.opportunity_code, o.opportunity_name, o.category, o.tracking_questions, a.apply_date, a.status,
+  c.cohort_code, c.start_date, c.end_date, c.size, u.user_create_date AS user_created_date,
+  u.user_last_modified_date, a.exported_at, o.opportunity_id
+FROM a JOIN u ON a.user_id = u.user_id JOIN l ON l.user_id = u.user_id
+JOIN o ON a.learner_id = o.opportunity_id JOIN c ON a.assigned_cohort = c.cohort_code
+"""
+
+MASTER_SQL = f"""
+SELECT {", ".join(MASTER_COLUMNS)} FROM ({JOINED_SQL})
 QUALIFY row_number() OVER (PARTITION BY user_id, opportunity_code, cohort_code
   ORDER BY exported_at DESC NULLS LAST, apply_date DESC NULLS LAST, status DESC NULLS LAST,
-           enrollment_id DESC NULLS LAST) = 1
+           opportunity_id DESC NULLS LAST) = 1
 """

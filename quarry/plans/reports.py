@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start, whole_years_between
+from quarry.plans.layout import stored_lookup
 from quarry.plans.master import MASTER_SQL, master_from_raw
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -249,7 +250,7 @@ master_rows_missing_demographics_job = _over_master(master_rows_missing_demograp
 
 def lookup_opportunity_applications_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup for the most applied-to opportunity's code, the hardest value to serve."""
-    master = master_from_raw(spark, data_dir)
+    master = stored_lookup(spark, data_dir)
     return lookup_opportunity_applications(master, most_applied_code(master) or "")
 
 

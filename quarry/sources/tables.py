@@ -10,11 +10,16 @@ uses ``quarry.sources.store.VersionedTable``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.integrate import checked_broadcast
 from quarry.operators.keys import KeyViolation, key_report
+from quarry.session import stored
 
 
 def stage_table(df: DataFrame, name: str, with_data: bool = True) -> DataFrame:
@@ -43,3 +48,45 @@ def append_table(df: DataFrame, name: str, keys: Sequence[str] = ()) -> None:
         if report["null_keys"] or report["repeated_keys"]:
             raise KeyViolation(f"append to {name} refused: {report['null_keys']} NULL keys, {report['repeated_keys']} repeated keys")
     rows.write.mode("append").insertInto(name)
+
+
+@dataclass(frozen=True)
+class AppendReport:
+    """What was found in a batch, whether it was appended, and the table's rows afterwards."""
+
+    offered: int
+    null_keys: int
+    repeated_keys: int
+    unreadable: int
+    accepted: bool
+    stored: int
+
+
+def append_batch(batch: DataFrame, name: str, keys: Sequence[str]) -> AppendReport:
+    """Append a batch of texts to a declared table, as a whole or not at all.
+
+    Columns are matched by name and read in the table's types.  A text that its type
+    cannot hold, a NULL in a key, or a key that table and batch together hold twice
+    refuses the batch before anything is written.  The batch is stored first, so the
+    rows checked are the rows appended.  Keys in the table are unique already, so only
+    those that the batch names are read again.
+    """
+    spark = batch.sparkSession
+    target = spark.table(name)
+    staged = stored(batch, "staged_batch")
+    fields = target.schema.fields
+    typed = staged.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    unreadable = [F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull() for f in fields]
+    no_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    found = staged.agg(
+        F.count(F.lit(1)).alias("offered"),
+        F.count_if(no_key).alias("null_keys"),
+        F.count_if(reduce(lambda a, b: a | b, unreadable)).alias("unreadable"),
+    ).first()
+    offered = typed.where(~no_key).select(*keys)
+    held = target.select(*keys).join(checked_broadcast(offered.distinct()), list(keys), "left_semi")
+    repeated = offered.unionByName(held).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").count()
+    accepted = not (found["null_keys"] or found["unreadable"] or repeated)
+    if accepted:
+        typed.write.mode("append").insertInto(name)
+    return AppendReport(found["offered"], found["null_keys"], repeated, found["unreadable"], accepted, spark.table(name).count())
