@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import stored
+
 # Broadcast limits: a side must be under both to be shipped to every executor.
 BROADCAST_MAX_ROWS = 5_000_000
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
@@ -66,6 +68,18 @@ def checked_broadcast(
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
+def missing_keys(keys: DataFrame, parents: DataFrame) -> DataFrame:
+    """The distinct values of the one column of ``keys`` that the one column of ``parents`` lacks.
+
+    Joining these back to the child rows is cheap however often a key occurs: they are
+    few, so the child rows mostly need no shuffle, and as a stored table they let
+    adaptive execution split a hot key where they are too many to broadcast.
+    """
+    name, parent = keys.columns[0], parents.columns[0]
+    absent = keys.distinct().join(parents, F.col(name) == F.col(parent), "left_anti")
+    return checked_broadcast(stored(absent, "missing_keys"))
+
+
 def find_orphans(
     child: DataFrame,
     child_key: str | Column,
@@ -84,9 +98,11 @@ def find_orphans(
     key = F.col(child_key) if isinstance(child_key, str) else child_key
     tagged = child.withColumn("__ck", key)
     parents = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    if parent_is_small:
-        parents = checked_broadcast(parents)
-    anti = tagged.where(F.col("__ck").isNotNull()).join(parents, F.col("__ck") == F.col("__pk"), "left_anti")
+    keyed = tagged.where(F.col("__ck").isNotNull())
+    if parent_is_small and fits_broadcast(parents):
+        anti = keyed.join(F.broadcast(parents), F.col("__ck") == F.col("__pk"), "left_anti")
+    else:
+        anti = keyed.join(missing_keys(keyed.select("__ck"), parents).withColumnRenamed("__ck", "__mk"), F.col("__ck") == F.col("__mk"), "left_semi")
     if nulls == "report":
         return anti.drop("__ck")
     if nulls != "sql":
@@ -97,31 +113,3 @@ def find_orphans(
     if stats["nn"] < stats["n"]:
         return child.where(F.lit(False))
     return anti.drop("__ck")
-
-
-def orphan_counts(
-    child: DataFrame,
-    child_key: str | Column,
-    parent: DataFrame,
-    parent_key: str,
-    parent_is_small: bool = False,
-) -> DataFrame:
-    """One row: orphans (non-NULL keys matching no parent, repeats counted) and null_keys.
-
-    Child keys are pre-counted per value before the anti join, so a hot key is
-    one row in the shuffle instead of a third of the table.
-    """
-    key = F.col(child_key) if isinstance(child_key, str) else child_key
-    per_key = child.select(key.alias("__ck")).groupBy("__ck").agg(F.count(F.lit(1)).alias("__rows"))
-    parents = parent.select(F.col(parent_key).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
-    if parent_is_small:
-        parents = checked_broadcast(parents)
-    matched = per_key.join(parents, F.col("__ck") == F.col("__pk"), "left").select(
-        "__ck", "__rows", F.col("__pk").isNotNull().alias("__found")
-    )
-    return matched.agg(
-        F.coalesce(
-            F.sum(F.when(F.col("__ck").isNotNull() & ~F.col("__found"), F.col("__rows"))), F.lit(0)
-        ).cast("long").alias("orphans"),
-        F.coalesce(F.sum(F.when(F.col("__ck").isNull(), F.col("__rows"))), F.lit(0)).cast("long").alias("null_keys"),
-    )

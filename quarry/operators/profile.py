@@ -118,15 +118,6 @@ def missing_profile(df: DataFrame, table_name: str, columns: Sequence[str] | Non
     )
 
 
-def fused_counts(df: DataFrame, rules: Mapping[str, Column], label: str = "check") -> DataFrame:
-    """Rows matching each named rule, all counted in one scan: (label, violations)."""
-    names = list(rules)
-    one = df.agg(
-        *[F.count_if(F.coalesce(rules[n], F.lit(False))).cast("long").alias(f"r{i}") for i, n in enumerate(names)]
-    )
-    entries = [F.struct(F.lit(n).alias(label), F.col(f"r{i}").alias("violations")) for i, n in enumerate(names)]
-    return one.select(F.explode(F.array(*entries)).alias("e")).select(f"e.{label}", "e.violations")
-
 
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
     """One row comparing rows extracted with rows loaded: source_rows, target_rows, matches.

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import stored
+
 
 def value_changes(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """(from_value, to_value, changes): how often ``value`` changes between consecutive rows
@@ -27,7 +29,8 @@ def value_changes(df: DataFrame, group: Sequence[str], order: Sequence[str], val
     group, order = list(group), list(order)
     sort = [F.col(c).asc_nulls_first() for c in [*group, *order]]
     needed = list(dict.fromkeys([*group, *order, value]))
-    ranged = df.select(*needed).repartitionByRange(*sort).withColumn("__piece", F.spark_partition_id())
+    # Stored, since both the pieces and their ends are read from it and must agree on the boundaries.
+    ranged = stored(df.select(*needed).repartitionByRange(*sort).withColumn("__piece", F.spark_partition_id()), "ranges")
     piece = Window.partitionBy(*group, "__piece").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     whole_piece = Window.partitionBy(*group, "__piece")
     numbered = ranged.select(

@@ -37,9 +37,3 @@ def load_raw_exports(spark: SparkSession, csv_dir: str, data_dir: str, tables=AU
         stored = read_raw(spark, data_dir, t)
         rows.append((t, loaded.count(), same_rows(loaded, stored)))
     return spark.createDataFrame(rows, "table_name string, rows_read long, rows_equal boolean")
-
-
-def stored_counts(spark: SparkSession, data_dir: str, tables=AUDITED_TABLES) -> DataFrame:
-    """Per table: stored row count, the figure the exports must reproduce."""
-    parts = [read_raw(spark, data_dir, t).agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(t).alias("table_name"), "rows_read") for t in tables]
-    return reduce(DataFrame.unionByName, parts)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from quarry.functions.ids import canonical_uuid
 from quarry.functions.text import fold_key, squeeze_key, title_case
 from quarry.operators.graph import attribute_components
+from quarry.operators.integrate import checked_broadcast
 from quarry.operators.keys import guard_unique
 from quarry.plans.cleaning import CLEAN_LEARNERS_SQL, TITLE_CASE_SQL, CleanTables, clean_users
 from quarry.schemas import CLEAN_USERS
-from quarry.session import prepare, table_root
+from quarry.session import prepare, stored, table_root
 from quarry.sources.raw import RawTables
 from quarry.sources.store import VersionedTable
 
@@ -29,11 +30,11 @@ def _raw(spark: SparkSession, data_dir: str) -> RawTables:
 
 def shared_email_accounts(users: DataFrame) -> DataFrame:
     """One row per account whose e-mail key (trimmed, lower-cased) is held by two or more
-    accounts: email_key, user_id and accounts.  Counts come from a partial aggregate and
-    are joined back, so no group is ever gathered in one place."""
+    accounts: email_key, user_id and accounts.  Counts come from a partial aggregate, are
+    stored and joined back, so no group is ever gathered in one place."""
     keyed = users.where(F.col("email").isNotNull()).select(fold_key("email").alias("email_key"), "user_id")
     counts = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("accounts")).where(F.col("accounts") >= 2)
-    return keyed.join(counts, "email_key")
+    return keyed.join(checked_broadcast(stored(counts, "shared_emails")), "email_key")
 
 
 def shared_email_users(users: DataFrame) -> DataFrame:

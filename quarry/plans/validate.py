@@ -87,20 +87,20 @@ def reconcile_master_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     small = SmallSides(t.opportunities, t.cohorts)
     facts = application_facts(t.applications, small)
     persons = people(t.users, t.learners).select("user_id")
-    extracted = facts.join(persons, "user_id")
-    by_key = extracted.groupBy(*MASTER_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    # Rows are counted per key before they meet the people, so a hot user is a few rows there.
+    by_key = facts.groupBy(*MASTER_KEY).agg(F.count(F.lit(1)).alias("rows")).join(persons, "user_id")
     counts = by_key.agg(
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("extracted_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
     ).first()
-    apps = t.applications
+    apps = t.applications.groupBy("user_id", "learner_id", "assigned_cohort").agg(F.count(F.lit(1)).alias("rows"))
     matched = (
         apps.join(persons, "user_id", "left_semi")
         .join(small.opportunity_codes().select(F.col("opportunity_id").alias("learner_id")), "learner_id", "left_semi")
         .join(small.cohort_codes().select(F.col("cohort_code").alias("assigned_cohort")), "assigned_cohort", "left_semi")
     )
-    app_counts = apps.agg(F.count(F.lit(1)).alias("all")).first()["all"]
-    matched_rows = matched.count()
+    app_counts = t.applications.count()
+    matched_rows = matched.agg(F.sum("rows")).first()[0] or 0
     loaded = run_master_etl(spark, data_dir).count()
     return spark.createDataFrame(
         [(int(counts["extracted_rows"]), int(counts["distinct_keys"]), int(loaded), int(app_counts - matched_rows),
