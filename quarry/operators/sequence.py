@@ -61,3 +61,42 @@ def value_changes(df: DataFrame, group: Sequence[str], order: Sequence[str], val
         & ~F.col("__v").eqNullSafe(F.col("__next"))
     ).select(F.col("__v").alias("from_value"), F.col("__next").alias("to_value"))
     return inner.unionByName(across).groupBy("from_value", "to_value").agg(F.count(F.lit(1)).alias("changes"))
+
+
+def in_force(rows: DataFrame, versions: DataFrame, group: str, at: str, version: str) -> DataFrame:
+    """``rows`` with a further column ``version``: what was in force in their ``group`` at the time ``at``.
+
+    ``versions`` has ``group`` and the struct ``version``, whose first field is the time it
+    begins; NULL is earlier than any time.  In force is the latest version that begins no
+    later than ``at``, or the earliest where all begin later.  Rows and versions are
+    sorted together into ranges; a range takes what the ranges before it leave in force, so
+    neither a group with very many rows nor one with very many versions falls to one task.
+    """
+    begins = versions.select(version).schema[0].dataType.names[0]
+    events = versions.select(
+        group, F.col(f"{version}.{begins}").alias("__at"), version, F.lit(None).cast(rows.schema).alias("__row")
+    ).unionByName(
+        rows.select(
+            group, F.col(at).alias("__at"), F.lit(None).cast(versions.schema[version].dataType).alias(version),
+            F.struct(*rows.columns).alias("__row"),
+        )
+    ).withColumn("__is_row", F.col("__row").isNotNull())
+    order = [F.col("__at").asc_nulls_first(), F.col("__is_row").asc()]
+    ranged = stored(
+        events.repartitionByRange(F.col(group).asc_nulls_first(), *order).withColumn("__piece", F.spark_partition_id()), "ranges"
+    )
+    so_far = Window.partitionBy(group, "__piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranged.withColumn("__within", F.last(version, ignorenulls=True).over(so_far)).where("__is_row")
+    before = Window.partitionBy(group).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        ranged.groupBy(group, "__piece")
+        .agg(F.max(version).alias("__latest"), F.min(version).alias("__earliest"))
+        .select(
+            group, "__piece",
+            F.last("__latest", ignorenulls=True).over(before).alias("__before"),
+            F.min("__earliest").over(Window.partitionBy(group)).alias("__first"),
+        )
+    )
+    return within.join(pieces, [group, "__piece"]).select(
+        "__row.*", F.coalesce("__within", "__before", "__first").alias(version)
+    )

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start
-from quarry.plans.master import MASTER_SQL, master_from_raw
+from quarry.plans.master import MASTER_SQL, assert_load_keys, master_from_raw
 from quarry.schemas import MASTER_COLUMNS
 from quarry.session import prepare, table_root
-from quarry.sources.raw import read_raw
+from quarry.sources.raw import RawTables, read_raw
 from quarry.sources.store import Commit, VersionedTable
 
 LOOKUP_COLUMNS = ("user_id", "opportunity_code", "cohort_code", "email", "gender", "degree", "category")
@@ -77,6 +77,7 @@ def rows_per_category(spark: SparkSession, path: str) -> DataFrame:
 
 def write_master_lookup(spark: SparkSession, data_dir: str) -> Commit:
     """Build the master from the exports under ``data_dir`` and store it for lookups."""
+    assert_load_keys(RawTables(prepare(spark), data_dir))
     target = VersionedTable(spark, table_root(spark, "master_lookup", data_dir))
     return write_for_lookup(master_from_raw(spark, data_dir).select(*MASTER_COLUMNS), target)
 
