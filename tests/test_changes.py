@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from quarry.operators.integrate import missing_keys
+from quarry.operators.sequence import in_force
 from quarry.plans.cleaning import clean_opportunities
 from quarry.plans.effects import cleaning_effects, column_effects
 from quarry.plans.erasure import erase_people
@@ -76,3 +77,17 @@ def test_missing_keys_are_distinct(spark):
     keys = spark.createDataFrame([("a",), ("b",), ("b",)], "k string")
     parents = spark.createDataFrame([("a",), (None,)], "p string")
     assert [r["k"] for r in missing_keys(keys, parents).collect()] == ["b"]
+
+
+def test_version_in_force_over_many_ranges(spark):
+    # One group holds nearly all rows; versions begin at 10, 20, ... and one at an unknown time.
+    versions = spark.sql(
+        "SELECT 'hot' AS g, struct(id * 10 AS t, id AS n) AS v FROM range(1, 200) UNION ALL "
+        "SELECT 'late', struct(50L, 7L) UNION ALL SELECT 'untimed', struct(CAST(NULL AS LONG), 8L)"
+    )
+    rows = spark.sql("SELECT 'hot' AS g, id AS at FROM range(3000) UNION ALL SELECT 'late', 1L UNION ALL SELECT 'untimed', 1L")
+    found = in_force(rows, versions, "g", "at", "v").collect()
+    assert len(found) == 3002
+    for r in found:
+        want = {"late": 7, "untimed": 8}.get(r["g"], min(max(r["at"] // 10, 1), 199))
+        assert r["v"]["n"] == want, r
