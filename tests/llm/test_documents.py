@@ -188,6 +188,24 @@ def test_secrets_equal_plain_searches(spark, docs, nothing):
     assert find_secrets(nothing).count() == 0
 
 
+def test_masks_cover_whole_private_keys(spark):
+    # Made-up keys: random characters between the lines that mark a key.
+    draw = random.Random(7)
+    lines = ["".join(draw.choices("ABCXYZabcxyz0189+/", k=n)) for n in (64, 64, 64, 22)] + ["Qk9="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, short = "\n".join(lines[:4]), "\n".join([*lines[:3], lines[4]])
+    sealed = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{short}"
+    texts = {
+        f"a {begin}\n{body}\n{end} b": "a <> b", f"a {begin}\r\n{short}\r\n{end}\nb".replace("\n", "\r\n"): "a <>\r\nb",
+        f'"{begin}\\n{lines[0]}\\n{lines[4]}\\n{end}\\n"': '"<>\\n"', f"{begin}\n{sealed}\n{end}": "<>",
+        f"{begin}\n{short}\n\nWords after it": "<>\n\nWords after it", f"{begin}\n{body}\nWords after it": "<>\nWords after it",
+        f"{begin}\n{sealed}": "<>", f"{begin} {' '.join(lines[:3])} and more": "<> and more",
+        f"{begin}\n{body}\n\nbetween\n{begin}\n{short}\n{end}": "<>\n\nbetween\n<>", f"The line {begin} opens a key": "The line <> opens a key",
+    }
+    rows = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string").withColumn("given", F.col("text")), mask="<>").collect()
+    assert {r["given"]: r["text"] for r in rows} == texts
+
+
 def test_patterns_without_trigrams_search_everything():
     assert trigram_query(Rule("hex", "[0-9a-f]{24,}")) is None
     assert trigram_query(Rule("short", "ab|abcd")) is None
