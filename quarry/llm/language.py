@@ -40,13 +40,13 @@ class Profiles:
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Profiles:
-    """Profiles of every non-NULL value of ``lang``.
+    """Profiles of every value of ``lang`` but NULL and ``und``, which name no language.
 
     A language with more than ``sample`` texts is learned from about that many, drawn by a
     hash of the text.  Texts without a letter teach nothing.
     """
     rows = labelled.select(column(text).alias("text"), column(lang).cast("string").alias("lang")).where(
-        "text IS NOT NULL AND lang IS NOT NULL"
+        F.col("text").isNotNull() & (F.col("lang") != UNKNOWN)
     )
     sizes = checked_broadcast(stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import queries
 from quarry.llm.bpe import decode, encode
 from quarry.llm.language import UNKNOWN, identify_languages, learn_languages
@@ -167,6 +168,18 @@ def test_languages_of_odd_texts(spark, docs, nothing):
     assert identify_languages(nothing, profiles).count() == 0
 
 
+def test_language_stage_keeps_every_document_with_a_letter(spark):
+    texts = ["the house and the garden", "das Haus und der Garten", "the garden and a house", "12 !", None]
+
+    def kept(*langs: str | None) -> dict[int, str]:
+        rows = [(i, t, lang, "s", 1) for i, (t, lang) in enumerate(zip(texts, langs, strict=True))]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+        return {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+
+    assert kept(None, None, None, None, None) == {0: UNKNOWN, 1: UNKNOWN, 2: UNKNOWN}
+    assert kept("en", "de", UNKNOWN, UNKNOWN, "en") == {0: "en", 1: "de", 2: "en"}
+
+
 def test_secrets_equal_plain_searches(spark, docs, nothing):
     # Made-up credentials.
     texts = [
