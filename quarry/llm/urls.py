@@ -8,8 +8,11 @@ for its aliases, unless one of them is explicitly allowed.
 
 from __future__ import annotations
 
+import html as markup
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,10 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+#: Without its semicolon, ``&copy`` in an address begins a parameter.
+_REFERENCE = re.compile(r"&#?\w+;")
+_ABSOLUTE = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
 
 
 class UrlRule(NamedTuple):
@@ -35,13 +42,22 @@ class UrlRule(NamedTuple):
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """(source, target) for every page that names a canonical address or refreshes to another one.
 
-    Addresses without a host are taken as paths on the page's own host.
+    Relative addresses are resolved against the page's own, or the one that its ``base`` element names.
     """
-    found = pages.select(
-        column(url).alias("source"), F.explode(F.array(*[F.regexp_extract(column(html), p, 1) for p in (_CANONICAL, _REFRESH)])).alias("target")
-    ).where("target <> ''")
-    site = F.regexp_extract("source", r"(?s)^.*?://[^/?#]*", 0)
-    return found.select("source", F.when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target")).alias("target"))
+    canonical, refresh, base = (F.regexp_extract(column(html), p, 1) for p in (_CANONICAL, _REFRESH, _BASE))
+    found = pages.select(column(url).alias("source"), base.alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
+    return found.where("target <> ''").select("source", F.udf(resolved, "string", useArrow=False)("source", "base", "target").alias("target"))
+
+
+def resolved(page: str | None, base: str, link: str) -> str:
+    """The address that a link in a page's markup leads to; one that cannot be resolved stays as it is."""
+    base, link = (_REFERENCE.sub(lambda found: markup.unescape(found[0]), x) for x in (base, link))
+    if _ABSOLUTE.match(link):
+        return link
+    try:
+        return urljoin(urljoin(page or "", base), link)
+    except ValueError:  # an address with a malformed host
+        return link
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], links: DataFrame, url: str = "url") -> DataFrame:

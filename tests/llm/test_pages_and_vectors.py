@@ -42,6 +42,19 @@ def test_links_named_by_pages(spark):
     assert sorted(map(tuple, found)) == [("http://a.net/1", "http://a.net/2"), ("http://b.net/1", "http://c.net/")]
 
 
+def test_relative_links_are_resolved(spark):
+    leads = {
+        "/2": "http://a.net/2", "page.html": "http://a.net/d/page.html", "?p=2": "http://a.net/d/1?p=2", "../up": "http://a.net/up",
+        "//b.net/x": "http://b.net/x", "/x?a=1&amp;b=2": "http://a.net/x?a=1&b=2", "http://c.net/?a&amp;b": "http://c.net/?a&b",
+        "https&#58;//d.net/": "https://d.net/", "//[bad/": "//[bad/", "?a=1&copy=2": "http://a.net/d/1?a=1&copy=2",
+    }
+    pages = [("http://a.net/d/1?q", f'<link rel="canonical" href="{x}">') for x in leads]
+    pages += [("http://a.net/d/1?q", f'<meta http-equiv="refresh" content="0; url={x}">') for x in leads]
+    pages += [("http://a.net/", '<base href="/e/"><link rel="canonical" href="f">')]
+    found = page_links(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r["target"] for r in found) == sorted([*leads.values(), *leads.values(), "http://a.net/e/f"])
+
+
 def _response(kind: str, body: bytes, id: str = "<urn:uuid:1>") -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: {kind}\r\nServer: s\r\n\r\n".encode() + body
     return write_record({"WARC-Type": "response", "WARC-Record-ID": id, "WARC-Date": "2024-01-01T00:00:00Z", "WARC-Target-URI": "http://a.net/", "WARC-Payload-Digest": digest(body)}, http)
