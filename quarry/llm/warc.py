@@ -16,6 +16,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,6 +30,9 @@ _TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
 _BLOCK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre|hr)\b[^>]*>")
 _TAG = re.compile(r"<[^>]*>")
 _LINK = re.compile(r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""")
+_CHUNK = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
+#: Bytes that text does not hold and compressed data nearly always does.
+_CONTROL = re.compile(rb"[\x00-\x08\x0e-\x1a\x1c-\x1f]")
 _CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
 
 _RESULTS = {
@@ -43,8 +47,9 @@ def derive_records(responses: DataFrame, record: str = "record") -> DataFrame:
     ``record`` holds a whole WARC response record, as it is or as a gzip member; the result's
     ``record`` is a whole record too, uncompressed.  A response that is not text gives only
     metadata.  A value that is NULL or is no readable response record gives nothing.  Text in
-    an unknown or wrong character set is read with replacement characters.  Other columns
-    named like a result are replaced.
+    an unknown or wrong character set is read with replacement characters.  Chunks, gzip and
+    deflate are undone before text is read; text in another compression gives only metadata.
+    Digests are those of the payload as stored.  Other columns named like a result are replaced.
     """
     carry = [c for c in responses.columns if c not in {record, *_RESULTS}]
     rows = responses.select(F.struct(*[column(c) for c in carry], F.lit(True).alias("none")).alias("carried"), column(record).alias("record"))
@@ -74,22 +79,24 @@ def derivatives(record: bytes) -> list[dict]:
         return []
     head, _, block = record.partition(b"\r\n\r\n")
     version, fields = _fields(head)
-    if not version.startswith("WARC/") or fields.get("warc-type") != "response" or "warc-record-id" not in fields:
+    if not version.startswith("WARC/") or _last(fields, "warc-type") != "response" or "warc-record-id" not in fields:
         return []
-    block = block[: int(fields["content-length"])] if fields.get("content-length", "").isdigit() else block
+    length = _last(fields, "content-length")
+    block = block[: int(length)] if length.isdigit() else block
     http, _, payload = block.partition(b"\r\n\r\n")
     status, headers = _fields(http)
-    kind = headers.get("content-type", "text/html").lower()
-    source, uri = fields["warc-record-id"], fields.get("warc-target-uri", "")
+    kind = _last(headers, "content-type", "text/html").lower()
+    source, uri = _last(fields, "warc-record-id"), _last(fields, "warc-target-uri")
     meta_id, text_id = (f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {t}')}>" for t in ("metadata", "conversion"))
-    is_text = kind.startswith(("text/", "application/xhtml"))
-    body = payload.decode(_charset(kind), "replace") if is_text else ""
+    plain = _uncoded(payload, headers) if kind.startswith(("text/", "application/xhtml")) else None
+    is_text = plain is not None
+    body = plain.decode(_charset(kind), "replace") if is_text else ""
     is_html = is_text and ("html" in kind)
     title = _TITLE.search(body) if is_html else None
     metadata = {
         "status": status,
         "headers": headers,
-        "source": {k: fields[k] for k in ("warc-date", "warc-block-digest", "warc-payload-digest", "warc-ip-address") if k in fields},
+        "source": fields,
         "payload-digest": digest(payload),
         "title": html.unescape(title[1]).strip() if title else None,
         "links": list(dict.fromkeys(html.unescape(x) for x in _LINK.findall(body))) if is_html else [],
@@ -117,10 +124,10 @@ def write_record(fields: dict[str, str | None], block: bytes) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _record(kind: str, media: str, own: str, sibling: str | None, source: str, uri: str, fields: dict[str, str], content: str) -> dict:
+def _record(kind: str, media: str, own: str, sibling: str | None, source: str, uri: str, fields: dict[str, list[str]], content: str) -> dict:
     block = content.encode(errors="replace")
     named = {
-        "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Date": fields.get("warc-date"), "WARC-Target-URI": uri,
+        "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Date": _last(fields, "warc-date", None), "WARC-Target-URI": uri,
         "WARC-Refers-To": source, "WARC-Concurrent-To": sibling, "WARC-Block-Digest": digest(block), "Content-Type": media,
     }
     return {
@@ -129,11 +136,72 @@ def _record(kind: str, media: str, own: str, sibling: str | None, source: str, u
     }
 
 
-def _fields(head: bytes) -> tuple[str, dict[str, str]]:
-    """The first line, and the named fields in lower case; of repeated ones the last."""
-    first, *lines = head.decode("utf-8", "replace").split("\r\n")
-    pairs = (line.partition(":") for line in lines)
-    return first.strip(), {name.strip().lower(): value.strip() for name, _, value in pairs}
+def _fields(head: bytes) -> tuple[str, dict[str, list[str]]]:
+    """The first line, and by name in lower case the values of all fields in their order."""
+    first, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")
+    fields: dict[str, list[str]] = {}
+    for line in lines:
+        name, _, value = line.partition(":")
+        fields.setdefault(name.strip().lower(), []).append(value.strip())
+    return first.strip(), fields
+
+
+def _last(fields: dict[str, list[str]], name: str, default: str | None = "") -> str | None:
+    return fields[name][-1] if name in fields else default
+
+
+def _uncoded(payload: bytes, headers: dict[str, list[str]]) -> bytes | None:
+    """The payload without its content and transfer codings, or None if it cannot be read.
+
+    Some crawlers store the payload decoded and leave the headers; such a payload stays as it is.
+    """
+    named = [value for name in ("content-encoding", "transfer-encoding") for value in headers.get(name, [])]
+    for coding in reversed([c.strip().lower() for c in ",".join(named).split(",")]):
+        if coding == "chunked":
+            payload = _joined(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = _inflated(payload)
+        elif coding not in ("", "identity") and _CONTROL.search(payload):
+            return None
+        if payload is None:
+            return None
+    return payload
+
+
+def _joined(data: bytes) -> bytes:
+    """The content of all chunks, as far as the data goes; data that is not in chunks as it is."""
+    chunks, at = [], 0
+    while size := _CHUNK.match(data, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(chunks)
+        if end < len(data) and data[end : end + 1] not in b"\r\n":
+            break
+        chunks.append(data[size.end() : end])
+        at = end + (2 if data[end : end + 2] == b"\r\n" else 1)
+    return b"".join([*chunks, data[at:]])
+
+
+def _inflated(data: bytes) -> bytes | None:
+    """Gzip members or a deflate stream unpacked, as far as the data goes; text that is not packed
+    as it is; None for anything else."""
+    begun = b""
+    for window in (47, -15):  # with a gzip or zlib header, then without any
+        out, at, whole = [], 0, False
+        try:
+            while at < len(data):
+                stream = zlib.decompressobj(window)
+                while at < len(data) and not stream.eof:
+                    piece = data[at : at + 65_536]
+                    out.append(stream.decompress(piece))
+                    at += len(piece) - len(stream.unused_data)
+                whole = stream.eof
+        except zlib.error:  # damaged, or other bytes after the end
+            pass
+        if whole and (window > 0 or at == len(data)):  # text can begin like a stream without a header
+            return b"".join(out)
+        begun = begun or b"".join(out)
+    return (begun or None) if _CONTROL.search(data) else data
 
 
 def _charset(kind: str) -> str:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import json
+import zlib
 
 import numpy as np
 
 from quarry.llm.embeddings import near_vectors
 from quarry.llm.urls import UrlRule, judge_urls, page_links
-from quarry.llm.warc import derive_records, digest, write_record
+from quarry.llm.warc import derivatives, derive_records, digest, write_record
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "bad.org", "/x"), UrlRule("block", "shop.com", "/"), UrlRule("allow", "ok.shop.com", "/"))
 
@@ -77,11 +78,36 @@ def test_derived_records_refer_to_their_response(spark):
     assert block.decode() == "Grüße an alle\nx\r\n\r\n" and text["block_digest"] == digest(block[:-4])
     assert f"WARC-Refers-To: <urn:uuid:1>\r\n".encode() in head and f"Content-Length: {len(block) - 4}".encode() in head
     told = json.loads(meta["record"].partition(b"\r\n\r\n")[2])
-    assert told["headers"]["server"] == "s" and told["source"]["warc-payload-digest"] == told["payload-digest"] == digest(page)
+    assert told["headers"]["server"] == ["s"] and told["source"]["warc-payload-digest"] == [told["payload-digest"]] == [digest(page)]
     assert told["title"] == "T & t" and told["links"] == ["/x"]
     assert derive_records(made).collect() == rows and derive_records(made.limit(0)).count() == 0
 
 
+def test_coded_payloads_are_read_and_all_headers_kept():
+    page = b"<p>" + b"Some words. " * 40 + b"</p><a href='/x'>x</a>"
+    packed = gzip.compress(page)
+    bare = zlib.compress(page)[2:-4]
+
+    def chunked(data: bytes) -> bytes:
+        return b"".join(b"%x;n=1\r\n%b\r\n" % (len(data[i : i + 50]), data[i : i + 50]) for i in range(0, len(data), 50)) + b"0\r\n\r\n"
+
+    stored = [
+        ("Content-Encoding: gzip", packed), ("Content-Encoding: deflate", zlib.compress(page)), ("Content-Encoding: deflate", bare),
+        ("Transfer-Encoding: chunked", chunked(page)), ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(packed)),
+        ("Transfer-Encoding: gzip, chunked", chunked(packed)), ("Content-Encoding: gzip", gzip.compress(page[:99]) + gzip.compress(page[99:])),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page), ("Content-Encoding: br", page),  # stored decoded
+    ]
+    for coding, payload in stored:
+        meta, text = derivatives(_response(f"text/html\r\nSet-Cookie: a=1\r\nset-cookie: b=2\r\n{coding}", payload))
+        assert text["record"].partition(b"\r\n\r\n")[2].decode().split() == ["Some", "words."] * 40 + ["x"], coding
+        told = json.loads(meta["record"].partition(b"\r\n\r\n")[2])
+        assert told["links"] == ["/x"] and told["payload-digest"] == digest(payload)
+        assert told["headers"]["set-cookie"] == ["a=1", "b=2"] and told["source"]["warc-target-uri"] == ["http://a.net/"]
+    cut = derivatives(_response("text/plain\r\nContent-Encoding: gzip", packed[:-9]))
+    assert b"Some words." in cut[1]["record"]
+    assert [d["warc_type"] for d in derivatives(_response("text/html\r\nContent-Encoding: br", bytes(range(256))))] == ["metadata"]
+
+
 def test_vector_links_equal_all_pairs(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((60, 24))
