@@ -180,6 +180,14 @@ def test_language_stage_keeps_every_document_with_a_letter(spark):
     assert kept("en", "de", UNKNOWN, UNKNOWN, "en") == {0: "en", 1: "de", 2: "en"}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, two, three = "a house by the sea", "quite another text on ships", "no word in common here"
+    rows = [(3, one), (2, one), (2, one), (2, two), (None, one), (None, three), (None, three), (7, two), (8, "something else again today")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(2, one), (2, two), (None, three), rows[-1]], key=str)
+
+
 def test_secrets_equal_plain_searches(spark, docs, nothing):
     # Made-up credentials.
     texts = [
