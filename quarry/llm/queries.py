@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode, encode
+from quarry.llm.classifier import classify, draw_labelled, train_classifier
+from quarry.llm.divergence import audit_sources
 from quarry.llm.embeddings import near_vectors
 from quarry.llm.language import identify_languages, learn_languages
 from quarry.llm.packing import pack_documents
@@ -89,5 +91,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, pair by pair and by their own terms."""
+    return audit_sources(_table(spark, folder, "documents", "text", "lang", "source"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from labelled documents that are not held out."""
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    labels = _table(spark, folder, "labels", "doc_id", "quality")
+    known = draw_labelled(labels.where(~held_out())).withColumnRenamed("id", "doc_id")
+    model = train_classifier(docs.join(F.broadcast(known), "doc_id"))  # no more rows than a sample has
+    scored = classify(docs, model, positive=1)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def _listed(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
