@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,19 +45,20 @@ def near_vectors(
     Vectors of equal, non-NULL label are linked if their cosine in double precision is at least
     ``cosine``.  No link is below it; a pair near the threshold may be missed, see ``recall``.
     Equal vectors are compared once.  A vector that is NULL, zero, or has a NULL or non-finite
-    component links with nothing, nor does one whose length differs from most; rows that share
+    component links with nothing, and vectors of different lengths never link; rows that share
     an id count as one vector each and report the id's smallest component.
     """
     rows = stored(vectors.select(column(id).alias("id"), column(label).alias("label"), column(vector).cast("array<double>").alias("vector")), "vectors")
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     good = rows.where(usable)
-    usual = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if usual is None:
-        return rows.select(F.col("id").alias(id), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    good = good.where(F.size("vector") == usual["n"])
     classes = stored(good.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    found = stored(_compared(classes, cosine, sample, recall), "vector-links")
+    # Each length has codes of its own; a table rarely holds more than one or two.
+    lengths = classes.groupBy(F.size("vector").alias("n")).count().where("count > 1").orderBy("n").collect()
+    kind = classes.schema["first"].dataType.simpleString()
+    none = vectors.sparkSession.createDataFrame([], f"first {kind}, other {kind}, n long")
+    pairs = [_compared(classes.where(F.size("vector") == row["n"]), cosine, sample, recall) for row in lengths]
+    found = stored(reduce(DataFrame.unionByName, pairs, none), "vector-links")
 
     links = found.where("other IS NULL").groupBy("first").agg(F.sum("n").alias("n"))
     joined = connected_components(found.where("other IS NOT NULL"), "first", "other").withColumnRenamed("node", "first")
@@ -64,7 +66,7 @@ def near_vectors(
         "label", "vector", (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n"), F.coalesce("component", "first").alias("component")
     )
     named = good.join(stored(per_class, "vector-components"), ["label", "vector"]).select("id", "n", "component")
-    rest = rows.where(~usable | (F.size("vector") != usual["n"])).select("id", F.lit(0).cast("long").alias("n"), F.col("id").alias("component"))
+    rest = rows.where(~usable).select("id", F.lit(0).cast("long").alias("n"), F.col("id").alias("component"))
     return named.unionByName(rest).select(F.col("id").alias(id), F.col("n").alias("n_links"), F.col("component").alias("component_id"))
 
 
@@ -142,9 +144,11 @@ def layout(total: int, cosine: float, recall: float) -> tuple[int, int]:
     """Bits of a key and number of tables, for tables with few strangers to a bucket.
 
     A bit differs with the angle's share of a half turn, as for random directions; learned
-    ones do better.
+    ones do better.  A few vectors share one bucket, so all of them are compared.
     """
-    bits = min(48, max(8, math.ceil(math.log2(max(1, total) / 16))))
+    if total <= 2 * _CHUNK:
+        return 0, 1
+    bits = min(48, max(8, math.ceil(math.log2(total / 16))))
     agree = (1 - math.acos(cosine) / math.pi) ** bits
     return bits, max(1, math.ceil(math.log(1 - recall) / math.log(1 - agree)))
 
@@ -153,23 +157,23 @@ def learn_codes(known: np.ndarray, bits: int) -> np.ndarray:
     """Directions whose signs are the codes' bits: as many rotations as it takes, each learned from its own start."""
     known = known / np.linalg.norm(known, axis=1, keepdims=True)
     width = known.shape[1]
-    _, axes = np.linalg.eigh(np.cov(known.T).reshape(width, width) if len(known) > 1 else np.eye(width))
-    seen = (known - known.mean(axis=0)) @ axes
+    # Through the origin and not the mean, which may lie right between near copies.
+    _, axes = np.linalg.eigh(known.T @ known)
+    seen = known @ axes
     random = np.random.default_rng(7)
     turns = []
-    for _ in range(math.ceil(bits / width)):
+    for _ in range(max(1, math.ceil(bits / width))):
         turn, _ = np.linalg.qr(random.standard_normal((width, width)))
         for _ in range(_ITERATIONS):
             left, _, right = np.linalg.svd(np.where(seen @ turn >= 0, 1.0, -1.0).T @ seen)
             turn = (left @ right).T
         turns.append(axes @ turn)
-    return np.vstack([known.mean(axis=0), np.hstack(turns)[:, :bits].T])
+    return np.hstack(turns)[:, :bits]
 
 
 def table_keys(units: np.ndarray, turns: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """The key of each vector in each table."""
-    signs = (units - turns[0]) @ turns[1:].T >= 0
-    return signs.reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
+    return (units @ turns >= 0).reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:

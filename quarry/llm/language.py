@@ -42,15 +42,14 @@ class Profiles:
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Profiles:
     """Profiles of every value of ``lang`` but NULL and ``und``, which name no language.
 
-    A language with more than ``sample`` texts is learned from about that many, drawn by a
-    hash of the text.  Texts without a letter teach nothing.
+    A language with more than ``sample`` texts is learned from about that many, drawn row by
+    row, so copies of one text count as often as any others.  Texts without a letter teach nothing.
     """
     rows = labelled.select(column(text).alias("text"), column(lang).cast("string").alias("lang")).where(
         F.col("text").isNotNull() & (F.col("lang") != UNKNOWN)
     )
     sizes = checked_broadcast(stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "languages"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    drawn = rows.join(sizes, "lang").where(draw * F.col("n") < sample).select("lang", "text")
+    drawn = rows.withColumn("draw", F.rand(11)).join(sizes, "lang").where(F.col("draw") * F.col("n") < sample).select("lang", "text")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,9 +61,10 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
             vectors = pa.array([v.astype(np.float32) for v in sums.values()], pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), vectors], ["lang", "vector"])
 
+    summed = drawn.mapInArrow(profile, "lang string, vector array<float>").select("lang", F.posexplode("vector").alias("at", "x"))
     totals: dict[str, np.ndarray] = {}
-    for row in drawn.mapInArrow(profile, "lang string, vector array<float>").collect():  # no more rows than texts drawn
-        totals[row["lang"]] = totals.get(row["lang"], 0) + np.array(row["vector"])
+    for name, at, x in summed.groupBy("lang", "at").agg(F.sum("x")).collect():  # as many rows for each language as vectors are wide
+        totals.setdefault(name, np.zeros(_WIDTH))[at] = x
     names = sorted(totals)
     vectors = np.array([totals[n] / np.linalg.norm(totals[n]) for n in names]).reshape(-1, _WIDTH)
     return Profiles(names, vectors.astype(np.float32))
@@ -109,7 +109,10 @@ def text_vector(text: str) -> np.ndarray | None:
     letters = letters[~(gap & np.concatenate([[False], gap[:-1]]))]  # one gap between words, whatever stood there
     letters = np.concatenate([[0], letters, [0]]).astype(np.int64)
     runs, times = np.unique((letters[:-2] << 42) | (letters[1:-1] << 21) | letters[2:], return_counts=True)
-    vector = times.astype(np.float32) @ _run_vectors(runs)
+    vector = np.zeros(_WIDTH, np.float32)
+    for at in range(0, len(runs), _REMEMBERED // 2):  # a text can have any number of different runs
+        piece = slice(at, at + _REMEMBERED // 2)
+        vector += times[piece].astype(np.float32) @ _run_vectors(runs[piece])
     length = np.linalg.norm(vector)
     return vector / length if length else None
 
@@ -120,7 +123,7 @@ def _folding() -> np.ndarray:
     return np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(0x110000)], np.uint32)
 
 
-@lru_cache(1 << 12)
+@lru_cache(1 << 15)
 def _letter(code: int) -> np.ndarray:
     return np.random.Generator(np.random.Philox(key=code)).choice(np.array([-1, 1], np.float32), _WIDTH)
 
@@ -134,11 +137,13 @@ def _run_vectors(runs: np.ndarray) -> np.ndarray:
     global _known, _vectors
     new = np.setdiff1d(runs, _known, assume_unique=True)
     if len(new):
-        mask = (1 << 21) - 1
-        bound = [np.roll(_letter(r >> 42), 2) * np.roll(_letter(r >> 21 & mask), 1) * _letter(r & mask) for r in new.tolist()]
         if len(_known) + len(new) > _REMEMBERED:
-            _known, _vectors = _known[:0], _vectors[:0]
-            return _run_vectors(runs) if len(new) < len(runs) else np.array(bound)
+            _known, _vectors, new = _known[:0], _vectors[:0], runs
+        mask = (1 << 21) - 1
+        letters, at = np.unique(np.concatenate([new >> 42, new >> 21 & mask, new & mask]), return_inverse=True)
+        table = np.array([_letter(c) for c in letters.tolist()])
+        first, second, third = at.reshape(3, -1)
+        bound = np.roll(table, 2, axis=1)[first] * np.roll(table, 1, axis=1)[second] * table[third]
         at = np.searchsorted(_known, new)
-        _known, _vectors = np.insert(_known, at, new), np.insert(_vectors, at, np.array(bound), axis=0)
+        _known, _vectors = np.insert(_known, at, new), np.insert(_vectors, at, bound, axis=0)
     return _vectors[np.searchsorted(_known, runs)]

@@ -8,7 +8,7 @@ the length with the least cost per unit of text is opened.  At the end a
 sequence shrinks to the cheapest length that holds what is in it.
 
 Documents are dealt to packing tasks at random, so each task sees the same mix
-of lengths; only ids and lengths are shuffled.
+of lengths and holds a bounded share of the text.
 """
 
 from __future__ import annotations
@@ -23,30 +23,39 @@ from pyspark.sql import functions as F
 
 from quarry.llm.frames import column
 
-#: Permitted lengths in bytes and their costs.  Attention makes long sequences dearer per byte.
+#: Permitted lengths in units and their costs.  Attention makes long sequences dearer per unit.
 LENGTHS = {2_048: 1.0, 4_096: 2.02, 8_192: 4.1, 16_384: 8.5}
-#: Pieces that one task packs, on average.
-_PIECES = 100_000
+#: Bytes that one task packs, on average.
+_SHARE = 1 << 25
 
-_SEQUENCE = "sequence_id long, capacity int, used int, doc_ids array<{kind}>, starts array<long>, lengths array<int>"
+_SEQUENCE = "sequence_id long, capacity int, used int, doc_ids array<{kind}>, starts array<long>, lengths array<int>, content binary"
 
 
-def pack_documents(docs: DataFrame, lengths: Mapping[int, float] = LENGTHS, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per sequence: its id, ``capacity``, units ``used``, and the pieces in it.
+def pack_documents(
+    docs: DataFrame, lengths: Mapping[int, float] = LENGTHS, id: str = "doc_id", text: str = "text", end: bytes = b"\0"
+) -> DataFrame:
+    """One row per sequence: its id, ``capacity``, units ``used``, the pieces in it and their ``content``.
 
-    A piece is a document's id, the byte of its text where it starts, and its length.  Each
-    document counts its UTF-8 bytes and one unit for the mark that ends it, so an empty or
-    NULL text still takes its place.  A document longer than the largest length is cut into
-    pieces of that length and a rest; no other is cut.  Every row is packed once, whatever its
-    id; an empty table gives no sequences.
+    ``text`` holds texts, whose units are UTF-8 bytes, or binary token ids as ``encode`` gives
+    them; a unit then has as many bytes as ``end``, the mark put after every document.  So an
+    empty or NULL document still takes its place.  ``content`` is all pieces one after another:
+    ``used`` units.  A piece is a document's id, the unit where it starts there, and its length,
+    so the sequences alone give back every document.
+
+    A document longer than the largest length is cut into pieces of that length and a rest; no
+    other is cut.  Every row is packed once, whatever its id; an empty table gives no sequences.
     """
-    largest = max(lengths)
-    size = F.coalesce(F.octet_length(column(text)), F.lit(0)).cast("long") + 1
-    sized = docs.select(column(id).alias("id"), size.alias("size"))
-    pieces = sized.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(largest).cast("long"))))
-    pieces = pieces.select("id", "start", F.least(F.col("size") - F.col("start"), F.lit(largest)).cast("int").alias("length"))
-    total = sized.agg(F.sum(F.ceil(F.col("size") / largest))).first()[0] or 0
-    tasks = int(total) // _PIECES + 1
+    largest, width = max(lengths), len(end)
+    whole = F.concat(F.coalesce(column(text).cast("binary"), F.lit(b"")), F.lit(end))
+    rows = docs.select(column(id).alias("id"), whole.alias("whole"))
+    total = rows.agg(F.sum(F.octet_length("whole").cast("long"))).first()[0] or 0
+    tasks = int(total) // _SHARE + 1
+    places = F.sequence(F.lit(0), F.octet_length("whole") - 1, F.lit(largest * width))
+    cut = rows.select("id", F.posexplode(F.transform(places, lambda at: F.substring("whole", at + 1, F.lit(largest * width)))).alias("nth", "content"))
+    pieces = cut.select(
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(tasks)).alias("task"), "id",
+        (F.col("nth").cast("long") * largest).alias("start"), (F.octet_length("content") / width).cast("int").alias("length"), "content",
+    )
     kind = pieces.schema["id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,25 +63,25 @@ def pack_documents(docs: DataFrame, lengths: Mapping[int, float] = LENGTHS, id:
         for batch in batches:
             for task in np.unique(batch.column(0).to_numpy()).tolist():
                 held.setdefault(task, []).append(batch.filter(pc.equal(batch.column(0), task)))
-        for task, own in held.items():
-            table = pa.Table.from_batches(own).combine_chunks()
+        for task in list(held):
+            table = pa.Table.from_batches(held.pop(task)).combine_chunks()
             sizes = table.column("length").to_numpy()
             sequences = best_fit(sizes, lengths)
             order = pa.array(np.concatenate([members for _, members in sequences]))
             bounds = pa.array(np.cumsum([0, *(len(members) for _, members in sequences)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(bounds, table.column(c).take(order).combine_chunks()) for c in ("id", "start", "length")]
+            lists = [pa.ListArray.from_arrays(bounds, table.column(c).take(order).combine_chunks()) for c in ("id", "start", "length", "content")]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array((task << 32) + np.arange(len(sequences))),
                     pa.array([capacity for capacity, _ in sequences], pa.int32()),
                     pa.array([int(sizes[members].sum()) for _, members in sequences], pa.int32()),
-                    *lists,
+                    *lists[:3],
+                    pc.binary_join(lists[3], b""),
                 ],
-                ["sequence_id", "capacity", "used", "doc_ids", "starts", "lengths"],
+                ["sequence_id", "capacity", "used", "doc_ids", "starts", "lengths", "content"],
             )
 
-    dealt = pieces.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(tasks)).alias("task"), "id", "start", "length")
-    return dealt.repartition(tasks, "task").mapInArrow(pack, _SEQUENCE.format(kind=kind))
+    return pieces.repartition(tasks, "task").mapInArrow(pack, _SEQUENCE.format(kind=kind))
 
 
 def best_fit(sizes: np.ndarray, lengths: Mapping[int, float]) -> list[tuple[int, np.ndarray]]:

@@ -44,11 +44,11 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
-#: A private key from its first line to its last.  No key has more than 32,768 characters between
-#: the two; where the last line is missing, the key ends with its base64 lines.
+#: A private key from its first line to its last; where the last line is missing, the key ends
+#: with its base64 lines.
 _PRIVATE_KEY = (
     r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----"
-    r"(?:(?:[^-]|-(?!----(?:BEGIN|END) )){0,32768}+-----END [A-Z0-9 ]*PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+-----END [A-Z0-9 ]*PRIVATE KEY-----"
     r"|(?:(?:[\s>#\"',]|\\[nr])+(?:Proc-Type|DEK-Info):\x20*[^\s\\]+)*+"
     r"(?:(?:(?:[\s>#\"',]|\\[nr])++[A-Za-z0-9+/]{20,}+=*+)++(?:(?:\r?\n|\\n)[>#\x20\t]*+[A-Za-z0-9+/]++=*+(?=\s*?(?:\n|\Z)|[\"'\\]))?+)?+)"
 )

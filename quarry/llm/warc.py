@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from quarry.llm.frames import column, with_carried
 
-_HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|head|title)\b.*?</\1\s*>")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title")
-_BLOCK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|blockquote|pre|hr)\b[^>]*>")
-_TAG = re.compile(r"<[^>]*>")
+#: Elements whose content no reader sees, by the pattern of what closes them.
+_HIDDEN = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "noscript", "template", "head", "title")}
+_BLOCKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table section article header footer nav blockquote pre hr".split())
+_NAME = re.compile(r"(/?)([A-Za-z0-9]+)")
+_TITLE = re.compile(r"(?i)<title\b[^<>]*>")
 _LINK = re.compile(r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""")
 _CHUNK = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
 #: Bytes that text does not hold and compressed data nearly always does.
@@ -92,13 +93,14 @@ def derivatives(record: bytes) -> list[dict]:
     is_text = plain is not None
     body = plain.decode(_charset(kind), "replace") if is_text else ""
     is_html = is_text and ("html" in kind)
-    title = _TITLE.search(body) if is_html else None
+    opened = _TITLE.search(body) if is_html else None
+    closed = _HIDDEN["title"].search(body, opened.end()) if opened else None
     metadata = {
         "status": status,
         "headers": headers,
         "source": fields,
         "payload-digest": digest(payload),
-        "title": html.unescape(title[1]).strip() if title else None,
+        "title": html.unescape(body[opened.end() : closed.start()]).strip() if closed else None,
         "links": list(dict.fromkeys(html.unescape(x) for x in _LINK.findall(body))) if is_html else [],
     }
     out = [_record("metadata", "application/json", meta_id, text_id if is_text else None, source, uri, fields, json.dumps(metadata, ensure_ascii=False))]
@@ -109,11 +111,46 @@ def derivatives(record: bytes) -> list[dict]:
 
 def plain_text(page: str) -> str:
     """The readable text of a page, a line for each block."""
-    page = _TAG.sub(" ", _BLOCK.sub("\n", _HIDDEN.sub(" ", page)))
-    lines = (" ".join(line.split()) for line in html.unescape(page).split("\n"))
+    lines = (" ".join(line.split()) for line in html.unescape(_without_markup(page)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def _without_markup(page: str) -> str:
+    """The page with a line break for each block's tag and a space for other markup.
+
+    Goes from tag to tag and searches in vain for each kind of end only once, so malformed
+    pages take no longer than others.
+    """
+    pieces, at, unclosed = [], 0, set()
+
+    def end_of(kind: str, begin: int) -> int:
+        if kind in unclosed:
+            return -1
+        if kind in _HIDDEN:
+            found = _HIDDEN[kind].search(page, begin)
+            end = found.end() if found else -1
+        else:
+            place = page.find(kind, begin)
+            end = place + len(kind) if place >= 0 else -1
+        if end < 0:
+            unclosed.add(kind)
+        return end
+
+    while (begin := page.find("<", at)) >= 0:
+        pieces.append(page[at:begin])
+        closing, name = found.groups() if (found := _NAME.match(page, begin + 1)) else ("", "")
+        name = name.lower()
+        hidden = "-->" if page.startswith("<!--", begin) else name if name in _HIDDEN and not closing else None
+        end = end_of(hidden, begin) if hidden else -1
+        if end < 0:
+            end = end_of(">", begin)
+        if end < 0:
+            return "".join([*pieces, page[begin:]])
+        pieces.append("\n" if name in _BLOCKS else " ")
+        at = end
+    return "".join([*pieces, page[at:]])
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -128,7 +165,7 @@ def _record(kind: str, media: str, own: str, sibling: str | None, source: str, u
     block = content.encode(errors="replace")
     named = {
         "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Date": _last(fields, "warc-date", None), "WARC-Target-URI": uri,
-        "WARC-Refers-To": source, "WARC-Concurrent-To": sibling, "WARC-Block-Digest": digest(block), "Content-Type": media,
+        "WARC-Refers-To": source, "WARC-Concurrent-To": None if kind == "conversion" else sibling, "WARC-Block-Digest": digest(block), "Content-Type": media,
     }
     return {
         "warc_type": kind, "record_id": own, "refers_to": source, "concurrent_to": sibling, "target_uri": uri,

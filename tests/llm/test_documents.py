@@ -7,6 +7,8 @@ import json
 import os
 import random
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -17,8 +19,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from quarry.llm import queries
 from quarry.llm.bpe import decode, encode
-from quarry.llm.language import UNKNOWN, identify_languages, learn_languages
-from quarry.llm.packing import LENGTHS, pack_documents
+from quarry.llm.language import UNKNOWN, identify_languages, learn_languages, text_vector
+from quarry.llm.packing import LENGTHS, best_fit, pack_documents
 from quarry.llm.quality import judge_quality
 from quarry.llm.secrets import RULES, Rule, find_secrets, trigram_query
 from quarry.llm.simhash import near_duplicates
@@ -168,6 +170,26 @@ def test_languages_of_odd_texts(spark, docs, nothing):
     assert identify_languages(nothing, profiles).count() == 0
 
 
+def test_languages_whose_texts_repeat_are_learned(spark):
+    said = {"en": "the house and the garden", "de": "das Haus und der Garten", "fr": "la maison et le jardin", "es": "la casa y el jardín"}
+    copies = spark.range(8_000).withColumn("lang", F.element_at(F.array(*map(F.lit, said)), (F.col("id") % 4 + 1).cast("int")))
+    copies = copies.withColumn("text", F.element_at(F.create_map(*[F.lit(x) for pair in said.items() for x in pair]), F.col("lang")))
+    profiles = learn_languages(copies, sample=50)
+    assert profiles.names == sorted(said)
+    found = identify_languages(spark.createDataFrame([(t,) for t in said.values()], "text string"), profiles)
+    assert {r["text"]: r["lang_pred"] for r in found.collect()} == {t: lang for lang, t in said.items()}
+
+
+def test_a_long_text_of_many_letters_has_a_bounded_vector():
+    draw = np.random.default_rng(1)
+    text = draw.integers(0x4E00, 0x9FA5, 300_000).astype("<u4").tobytes().decode("utf-32-le")
+    begun = time.time()
+    tracemalloc.start()
+    assert abs(np.linalg.norm(text_vector(text)) - 1) < 1e-3
+    assert tracemalloc.get_traced_memory()[1] < 600e6 and time.time() - begun < 60
+    tracemalloc.stop()
+
+
 def test_language_stage_keeps_every_document_with_a_letter(spark):
     texts = ["the house and the garden", "das Haus und der Garten", "the garden and a house", "12 !", None]
 
@@ -221,6 +243,7 @@ def test_masks_cover_whole_private_keys(spark):
         f'"{begin}\\n{lines[0]}\\n{lines[4]}\\n{end}\\n"': '"<>\\n"', f"{begin}\n{sealed}\n{end}": "<>",
         f"{begin}\n{short}\n\nWords after it": "<>\n\nWords after it", f"{begin}\n{body}\nWords after it": "<>\nWords after it",
         f"{begin}\n{sealed}": "<>", f"{begin} {' '.join(lines[:3])} and more": "<> and more",
+        f"{begin}\nComment: {'long ' * 8_000}\n{body}\n{end} after": "<> after",
         f"{begin}\n{body}\n\nbetween\n{begin}\n{short}\n{end}": "<>\n\nbetween\n<>", f"The line {begin} opens a key": "The line <> opens a key",
     }
     rows = find_secrets(spark.createDataFrame([(t,) for t in texts], "text string").withColumn("given", F.col("text")), mask="<>").collect()
@@ -234,6 +257,50 @@ def test_patterns_without_trigrams_search_everything():
     assert json.dumps(trigram_query(Rule("both", "abcd[0-9]+xyz"))) == '["and", [["or", [["and", ["abc", "bcd"]]]], ["or", [["and", ["xyz"]]]]]]'
 
 
+def _packed_plainly(sizes: list[int], lengths: dict[int, float]) -> list[tuple[int, list[int]]]:
+    """Sequences by the same rule as the operator's, with a list of what is left."""
+    left, out = sorted(sizes, reverse=True), []
+    while left:
+        trials = []
+        for capacity in (c for c in lengths if c >= left[0]):
+            content, free = [], capacity
+            for size in left:
+                if size <= free:
+                    content.append(size)
+                    free -= size
+            shrunk = min((c for c in lengths if c >= sum(content)), key=lengths.get)
+            trials.append((lengths[shrunk] / sum(content), shrunk, content))
+        _, capacity, content = min(trials, key=lambda t: t[0])
+        for size in content:
+            left.remove(size)
+        out.append((capacity, content))
+    return out
+
+
+def test_packing_equals_a_plain_version():
+    draw = random.Random(8)
+    for lengths in ({10: 1.0, 20: 2.02, 40: 4.1}, {16: 3.0, 17: 1.0}):
+        sizes = [draw.randrange(1, max(lengths) + 1) for _ in range(300)]
+        found = [(capacity, [sizes[i] for i in members]) for capacity, members in best_fit(np.array(sizes), lengths)]
+        assert found == _packed_plainly(sizes, lengths)
+
+
+def test_sequences_give_back_every_document(spark, texts):
+    whole = {n: t for n, (_, t) in enumerate(texts)}
+    docs = spark.createDataFrame(list(whole.items()), "doc_id long, text string").repartition(3)
+    ids = docs.withColumn("text", F.encode(F.coalesce("text", F.lit("")), "utf-16le"))  # stands for token ids, here of two bytes
+    for made, end, code in ((docs, b"\0", "utf-8"), (ids, b"\1\0", "utf-16-le")):
+        parts: dict[int, list] = {}
+        for row in pack_documents(made, end=end).collect():
+            at = 0
+            for i, start, length in zip(row["doc_ids"], row["starts"], row["lengths"], strict=True):
+                parts.setdefault(i, []).append((start, row["content"][at : at + length * len(end)]))
+                at += length * len(end)
+            assert at == len(row["content"]) == row["used"] * len(end)
+        joined = {i: b"".join(x for _, x in sorted(own)) for i, own in parts.items()}
+        assert {i: x.removesuffix(end).decode(code) for i, x in joined.items()} == {i: t or "" for i, t in whole.items()}
+
+
 def test_sequences_hold_every_byte_once(docs, texts, nothing):
     rows = pack_documents(docs).collect()
     held: dict[int | None, int] = {}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import gzip
 import json
+import time
 import zlib
 
 import numpy as np
 
 from quarry.llm.embeddings import near_vectors
 from quarry.llm.urls import UrlRule, judge_urls, page_links
-from quarry.llm.warc import derivatives, derive_records, digest, write_record
+from quarry.llm.warc import derivatives, derive_records, digest, plain_text, write_record
 
 RULES = (UrlRule("allow", "org", "/"), UrlRule("block", "bad.org", "/x"), UrlRule("block", "shop.com", "/"), UrlRule("allow", "ok.shop.com", "/"))
 
@@ -108,6 +109,23 @@ def test_coded_payloads_are_read_and_all_headers_kept():
     assert [d["warc_type"] for d in derivatives(_response("text/html\r\nContent-Encoding: br", bytes(range(256))))] == ["metadata"]
 
 
+def test_malformed_pages_take_no_longer(spark):
+    for piece in ("<script>a ", "<!-- a ", "<", "<title", "<title>x ", "<p <b "):
+        page = piece * (2_000_000 // len(piece))
+        begun = time.time()
+        assert [d["warc_type"] for d in derivatives(_response("text/html", page.encode()))] == ["metadata", "conversion"]
+        assert time.time() - begun < 20, piece
+    assert plain_text("a<!-- x --><SCRIPT>b</p></script >c<p>d</P>e<!-- f > g<title>h") == "a c\nd\ne g h"
+
+
+def test_vectors_link_within_their_length(spark):
+    long, short = [1.0, 2.0, 3.0], [2.0, 1.0]
+    rows = [(i, long, 1) for i in range(5)] + [(7, short, 1), (8, [4.0, 2.001], 1), (9, short, 2), (10, [*short, 0.0], 1), (11, [5.0], 1)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    want = {i: (4, 0) for i in range(5)} | {7: (1, 7), 8: (1, 7), 9: (0, 9), 10: (0, 10), 11: (0, 11)}
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == want
+
+
 def test_vector_links_equal_all_pairs(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((60, 24))
