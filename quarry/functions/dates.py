@@ -20,7 +20,7 @@ DIGITS_ONLY = r"^[0-9]+\z"
 # A calendar date, with or without a time of day and a zone.
 INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 # Whole milliseconds, or the scientific form that spreadsheets make of them.
-EPOCH_SHAPE = r"^-?([0-9]+|[0-9](\.[0-9]+)?E\+?[0-9]+)\z"
+EPOCH_SHAPE = r"^[+-]?([0-9]+|[0-9](\.[0-9]+)?E\+?[0-9]+)\z"
 
 
 def parse_day_first(c: str | Column, strict: bool = True) -> Column:

@@ -19,21 +19,17 @@ what a filter cannot match:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start
-from quarry.plans.master import MASTER_SQL, assert_load_keys, master_from_raw
+from quarry.plans.master import MASTER_SQL, current_master, exports_state
 from quarry.schemas import MASTER_COLUMNS
 from quarry.session import prepare, table_root
-from quarry.sources.raw import RawTables, read_raw
 from quarry.sources.store import Commit, VersionedTable
 
 LOOKUP_COLUMNS = ("user_id", "opportunity_code", "cohort_code", "email", "gender", "degree", "category")
 BLOOM_COLUMNS = ("user_id", "email", "opportunity_code", "cohort_code")
-_EXPORTS = ("portal_users", "learner_profiles", "applications", "opportunities", "cohorts")
 EXTRACT_COLUMNS = ("gender", "country", "degree", "category")
 
 
@@ -75,26 +71,21 @@ def rows_per_category(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).groupBy("category").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def write_master_lookup(spark: SparkSession, data_dir: str) -> Commit:
-    """Build the master from the exports under ``data_dir`` and store it for lookups."""
-    assert_load_keys(RawTables(prepare(spark), data_dir))
-    target = VersionedTable(spark, table_root(spark, "master_lookup", data_dir))
-    return write_for_lookup(master_from_raw(spark, data_dir).select(*MASTER_COLUMNS), target)
+def _lookup_table(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """The layout of the exports as they are now: changed files have a table of their own."""
+    return VersionedTable(prepare(spark), table_root(spark, "master_lookup", f"{data_dir} {exports_state(spark, data_dir)}"))
 
 
-def _last_change(spark: SparkSession, data_dir: str) -> int:
-    """When a file of the exports was last written, in microseconds since 1970; reads no column."""
-    written = F.unix_micros("_metadata.file_modification_time").alias("written")
-    times = [read_raw(spark, data_dir, t).select(written).agg(F.max("written").alias("written")) for t in _EXPORTS]
-    return reduce(DataFrame.unionByName, times).agg(F.max("written")).first()[0] or 0
+def write_master_lookup(spark: SparkSession, data_dir: str, target: VersionedTable | None = None) -> Commit:
+    """Store the master of the exports under ``data_dir`` for lookups."""
+    return write_for_lookup(current_master(spark, data_dir), target or _lookup_table(spark, data_dir))
 
 
 def stored_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master stored for lookups; it is built only if it never was or an export changed since."""
-    target = VersionedTable(prepare(spark), table_root(spark, "master_lookup", data_dir))
-    # A version's name starts with the nanosecond at which its write began.
-    if not target.exists() or int(target.current().version.split("-")[0]) // 1000 <= _last_change(spark, data_dir):
-        write_master_lookup(spark, data_dir)
+    target = _lookup_table(spark, data_dir)
+    if not target.exists():
+        write_master_lookup(spark, data_dir, target)
     return target.read()
 
 

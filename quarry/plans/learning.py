@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import whole_years_between
 from quarry.operators.model import fit_classes, fit_log_odds, predict_classes, score_log_odds
 from quarry.plans.cleaning import CleanTables
-from quarry.plans.master import master_from_raw
+from quarry.plans.master import current_master
 from quarry.plans.reports import age_band
 
 SPLIT_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -97,7 +97,7 @@ def impute_missing_degree(learners: DataFrame, users: DataFrame, as_of: dt.date
 def dropout_risk_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     # The master feeds both the fit and the scoring: materialise it once in the
     # checkpoint folder instead of building it twice.
-    return dropout_risk_scores(master_from_raw(spark, data_dir).checkpoint())
+    return dropout_risk_scores(current_master(spark, data_dir))
 
 
 def impute_missing_degree_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ Plan, chosen for skewed data at scale:
 3. Only then are the winners joined with users and learners, which grow with
    the data and are shuffle-joined on user_id.  Users and learners are grouped
    on user_id (enforcing the user key and picking one profile per user), and the
-   join reuses that partitioning; nothing after the join needs a particular
-   distribution, so adaptive execution is free to split a hot user's partition.
+   join reuses that partitioning.  A user has one row per opportunity and cohort
+   by then, however often the applications were exported.
 
 ``run_master_etl`` writes the result as a new version of the stored master and
 commits it only after the write succeeds.
@@ -26,6 +26,7 @@ commits it only after the write succeeds.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,10 @@ from quarry.plans.cleaning import (
     CLEAN_USERS_SQL,
     CleanTables,
 )
-from quarry.schemas import MASTER_COLUMNS, MASTER_KEY
+from quarry.schemas import MASTER, MASTER_COLUMNS, MASTER_KEY
 from quarry.session import prepare, table_root
-from quarry.sources.raw import RawTables
+from quarry.sources.buckets import BucketedTable
+from quarry.sources.raw import RawTables, read_raw
 from quarry.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -54,6 +56,7 @@ CHOICE_ORDER = ("exported_at", "apply_date", "status")
 # Ties left by the choice order are broken by this, so reruns and merges agree.
 TIE_BREAK = ("opportunity_id",)
 _APPLICATION_PAYLOAD = ("opportunity_name", "category", "tracking_questions", "start_date", "end_date", "size")
+EXPORTS = ("portal_users", "learner_profiles", "applications", "opportunities", "cohorts")
 _PEOPLE_COLUMNS = (
     "email", "gender", "birth_date", "city", "state", "user_created_date", "user_last_modified_date",
     "country", "degree", "institution", "major",
@@ -192,47 +195,26 @@ def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return untouched.unionByName(merged)
 
 
-def empty_master(spark: SparkSession) -> DataFrame:
-    """An empty master carrying the choice columns, the starting point of incremental loads."""
-    from quarry.schemas import MASTER
-    from pyspark.sql import types as T
-
-    schema = T.StructType(
-        list(MASTER.fields)
-        + [
-            T.StructField("exported_at", T.TimestampType()),
-            T.StructField("opportunity_id", T.StringType()),
-        ]
-    )
-    return spark.createDataFrame([], schema)
-
-
-def merge_master_increment(
-    spark: SparkSession, data_dir: str, cutoff, target: VersionedTable | None = None
-) -> DataFrame:
+def merge_master_increment(spark: SparkSession, data_dir: str, cutoff, target: BucketedTable | None = None) -> DataFrame:
     """Build and store the master from applications exported before ``cutoff``, then clean,
-    join and merge the later applications into it by key, and store the merged master.
+    join and merge the later applications into it by key.
 
-    The other four tables are read whole both times.  Returns the merged master.
+    The other four tables are read whole both times.  The merge rewrites only the buckets that
+    hold keys of the later applications.  Returns the merged master.
     """
     t = CleanTables(spark, data_dir)
     assert_load_keys(t.raw)
-    target = target or VersionedTable(spark, table_root(spark, "master_incremental", data_dir))
+    target = target or BucketedTable(spark, table_root(spark, "master_incremental", data_dir), MASTER_KEY)
     apps = t.applications
     persons = people(t.users, t.learners)
-
     small = SmallSides(t.opportunities, t.cohorts)
 
     def master_of(batch: DataFrame) -> DataFrame:
         return attach_people(application_winners(batch, small), persons, keep_choice=True)
 
-    first = target.commit(master_of(apps.where(F.col("exported_at") < F.lit(cutoff))))
-    stored = spark.read.parquet(first.path)
-    later = master_of(apps.where(F.col("exported_at") >= F.lit(cutoff)))
-    merged = target.commit(
-        merge_by_key(stored, later), validate=lambda staged: assert_unique(staged, MASTER_KEY, "merged master")
-    )
-    return spark.read.parquet(merged.path).select(*MASTER_COLUMNS)
+    target.replace(master_of(apps.where(F.col("exported_at") < F.lit(cutoff))), accept_master)
+    target.merge(master_of(apps.where(F.col("exported_at") >= F.lit(cutoff))), merge_by_key, accept_master)
+    return target.read().select(*MASTER_COLUMNS)
 
 
 def merge_master_increment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,6 +235,16 @@ def assert_unique(df: DataFrame, keys, what: str) -> None:
         raise KeyViolation(f"{what}: repeated key ({', '.join(keys)})")
 
 
+def accept_master(staged: DataFrame) -> None:
+    """Fail unless the staged rows have the master's declared columns and types and hold no key twice."""
+    found = {f.name: f.dataType for f in staged.schema.fields}
+    wrong = [f"{f.name} is {found[f.name].simpleString() if f.name in found else 'missing'}, not {f.dataType.simpleString()}"
+             for f in MASTER.fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise TypeError(f"master: {'; '.join(wrong)}")
+    assert_unique(staged, MASTER_KEY, "master")
+
+
 def master_from_raw(spark: SparkSession, data_dir: str, keep_choice: bool = False) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return build_master(t.users, t.learners, t.applications, t.opportunities, t.cohorts, keep_choice)
@@ -268,18 +260,33 @@ def run_master_etl(spark: SparkSession, data_dir: str, target: VersionedTable |
 
     A NULL or repeated user_id or opportunity_id fails before anything is
     written; cleaning failures (impossible dates, bad epochs) abort the write
-    job; the staged version's master key is checked for repeats before the
+    job; the staged version's column types and master key are checked before the
     commit.  A failed run therefore leaves the previous master current.
     """
     target = target or master_store(spark, data_dir)
     raw = RawTables(prepare(spark), data_dir)
     assert_load_keys(raw)
     master = master_from_raw(spark, data_dir, keep_choice=True)
-    commit = target.commit(master, validate=lambda staged: assert_unique(staged, MASTER_KEY, "master"))
+    commit = target.commit(master, validate=accept_master)
     log.info("master load finished: %d rows loaded", commit.rows)
     return spark.read.parquet(commit.path).select(*MASTER_COLUMNS)
 
 
+def exports_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the names, sizes and times of all files that the master is loaded from; reads no column."""
+    fields = [F.col(f"_metadata.{f}").cast("string") for f in ("file_path", "file_size", "file_modification_time")]
+    files = [read_raw(spark, data_dir, t).select(F.concat_ws(" ", *fields).alias("file")).distinct() for t in EXPORTS]
+    state = reduce(DataFrame.unionByName, files).agg(F.bit_xor(F.xxhash64("file")), F.bit_xor(F.xxhash64("file", F.lit(1)))).first()
+    return " ".join(map(str, state))
+
+
+def current_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored master of the exports as they are now; it is loaded only if an export changed since."""
+    source = f"{data_dir} {exports_state(prepare(spark), data_dir)}"
+    target = VersionedTable(spark, table_root(spark, "current_master", source))
+    return target.read().select(*MASTER_COLUMNS) if target.exists() else run_master_etl(spark, data_dir, target)
+
+
 def run_master_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_master_etl(spark, data_dir)
 

@@ -3,7 +3,7 @@
 Every report is an aggregate over the master plan.  Windows appear only over
 already-aggregated rows (one per country, category, month, ...), never over
 master rows, so no task ever holds more than one small group's summary.
-Each function takes the master DataFrame; the ``*_job`` forms build it from a
+Each function takes the master DataFrame; the ``*_job`` forms read the stored one of a
 raw folder.  The ``*_SQL`` constants state each result in DuckDB SQL.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start, whole_years_between
 from quarry.plans.layout import stored_lookup
-from quarry.plans.master import MASTER_SQL, master_from_raw
+from quarry.plans.master import MASTER_SQL, current_master
 
 AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -220,7 +220,7 @@ def most_applied_code(master: DataFrame) -> str | None:
 
 def _over_master(fn):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(master_from_raw(spark, data_dir))
+        return fn(current_master(spark, data_dir))
 
     job.__name__ = f"{fn.__name__}_job"
     job.__doc__ = f"{fn.__name__} over the master built from the raw tables under ``data_dir``."

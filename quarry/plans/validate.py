@@ -25,7 +25,7 @@ from quarry.plans.cleaning import (
     CLEAN_USERS_SQL,
     CleanTables,
 )
-from quarry.plans.master import MASTER_SQL, SmallSides, application_facts, master_from_raw, people, run_master_etl
+from quarry.plans.master import MASTER_SQL, SmallSides, application_facts, current_master, people, run_master_etl
 from quarry.schemas import MASTER_KEY
 from quarry.session import prepare
 
@@ -110,11 +110,11 @@ def reconcile_master_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_master(master_from_raw(spark, data_dir))
+    return validate_master(current_master(spark, data_dir))
 
 
 def master_quality_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return master_quality_summary(master_from_raw(spark, data_dir))
+    return master_quality_summary(current_master(spark, data_dir))
 
 
 def reconcile_master_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:

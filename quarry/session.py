@@ -65,9 +65,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """The same rows, written once to a fresh folder of the shared working folder and read back.
 
     Cuts the plan's lineage without holding rows on executors, so losing one loses nothing.
+    The folder is removed when the session ends.
     """
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    context = df.sparkSession.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

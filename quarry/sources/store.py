@@ -30,7 +30,7 @@ class NoCommittedVersion(LookupError):
     """The table has never been committed."""
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     condition = ""
     for getter in ("getCondition", "getErrorClass"):
         if hasattr(err, getter):
@@ -103,7 +103,7 @@ class VersionedTable:
         except AnalysisException as err:
             # Only a commit log that does not exist means "never committed"; any other
             # failure (storage errors, permissions) must surface, not look like an empty table.
-            if _is_missing_path(err):
+            if is_missing_path(err):
                 raise NoCommittedVersion(self.root) from err
             raise
         row = log_df.orderBy(F.col("version").desc()).select("version", "rows").first()

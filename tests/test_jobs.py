@@ -192,6 +192,31 @@ def test_failed_load_leaves_previous_master(spark, small):
     assert same_rows(again, loaded)
 
 
+def test_load_refuses_other_column_types(spark, small):
+    target = VersionedTable(spark, run_dir(spark, "test_types"))
+    built = master.master_from_raw(spark, small, keep_choice=True)
+    with pytest.raises(TypeError, match="size is string, not int"):
+        target.commit(built.withColumn("size", F.col("size").cast("string")), validate=master.accept_master)
+    with pytest.raises(TypeError, match="status is missing"):
+        target.commit(built.drop("status"), validate=master.accept_master)
+    assert not target.exists()
+
+
+def test_current_master_notices_any_changed_export(spark, small):
+    copy = run_dir(spark, "test_current")
+    raw = cleaning.RawTables(spark, small)
+    for t in master.EXPORTS:
+        raw[t].write.parquet(f"{copy}/{t}.parquet")
+    first = master.current_master(spark, copy)
+    assert master.current_master(spark, copy).inputFiles() == first.inputFiles()
+    assert same_rows(first, master.master_from_raw(spark, small))
+    raw.applications.limit(50).write.mode("overwrite").parquet(f"{copy}/applications.parquet")
+    state = master.exports_state(spark, copy)
+    second = master.current_master(spark, copy)
+    assert second.inputFiles() != first.inputFiles() and same_rows(second, master.master_from_raw(spark, copy))
+    assert state == master.exports_state(spark, copy)
+
+
 def test_csv_round_trip_keeps_every_value(spark):
     # Made-up rows with quotes, commas, padding, tabs, '#', non-ASCII and all three missing spellings.
     rows = [('a "q", b', "", None, " pad ", 1), ("#x", "NULL", "é\tz", None, None), (None, " ", "", "line\nbreak", 3)]

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.plans.people import versioned_users, merge_users, public_users
+from quarry.operators.keys import KeyViolation
+from quarry.plans.cleaning import CleanTables
+from quarry.plans.people import merge_users, public_users, versioned_users
 from quarry.schemas import RAW_SCHEMAS
 from quarry.session import run_dir
 from quarry.sources.csv import same_rows
+from quarry.sources.buckets import BucketedTable
 from quarry.sources.store import VersionedTable
 from quarry.streaming import jobs
 
@@ -82,7 +86,7 @@ def test_profile_upserts_ignore_arrival_order(spark):
     results = []
     for order in ([0, 1, 2], [2, 1, 0]):
         work = run_dir(spark, "test_stream_users")
-        target = VersionedTable(spark, f"{work}/users")
+        target = BucketedTable(spark, f"{work}/users", ["user_id"], 4)
         rows = changes.collect()
         for i in order:
             spark.createDataFrame([rows[i]], changes.schema).write.parquet(f"{work}/landing/arrival-{i}")
@@ -101,3 +105,14 @@ def test_user_merge_is_idempotent(spark):
     twice = merge_users(once, c)
     assert same_rows(public_users(once), public_users(twice))
     assert once.where(F.col("user_id") == "u1").first()["city"] == "Bergen"
+
+
+def test_master_stream_refuses_a_missing_user_id(spark, data_root):
+    t = CleanTables(spark, f"{data_root}/sf0.001")
+    users = t.users.unionByName(t.users.limit(1).withColumn("user_id", F.lit(None).cast("string")))
+    work = run_dir(spark, "test_stream_master")
+    t.raw.applications.limit(20).write.parquet(f"{work}/landing/arrival-0")
+    target = BucketedTable(spark, f"{work}/master", ["user_id", "opportunity_code", "cohort_code"], 4)
+    with pytest.raises(KeyViolation):
+        jobs.master_from_stream(spark, f"{work}/landing/*", f"{work}/checkpoint", target, users, t.learners, t.opportunities, t.cohorts)
+    assert not target.exists()

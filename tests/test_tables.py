@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.keys import KeyViolation
+from quarry.operators.keys import KeyViolation, assert_key
 from quarry.session import run_dir
 from quarry.sources import tables
+from quarry.sources.buckets import BucketedTable
 from quarry.sources.store import NoCommittedVersion, VersionedTable
 
 
@@ -36,3 +38,44 @@ def test_versioned_table_keeps_last_good_version(spark):
     assert target.current() == first
     second = target.commit(spark.range(3))
     assert target.current() == second and target.read().count() == 3
+
+
+def _newest(stored, batch):
+    return stored.unionByName(batch).groupBy("id", "part").agg(F.max("n").alias("n"))
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_keys(spark):
+    table = BucketedTable(spark, run_dir(spark, "test_buckets"), ["id", "part"], 8)
+    shape = "id long, part string, n long"
+    with pytest.raises(NoCommittedVersion):
+        table.current()
+    first = table.replace(spark.createDataFrame([(i, None if i % 5 else "p", 1) for i in range(200)], shape))
+    files = set(table.read().inputFiles())
+    second = table.merge(spark.createDataFrame([(7, None, 2)], shape), _newest)
+    changed = [b for b in first.folders if first.folders[b] != second.folders[b]]
+    assert len(changed) == 1 and len(first.folders) == 8
+    assert {f for f in files if f"key_bucket={changed[0]}/" not in f} <= set(table.read().inputFiles())
+    rows = {(r["id"], r["part"]): r["n"] for r in table.read().collect()}
+    assert len(rows) == 200 and rows[7, None] == 2 and sum(rows.values()) == 201
+    moved = table.difference(first, second)
+    assert moved.agg(F.sum(F.col("sign") * F.col("n"))).first()[0] == 1 and moved.count() < 100
+    assert table.merge(spark.createDataFrame([], shape), _newest) == second
+    # A merge that fails, or whose rows are refused, changes nothing.
+    with pytest.raises(KeyViolation):
+        table.merge(spark.createDataFrame([(8, None, 5)], shape), _newest, lambda rows: assert_key(rows, "part"))
+    assert table.current() == second
+    # A merge can empty a bucket and fill it again.
+    gone = table.merge(spark.createDataFrame([(7, None, 0)], shape), lambda stored, batch: stored.where("false"))
+    assert len(gone.folders) == 7
+    assert table.merge(spark.createDataFrame([(7, None, 3)], shape), _newest).folders.keys() == first.folders.keys()
+
+
+def test_a_bucketed_table_can_begin_with_a_merge_or_with_nothing(spark):
+    shape = "id long, part string, n long"
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], shape)
+    table = BucketedTable(spark, run_dir(spark, "test_buckets"), ["id", "part"], 3)
+    table.merge(rows, _newest)
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a", 1), (2, "b", 2)]
+    empty = BucketedTable(spark, run_dir(spark, "test_buckets"), ["id", "part"], 3)
+    empty.replace(rows.limit(0))
+    assert empty.exists() and empty.read().count() == 0 and empty.read().schema == rows.schema
