@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.integrate import checked_broadcast
 from quarry.session import run_dir, stored
+from quarry.sources.buckets import BucketedTable, Version
 
 # The column of each table that names the person a row is about.
 PERSON_COLUMNS = {
@@ -56,3 +57,14 @@ def erase_people(tables: Mapping[str, DataFrame], requests: DataFrame, folder: s
             )
         )
     return reduce(DataFrame.unionByName, reports)
+
+
+def erase_from_master(master: BucketedTable, requests: DataFrame) -> Version:
+    """Take the requested people out of a stored master, of which only the buckets with their rows are rewritten."""
+    wanted = checked_broadcast(stored(requests.select("person").where("person IS NOT NULL").distinct(), "erasure_requests"))
+    rows = master.read().join(wanted, person("user_id") == F.col("person"), "left_semi")
+
+    def without(kept: DataFrame, gone: DataFrame) -> DataFrame:
+        return kept.join(checked_broadcast(gone.select("user_id").distinct()), "user_id", "left_anti")
+
+    return master.merge(rows, without)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import month_start
 from quarry.plans.master import MASTER_SQL, current_master, exports_state
 from quarry.schemas import MASTER_COLUMNS
-from quarry.session import prepare, table_root
+from quarry.session import prepare, stored, table_root
 from quarry.sources.store import Commit, VersionedTable
 
 LOOKUP_COLUMNS = ("user_id", "opportunity_code", "cohort_code", "email", "gender", "degree", "category")
@@ -97,6 +97,23 @@ def dashboard_extract(master: DataFrame) -> DataFrame:
     )
 
 
+def refresh_extract(extract: VersionedTable, moved: DataFrame) -> DataFrame:
+    """Bring the stored extract up to date with a changed master, and return what changed.
+
+    ``moved`` holds master rows with a ``sign``: -1 for rows that went, 1 for rows that came.  Rows
+    that are the same before and after may be in it or not, as their signs add up to nothing.
+    Returns a row for each combination whose count changed, with ``applications_before`` and
+    ``applications_after``; the stored extract keeps combinations that still have rows.
+    """
+    columns = ["apply_month", *EXTRACT_COLUMNS]
+    changes = moved.select(month_start("apply_date").alias("apply_month"), *EXTRACT_COLUMNS, F.lit(0).cast("long").alias("before"), F.col("sign").cast("long"))
+    before = extract.read().select(*columns, F.col("applications").alias("before"), F.lit(0).cast("long").alias("sign"))
+    both = before.unionByName(changes).groupBy(*columns).agg(F.sum("before").alias("applications_before"), F.sum("sign").alias("sign"))
+    both = stored(both.withColumn("applications_after", F.col("applications_before") + F.col("sign")).drop("sign"), "extract-changes")
+    extract.commit(both.where("applications_after > 0").select(*columns, F.col("applications_after").alias("applications")))
+    return both.where("applications_before <> applications_after")
+
+
 def write_master_lookup_layout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_per_category(spark, write_master_lookup(spark, data_dir).path)
 

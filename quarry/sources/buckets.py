@@ -87,22 +87,23 @@ class BucketedTable:
         gone, come = (self._rows(v, [b for b in changed if b in v.folders]).withColumn("sign", F.lit(sign)) for v, sign in ((old, -1), (new, 1)))
         return gone.unionByName(come)
 
-    def current(self) -> Version:
+    def versions(self) -> list[Version]:
+        """All commits, the oldest first."""
         try:
-            row = self.spark.read.schema(_RECORD).parquet(f"{self.root}/commits").orderBy(F.desc("version")).first()
+            rows = self.spark.read.schema(_RECORD).parquet(f"{self.root}/commits").orderBy("version").collect()
         except AnalysisException as err:
             if not is_missing_path(err):
                 raise
-            row = None
-        if row is None:
+            return []
+        return [Version(r["version"], r["buckets"], r["folders"], StructType.fromJson(json.loads(r["columns"]))) for r in rows]
+
+    def current(self) -> Version:
+        if not (found := self.versions()):
             raise NoCommittedVersion(self.root)
-        return Version(row["version"], row["buckets"], row["folders"], StructType.fromJson(json.loads(row["columns"])))
+        return found[-1]
 
     def exists(self) -> bool:
-        try:
-            return bool(self.current())
-        except NoCommittedVersion:
-            return False
+        return bool(self.versions())
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
