@@ -131,8 +131,7 @@ def roll_up(nodes: DataFrame, held: DataFrame, small: int = _SMALL) -> DataFrame
     two values; ``held`` tells through which node a conversation leaves another.
     """
     zero = F.lit(0).cast("long")
-    top = nodes.where("parent IS NULL").select(F.col("node").alias("part"))  # one row: the root
-    live = nodes.join(F.broadcast(top)).select("*", *[zero.alias(f"{v}_below") for v in _VALUES])
+    live = nodes.select("*", _node(zero, zero).alias("part"), *[zero.alias(f"{v}_below") for v in _VALUES])
     settled: list[DataFrame] = []
     while True:
         sizes = live.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.max("weight").alias("whole"))

@@ -14,8 +14,9 @@ neighbouring windows mostly share it, which leaves a quarter of the entries.
 
 The sketch has a fixed number of cells, so what is broadcast does not grow with
 the corpus.  Results do not depend on that number: a sketch that is too small
-lets more windows through to the exact pass.  Eight cells per thousand bytes of
-text keep nearly all unrepeated windows out.
+lets more windows through to the exact pass.  With the default, few unrepeated
+windows pass in a gigabyte of text, a quarter in two, and most in five or more:
+from there on take a larger ``cells``, as far as executors can hold the sketch.
 """
 
 from __future__ import annotations
