@@ -7,8 +7,8 @@ trial is filled best-fit, always with the longest document that still fits, and
 the length with the least cost per unit of text is opened.  At the end a
 sequence shrinks to the cheapest length that holds what is in it.
 
-Documents are dealt to packing tasks at random, so each task sees the same mix
-of lengths and holds a bounded share of the text.
+Documents are dealt at random to shares of a few megabytes, so each share has the
+same mix of lengths, and a task holds one at a time.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from quarry.llm.frames import column
 
 #: Permitted lengths in units and their costs.  Attention makes long sequences dearer per unit.
 LENGTHS = {2_048: 1.0, 4_096: 2.02, 8_192: 4.1, 16_384: 8.5}
-#: Bytes that one task packs, on average.
-_SHARE = 1 << 25
+#: Bytes that are packed together, on average.
+_SHARE = 1 << 22
 
 _SEQUENCE = "sequence_id long, capacity int, used int, doc_ids array<{kind}>, starts array<long>, lengths array<int>, content binary"
 
@@ -49,39 +49,47 @@ def pack_documents(
     whole = F.concat(F.coalesce(column(text).cast("binary"), F.lit(b"")), F.lit(end))
     rows = docs.select(column(id).alias("id"), whole.alias("whole"))
     total = rows.agg(F.sum(F.octet_length("whole").cast("long"))).first()[0] or 0
-    tasks = int(total) // _SHARE + 1
+    shares = int(total) // _SHARE + 1
     places = F.sequence(F.lit(0), F.octet_length("whole") - 1, F.lit(largest * width))
     cut = rows.select("id", F.posexplode(F.transform(places, lambda at: F.substring("whole", at + 1, F.lit(largest * width)))).alias("nth", "content"))
     pieces = cut.select(
-        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(tasks)).alias("task"), "id",
+        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shares)).alias("share"), "id",
         (F.col("nth").cast("long") * largest).alias("start"), (F.octet_length("content") / width).cast("int").alias("length"), "content",
     )
     kind = pieces.schema["id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[pa.RecordBatch]] = {}
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for task in np.unique(batch.column(0).to_numpy()).tolist():
-                held.setdefault(task, []).append(batch.filter(pc.equal(batch.column(0), task)))
-        for task in list(held):
-            table = pa.Table.from_batches(held.pop(task)).combine_chunks()
-            sizes = table.column("length").to_numpy()
-            sequences = best_fit(sizes, lengths)
-            order = pa.array(np.concatenate([members for _, members in sequences]))
-            bounds = pa.array(np.cumsum([0, *(len(members) for _, members in sequences)]), pa.int32())
-            lists = [pa.ListArray.from_arrays(bounds, table.column(c).take(order).combine_chunks()) for c in ("id", "start", "length", "content")]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array((task << 32) + np.arange(len(sequences))),
-                    pa.array([capacity for capacity, _ in sequences], pa.int32()),
-                    pa.array([int(sizes[members].sum()) for _, members in sequences], pa.int32()),
-                    *lists[:3],
-                    pc.binary_join(lists[3], b""),
-                ],
-                ["sequence_id", "capacity", "used", "doc_ids", "starts", "lengths", "content"],
-            )
-
-    return pieces.repartition(tasks, "task").mapInArrow(pack, _SEQUENCE.format(kind=kind))
+            shares = batch.column(0).to_numpy()
+            for own in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(shares)) + 1):
+                if held and held[0].column(0)[0].as_py() != shares[own[0]]:
+                    yield sequences_of(held)
+                    held = []
+                held.append(batch.slice(own[0], len(own)))
+        if held:
+            yield sequences_of(held)
+
+    def sequences_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held).combine_chunks()
+        sizes = table.column("length").to_numpy()
+        sequences = best_fit(sizes, lengths)
+        order = pa.array(np.concatenate([members for _, members in sequences]))
+        bounds = pa.array(np.cumsum([0, *(len(members) for _, members in sequences)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, table.column(c).take(order).combine_chunks()) for c in ("id", "start", "length", "content")]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array((table.column("share")[0].as_py() << 32) + np.arange(len(sequences))),
+                pa.array([capacity for capacity, _ in sequences], pa.int32()),
+                pa.array([int(sizes[members].sum()) for _, members in sequences], pa.int32()),
+                *lists[:3],
+                pc.binary_join(lists[3], b""),
+            ],
+            ["sequence_id", "capacity", "used", "doc_ids", "starts", "lengths", "content"],
+        )
+
+    # A task takes many shares, one after another.
+    return pieces.repartition("share").sortWithinPartitions("share").mapInArrow(pack, _SEQUENCE.format(kind=kind))
 
 
 def best_fit(sizes: np.ndarray, lengths: Mapping[int, float]) -> list[tuple[int, np.ndarray]]:
