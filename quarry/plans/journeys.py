@@ -4,13 +4,14 @@ opportunity, and which opportunities draw the same learners.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_start
 from quarry.operators.integrate import checked_broadcast
 from quarry.plans.applications import DEDUPLICATE_APPLICATIONS_SQL, deduplicate_applications
 from quarry.plans.cleaning import CLEAN_APPLICATIONS_SQL, CLEAN_LEARNERS_SQL, CLEAN_USERS_SQL, CleanTables
+from quarry.plans.master import MASTER_SQL, current_master
 from quarry.session import stored
 
 COMPLETED = "Completed"
@@ -98,6 +99,37 @@ def opportunities_applied_together(apps: DataFrame) -> DataFrame:
     )
 
 
+def learner_cohort_overlaps(master: DataFrame) -> DataFrame:
+    """Learners who are in two cohorts or more on some day.
+
+    ``cohorts``: all of theirs; ``peak_cohorts``: the most on one day, first on ``peak_day``;
+    ``overlap_days``: days with two or more.  A learner is in a cohort from its first to its last
+    day, once.  Counts go up on first days and down after last days, so days are never listed.
+    """
+    dated = master.where("start_date IS NOT NULL AND end_date >= start_date")
+    stays = dated.select("user_id", "cohort_code", "start_date", "end_date").distinct()
+    turns = F.array(
+        F.struct(F.col("start_date").alias("day"), F.lit(1).alias("step")), F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("step"))
+    )
+    days = stays.select("user_id", F.explode(turns).alias("turn")).groupBy("user_id", "turn.day").agg(
+        F.sum("turn.step").alias("step"), F.count_if(F.col("turn.step") == 1).alias("begun")
+    )
+    along = Window.partitionBy("user_id").orderBy("day")
+    counted = days.select("user_id", "day", "begun", F.sum("step").over(along).alias("at_once"), F.lead("day").over(along).alias("until"))
+    most = F.max(F.struct("at_once", (-F.unix_date("day")).alias("earliest"), "day"))
+    found = counted.groupBy("user_id").agg(
+        F.sum("begun").alias("cohorts"), most.alias("most"),
+        F.sum(F.when(F.col("at_once") >= 2, F.date_diff("until", "day"))).cast("long").alias("overlap_days"),
+    )
+    return found.where("most.at_once >= 2").select(
+        "user_id", "cohorts", F.col("most.at_once").alias("peak_cohorts"), F.col("most.day").alias("peak_day"), "overlap_days"
+    )
+
+
+def learner_cohort_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learner_cohort_overlaps(current_master(spark, data_dir))
+
+
 def learner_journey_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return learner_journey_funnel(t.users, t.learners, t.applications, t.raw.cohorts)
@@ -130,3 +162,10 @@ p AS (SELECT x.o AS a, y.o AS b, count(*) AS shared FROM h x JOIN h y ON x.user_
 SELECT p.a, p.b, na.n, nb.n, shared, shared * (SELECT count(DISTINCT user_id) FROM h)::DOUBLE / (na.n * nb.n)
 FROM p JOIN n na ON na.o = p.a JOIN n nb ON nb.o = p.b
 """
+LEARNER_COHORT_OVERLAPS_SQL = f"""
+WITH s AS (SELECT DISTINCT user_id, cohort_code, start_date, end_date FROM ({MASTER_SQL}) WHERE end_date >= start_date),
+d AS (SELECT user_id, CAST(day AS DATE) AS day, count(*) AS n
+  FROM (SELECT user_id, unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day FROM s) GROUP BY ALL)
+SELECT user_id, (SELECT count(*) FROM s WHERE s.user_id = d.user_id), max(n), arg_max(day, (n, -epoch(day))), count(*) FILTER (n >= 2)
+FROM d GROUP BY user_id HAVING max(n) >= 2
+"""

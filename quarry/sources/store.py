@@ -15,6 +15,7 @@ Layout under the table root::
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -56,7 +57,7 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.root}/commits"
 
-    def _version_path(self, version: str) -> str:
+    def version_path(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
     def commit(
@@ -74,7 +75,7 @@ class VersionedTable:
         must raise to stop the commit; the staged version then never becomes current.
         """
         version = new_run_id()
-        path = self._version_path(version)
+        path = self.version_path(version)
         seen = Observation(f"rows_{version.replace('-', '_')}")
         out = df.observe(seen, F.count(F.lit(1)).alias("rows"))
         if repartition_by:
@@ -90,13 +91,15 @@ class VersionedTable:
         rows = int(seen.get.get("rows", 0))
         if validate is not None:
             validate(self.spark.read.parquet(path))
-        record = self.spark.createDataFrame(
-            [(version, rows)], "version string, rows long"
-        ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").parquet(self._commits)
+        self.record(version, rows)
         log.info("committed %s rows to %s as version %s", rows, self.root, version)
         return Commit(version, path, rows)
 
+    def record(self, version: str, rows: int) -> None:
+        """Make a written version the current one."""
+        record = self.spark.createDataFrame([(version, rows)], "version string, rows long").withColumn("committed_at", F.current_timestamp())
+        record.coalesce(1).write.mode("append").parquet(self._commits)
+
     def current(self) -> Commit:
         try:
             log_df = self.spark.read.parquet(self._commits)
@@ -109,7 +112,7 @@ class VersionedTable:
         row = log_df.orderBy(F.col("version").desc()).select("version", "rows").first()
         if row is None:
             raise NoCommittedVersion(self.root)
-        return Commit(row["version"], self._version_path(row["version"]), int(row["rows"]))
+        return Commit(row["version"], self.version_path(row["version"]), int(row["rows"]))
 
     def exists(self) -> bool:
         try:
@@ -120,3 +123,23 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current().path)
+
+
+class TableSet:
+    """Several tables that are replaced together: all of them by one commit, or none.
+
+    A version holds a folder for each table under ``versions/<version>``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._log = VersionedTable(spark, root)
+
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write all tables, and only then make them current."""
+        version = new_run_id()
+        for name, table in tables.items():
+            table.write.parquet(f"{self._log.version_path(version)}/{name}")
+        self._log.record(version, len(tables))
+
+    def read(self, name: str) -> DataFrame:
+        return self._log.spark.read.parquet(f"{self._log.current().path}/{name}")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import attribute_components
 from quarry.operators.keys import KeyViolation
-from quarry.plans import applications, cleaning, learning, master, people, quality, reports
+from quarry.plans import applications, cleaning, learning, master, people, profiles, quality, reports, staging
 from quarry.plans.cleaning import CleanTables
 from quarry.session import run_dir
 from quarry.sources.csv import export_csv, load_csv, same_rows
-from quarry.sources.store import VersionedTable
+from quarry.sources.store import TableSet, VersionedTable
 
 
 @pytest.fixture(scope="module")
@@ -217,6 +217,39 @@ def test_current_master_notices_any_changed_export(spark, small):
     assert state == master.exports_state(spark, copy)
 
 
+def test_staging_tables_are_replaced_together(spark, small):
+    target = TableSet(spark, run_dir(spark, "test_staging"))
+    clean = CleanTables(spark, small)
+    for _ in range(2):
+        staging.stage_exports(spark, small, target)
+        assert same_rows(target.read("applications"), clean.applications) and same_rows(target.read("cohorts"), clean.cohorts)
+    # Made up for the test: one table that cannot be cleaned.
+    bad = clean.cohorts.withColumn("size", F.raise_error(F.lit("bad size")).cast("int"))
+    with pytest.raises(Exception, match="bad size"):
+        target.replace({"applications": clean.applications.limit(1), "cohorts": bad})
+    assert same_rows(target.read("applications"), clean.applications)
+
+
+def test_profiles_read_only_new_files(spark, small):
+    folder, root = run_dir(spark, "test_profiles"), run_dir(spark, "test_profiles_stored")
+    rows = cleaning.RawTables(spark, small).applications
+    path = f"{folder}/applications.parquet"
+    early = F.col("exported_at") < F.lit("2024-06-01").cast("timestamp")
+    rows.where(early).coalesce(1).write.parquet(path)
+    first = profiles.profile_new_files(spark, folder, root)
+    before = {r["file"] for r in first.collect()}
+    rows.where(~early).coalesce(1).write.mode("append").parquet(path)
+    found = profiles.profile_new_files(spark, folder, root)
+    stored = spark.read.parquet(root)
+    assert before < {r["file"] for r in found.collect()} and stored.count() == found.count()
+    last = profiles.profile_history(found).orderBy(F.desc("export_month")).where("column_name = 'enrollment_id'").first()
+    held = F.when(~F.col("enrollment_id").isin("NULL", ""), F.col("enrollment_id"))
+    total, missing, least, most, values = rows.agg(
+        F.count(F.lit(1)), F.count_if(held.isNull()), F.min(held), F.max(held), F.count_distinct(held)
+    ).first()
+    assert tuple(last)[2:6] == (total, missing, least, most) and abs(last["distinct_values"] - values) <= 0.05 * values
+
+
 def test_csv_round_trip_keeps_every_value(spark):
     # Made-up rows with quotes, commas, padding, tabs, '#', non-ASCII and all three missing spellings.
     rows = [('a "q", b', "", None, " pad ", 1), ("#x", "NULL", "é\tz", None, None), (None, " ", "", "line\nbreak", 3)]
