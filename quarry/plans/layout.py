@@ -6,15 +6,14 @@ what a filter cannot match:
 * an encoded copy of ``category`` (a handful of values) names the folders, so a
   category filter opens only one; the column itself stays in the files, where NULL,
   the empty text and ``007`` keep their difference;
-* rows are range-partitioned on (category, opportunity_code, user_id) and sorted
-  within files by opportunity_code, cohort_code, user_id, so row-group min/max
-  statistics prune opportunity and cohort filters; range partitioning samples
-  the data, so an opportunity holding a tenth of all rows spreads over many
-  files instead of one;
+* rows are range-partitioned and sorted by gender and degree first, which have a
+  few values each, and then by opportunity, cohort and user.  So each gender and each
+  degree lies in a few stretches of the files, and within a stretch so do
+  opportunities and cohorts: row-group minima and maxima prune filters on any of
+  them.  Range partitioning samples the data, so an opportunity holding a tenth of
+  all rows spreads over many files instead of one;
 * Bloom filters on user_id, email, opportunity_code and cohort_code let point
-  lookups skip row groups that statistics cannot;
-* gender and degree have few values, which Parquet dictionary-encodes, and
-  dictionary filtering skips row groups lacking the value.
+  lookups skip row groups that statistics cannot.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ def write_for_lookup(
     df: DataFrame,
     target: VersionedTable,
     partition_by: tuple[str, ...] = ("category",),
-    range_by: tuple[str, ...] = ("category", "opportunity_code", "user_id"),
-    sort_by: tuple[str, ...] = ("opportunity_code", "cohort_code", "user_id"),
+    range_by: tuple[str, ...] = ("category", "gender", "degree", "opportunity_code", "user_id"),
+    sort_by: tuple[str, ...] = ("gender", "degree", "opportunity_code", "cohort_code", "user_id"),
     bloom: tuple[str, ...] = BLOOM_COLUMNS,
 ) -> Commit:
     """Store ``df`` as a new version arranged for lookups (defaults suit the master).

@@ -4,8 +4,10 @@ held-out quality and failure behaviour."""
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -272,6 +274,36 @@ def test_lookup_layout_reads_back_and_filters(spark, small):
         assert same_rows(got, m.where(F.col(c) == one[c]))
 
 
+def test_lookup_layout_reads_few_row_groups(spark):
+    from quarry.plans import layout
+
+    draw = random.Random(3)
+    few = {"gender": ["Female", "Male", "Other"], "degree": ["a", "b", "c", "d"], "category": ["Course", "Event"]}
+    rows = [
+        (*[draw.choice(v) for v in few.values()], f"O{draw.randrange(40)}", f"B{draw.randrange(40)}", f"{i * 7919 % 20_000:05d}", f"{i * 104_729 % 20_000:05d}@x.org")
+        for i in range(20_000)
+    ]
+    master_like = spark.createDataFrame(rows, "gender string, degree string, category string, opportunity_code string, cohort_code string, user_id string, email string")
+    # Many small files stand for the row groups of a large table.
+    changed = {}
+    for name, value in (("spark.sql.shuffle.partitions", "60"), ("spark.sql.adaptive.coalescePartitions.enabled", "false")):
+        changed[name] = spark.conf.get(name)
+        spark.conf.set(name, value)
+    try:
+        commit = layout.write_for_lookup(master_like, VersionedTable(spark, run_dir(spark, "test_row_groups")))
+    finally:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+    groups = []
+    for file in spark.read.parquet(commit.path).inputFiles():
+        meta = pq.read_metadata(file.removeprefix("file://"))
+        columns = {meta.schema.column(i).name: i for i in range(meta.num_columns)}
+        groups += [{c: meta.row_group(g).column(i).statistics for c, i in columns.items()} for g in range(meta.num_row_groups)]
+    for column, value, most in (("gender", "Male", 0.6), ("degree", "b", 0.7), ("category", "Event", 0.6)):
+        read = sum(g[column].min <= value <= g[column].max for g in groups)
+        assert 0 < read <= most * len(groups), (column, read, len(groups))
+
+
 def test_quarantine_split_is_whole(spark, small):
     out = applications.quarantine_applications(spark, small)
     loadable = applications.read_outcome(spark, out, "loadable")
