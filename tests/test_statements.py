@@ -11,6 +11,7 @@ from comparison import assert_same_rows, duck
 MODULES = (
     "cleaning", "master", "reports", "validate", "cohorts", "audit", "quality",
     "applications", "people", "marketing", "layout", "journeys", "history", "discovery", "staging",
+    "release", "repair",
 )
 # Jobs whose result is stated elsewhere than under their own name.
 SQL_OF = {"merge_master_increment": "MERGE_MASTER_INCREMENT_SQL", "write_master_lookup_layout": "WRITE_MASTER_LOOKUP_LAYOUT_SQL", "run_master_etl": "MASTER_SQL"}
