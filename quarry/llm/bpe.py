@@ -29,8 +29,10 @@ from quarry.llm.frames import carried, column, restored, with_carried
 from quarry.llm.words import slices
 from quarry.session import run_dir, stored
 
-#: A word is frequent if it is one in so many or more; so there are no more frequent words than that.
+#: The most words in the lexicon.
 FREQUENT = 1 << 17
+#: Steps in which a doubling of a word's count is told apart when the lexicon's least count is chosen.
+_STEPS = 8
 #: The most bytes of a word in the lexicon.
 _LONGEST = 24
 #: Merged words that a worker remembers, and bytes of text that it encodes at once.
@@ -97,8 +99,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", frequent: int =
     counted = stored(
         rows.select(F.explode(F.regexp_extract_all("text", F.lit(r" ?\p{L}+"), F.lit(0))).alias("word")).groupBy("word").count(), "words"
     )
-    least = (counted.agg(F.sum("count")).first()[0] or 0) / frequent
-    common = counted.where((F.col("count") >= least) & (F.octet_length("word") <= _LONGEST)).select("word").collect()
+    common = _most_frequent(counted.where((F.octet_length("word") <= _LONGEST) & (F.col("count") > 1)), frequent).collect()
     lexicon = {row["word"].encode(): vocabulary.merged(row["word"].encode()) for row in common}
     name = _share(spark, "lexicon", compile_lexicon(lexicon))
     shared = spark.sparkContext.broadcast(model)
@@ -116,6 +117,18 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text", frequent: int =
     return restored(frame.mapInArrow(run, shape), docs.columns, text, ["ids"])
 
 
+def _most_frequent(counted: DataFrame, most: int) -> DataFrame:
+    """The words with the largest counts, at most ``most``; words of about the same count go in or stay out together."""
+    graded = counted.select("word", F.floor(F.log2("count") * _STEPS).alias("grade"))
+    least, words = None, 0
+    for row in sorted(graded.groupBy("grade").count().collect(), reverse=True):  # a few hundred grades at most
+        words += row["count"]
+        if words > most:
+            break
+        least = row["grade"]
+    return graded.where(F.col("grade") >= F.lit(least)).select("word")
+
+
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """The rows with ``text``: what the token ids in ``ids`` spell, special tokens included.
 
