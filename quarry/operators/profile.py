@@ -66,7 +66,11 @@ def number_copies(df: DataFrame, columns: Sequence[str] | None = None, per_task:
     expands a whole hot group.
     """
     columns = list(columns or df.columns)
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    return _expanded(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n")), columns, per_task).select(*df.columns, "row_num")
+
+
+def _expanded(groups: DataFrame, columns: Sequence[str], per_task: int) -> DataFrame:
+    """Each group's ``__n`` copies as numbered rows."""
     slices = groups.select(
         *columns,
         "__n",
@@ -74,13 +78,17 @@ def number_copies(df: DataFrame, columns: Sequence[str] | None = None, per_task:
     ).repartition(F.col("__s"), *[F.col(c) for c in columns])
     first = F.col("__s") * per_task + 1
     last = F.least(F.col("__n"), (F.col("__s") + 1) * per_task)
-    rows = slices.select(*columns, F.explode(F.sequence(first, last)).alias("row_num"))
-    return rows.select(*[F.col(c) for c in df.columns], F.col("row_num").cast("int"))
+    return slices.select(*columns, F.explode(F.sequence(first, last)).alias("row_num")).withColumn("row_num", F.col("row_num").cast("int"))
 
 
 def surplus_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Every copy after the first of each group of identical rows."""
-    return number_copies(df, columns).where(F.col("row_num") > 1).drop("row_num")
+    """Every copy after the first of each group of identical rows.
+
+    Rows without a copy, usually nearly all, are dropped before the rest are expanded.
+    """
+    columns = list(columns or df.columns)
+    surplus = df.groupBy(*columns).agg((F.count(F.lit(1)) - 1).alias("__n")).where(F.col("__n") > 0)
+    return _expanded(surplus, columns, COPIES_PER_TASK).select(*df.columns)
 
 
 def missing_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None) -> DataFrame:
