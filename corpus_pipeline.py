@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.language import UNKNOWN, identify_languages, learn_languages
+from quarry.llm.language import identify_languages, learn_languages
 from quarry.llm.packing import pack_documents
 from quarry.llm.secrets import find_secrets
 from quarry.llm.simhash import near_duplicates
@@ -26,12 +26,14 @@ def _changed(docs: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter, and names the language where it is missing or ``und``.
+    """Drops documents without a letter, and names the language of all others by their text.
 
-    If no document names a language, there is none to learn, and all that are kept are ``und``.
+    The names given before, some of which may be wrong or missing, only teach what each language
+    looks like.  If there are none, all documents that are kept are ``und``.  Sequences are packed
+    from one language each.
     """
     found = identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), learn_languages(docs))
-    return found.withColumn("lang", F.coalesce(F.when(F.col("lang") != UNKNOWN, F.col("lang")), "lang_pred")).select(*COLUMNS)
+    return found.withColumn("lang", F.col("lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as training sequences."""
-    return pack_documents(docs)
+    """The documents as training sequences, each of one language."""
+    return pack_documents(docs, apart="lang")
 
 
 STAGES = [

@@ -18,21 +18,23 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.frames import column
+from quarry.operators.integrate import checked_broadcast
+from quarry.session import stored
 
 #: Permitted lengths in units and their costs.  Attention makes long sequences dearer per unit.
 LENGTHS = {2_048: 1.0, 4_096: 2.02, 8_192: 4.1, 16_384: 8.5}
 #: Bytes that are packed together, on average.
 _SHARE = 1 << 22
 
-_SEQUENCE = "sequence_id long, capacity int, used int, doc_ids array<{kind}>, starts array<long>, lengths array<int>, content binary"
+_SEQUENCE = "sequence_id long, capacity int, used int, doc_ids array<{kind}>, starts array<long>, lengths array<int>, content binary, apart string"
 
 
 def pack_documents(
-    docs: DataFrame, lengths: Mapping[int, float] = LENGTHS, id: str = "doc_id", text: str = "text", end: bytes = b"\0"
+    docs: DataFrame, lengths: Mapping[int, float] = LENGTHS, id: str = "doc_id", text: str = "text", end: bytes = b"\0", apart: str | None = None
 ) -> DataFrame:
     """One row per sequence: its id, ``capacity``, units ``used``, the pieces in it and their ``content``.
 
@@ -44,17 +46,25 @@ def pack_documents(
 
     A document longer than the largest length is cut into pieces of that length and a rest; no
     other is cut.  Every row is packed once, whatever its id; an empty table gives no sequences.
+
+    Documents with different values of the text column ``apart`` never share a sequence, which
+    then has that column too.
     """
     largest, width = max(lengths), len(end)
     whole = F.concat(F.coalesce(column(text).cast("binary"), F.lit(b"")), F.lit(end))
-    rows = docs.select(column(id).alias("id"), whole.alias("whole"))
-    total = rows.agg(F.sum(F.octet_length("whole").cast("long"))).first()[0] or 0
-    shares = int(total) // _SHARE + 1
+    kept_apart = column(apart).cast("string") if apart else F.lit(None).cast("string")
+    rows = docs.select(column(id).alias("id"), whole.alias("whole"), kept_apart.alias("apart"))
     places = F.sequence(F.lit(0), F.octet_length("whole") - 1, F.lit(largest * width))
-    cut = rows.select("id", F.posexplode(F.transform(places, lambda at: F.substring("whole", at + 1, F.lit(largest * width)))).alias("nth", "content"))
+    cut = rows.select("id", "apart", F.posexplode(F.transform(places, lambda at: F.substring("whole", at + 1, F.lit(largest * width)))).alias("nth", "content"))
+    cut = cut.withColumn("row", F.monotonically_increasing_id())
+    if apart:
+        cut = cut.join(_shares(rows), F.col("apart").eqNullSafe(F.col("of")))
+    else:
+        total = rows.agg(F.sum(F.octet_length("whole").cast("long"))).first()[0] or 0
+        cut = cut.withColumns({"first": F.lit(0).cast("long"), "shares": F.lit(int(total) // _SHARE + 1)})
     pieces = cut.select(
-        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shares)).alias("share"), "id",
-        (F.col("nth").cast("long") * largest).alias("start"), (F.octet_length("content") / width).cast("int").alias("length"), "content",
+        (F.col("first") + F.pmod(F.xxhash64("row"), F.col("shares"))).alias("share"), "id",
+        (F.col("nth").cast("long") * largest).alias("start"), (F.octet_length("content") / width).cast("int").alias("length"), "content", "apart",
     )
     kind = pieces.schema["id"].dataType.simpleString()
 
@@ -84,12 +94,21 @@ def pack_documents(
                 pa.array([int(sizes[members].sum()) for _, members in sequences], pa.int32()),
                 *lists[:3],
                 pc.binary_join(lists[3], b""),
+                pa.array([table.column("apart")[0].as_py()] * len(sequences), pa.string()),
             ],
-            ["sequence_id", "capacity", "used", "doc_ids", "starts", "lengths", "content"],
+            ["sequence_id", "capacity", "used", "doc_ids", "starts", "lengths", "content", "apart"],
         )
 
     # A task takes many shares, one after another.
-    return pieces.repartition("share").sortWithinPartitions("share").mapInArrow(pack, _SEQUENCE.format(kind=kind))
+    packed = pieces.repartition("share").sortWithinPartitions("share").mapInArrow(pack, _SEQUENCE.format(kind=kind))
+    return packed.withColumnRenamed("apart", apart) if apart else packed.drop("apart")
+
+
+def _shares(rows: DataFrame) -> DataFrame:
+    """For each value of ``apart``, how many shares its documents are dealt to and the number of the first."""
+    sizes = rows.groupBy(F.col("apart").alias("of")).agg((F.floor(F.sum(F.octet_length("whole").cast("long")) / _SHARE) + 1).alias("shares"))
+    before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)  # over a row for each value
+    return checked_broadcast(stored(sizes.withColumn("first", F.coalesce(F.sum("shares").over(before), F.lit(0))), "shares"))
 
 
 def best_fit(sizes: np.ndarray, lengths: Mapping[int, float]) -> list[tuple[int, np.ndarray]]:

@@ -202,6 +202,16 @@ def test_language_stage_keeps_every_document_with_a_letter(spark):
     assert kept("en", "de", UNKNOWN, UNKNOWN, "en") == {0: "en", 1: "de", 2: "en"}
 
 
+def test_sequences_hold_the_language_that_their_texts_are_in(spark):
+    said = {"en": "the house and the garden by the river", "de": "das Haus und der Garten an dem Fluss"}
+    rows = [(i, f"{said[lang]} {i}", lang) for i, lang in enumerate(["en", "de"] * 10)]
+    rows += [(20, said["de"], "en"), (21, said["en"], None)]  # a wrong name and a missing one
+    docs = spark.createDataFrame([(i, t, lang, "s", len(t)) for i, t, lang in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    packed = corpus_pipeline.pack_sequences(spark, corpus_pipeline.identify_language(spark, docs, ""), "").collect()
+    assert {r["lang"]: sorted(r["doc_ids"]) for r in packed} == {"en": [*range(0, 20, 2), 21], "de": [*range(1, 20, 2), 20]}
+    assert len({r["sequence_id"] for r in packed}) == len(packed) == 2
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     one, two, three = "a house by the sea", "quite another text on ships", "no word in common here"
     rows = [(3, one), (2, one), (2, one), (2, two), (None, one), (None, three), (None, three), (7, two), (8, "something else again today")]
