@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.schemas import AUDITED_TABLES, RAW_SCHEMAS
 from quarry.session import prepare
-from quarry.sources.csv import load_csv, same_rows
+from quarry.sources.csv import load_csv, rows_compared
 from quarry.sources.raw import read_raw
 
 
@@ -35,5 +35,5 @@ def load_raw_exports(spark: SparkSession, csv_dir: str, data_dir: str, tables=AU
     for t in tables:
         loaded = load_raw_export(spark, csv_dir, t)
         stored = read_raw(spark, data_dir, t)
-        rows.append((t, loaded.count(), same_rows(loaded, stored)))
+        rows.append((t, *rows_compared(loaded, stored)))
     return spark.createDataFrame(rows, "table_name string, rows_read long, rows_equal boolean")

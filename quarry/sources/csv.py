@@ -28,9 +28,10 @@ def load_csv(
 ) -> DataFrame:
     """Read CSV files by column position under ``schema``.
 
-    ``multiline`` allows quoted values spanning lines; it reads each file in one
-    task, so large exports should be split into many files.
+    ``multiline`` allows quoted values spanning lines.  Only if there are any is each file read
+    in one task; otherwise large files are split.
     """
+    multiline = multiline and (len(schema) == 1 or _spans_lines(spark, path))  # a blank line can be a row of one column
     as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     text = (
         spark.read.schema(as_text)
@@ -53,6 +54,12 @@ def load_csv(
     )
 
 
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value may go over a line's end: the line where the first one begins has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return bool(spark.read.text(path).agg(F.max(quotes % 2)).first()[0])
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV with a header and ISO dates; values read back unchanged with ``load_csv``.
 
@@ -74,5 +81,14 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """True when both hold the same rows as multisets (NULLs equal), by two distributed differences."""
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    """True when both hold the same rows as multisets (NULLs equal)."""
+    return rows_compared(left, right)[1]
+
+
+def rows_compared(left: DataFrame, right: DataFrame) -> tuple[int, bool]:
+    """The rows of ``left``, and whether ``right`` holds the same as a multiset (NULLs equal); each is read once."""
+    columns = [f"c{i}" for i in range(len(left.columns))]
+    sides = [df.toDF(*columns).withColumns({"l": F.lit(l), "r": F.lit(1 - l)}) for df, l in ((left, 1), (right, 0))]
+    copies = sides[0].union(sides[1]).groupBy(*columns).agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    found = copies.agg(F.coalesce(F.sum("l"), F.lit(0)), F.count_if(F.col("l") != F.col("r"))).first()
+    return found[0], found[1] == 0

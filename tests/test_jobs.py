@@ -16,7 +16,7 @@ from quarry.operators.keys import KeyViolation
 from quarry.plans import applications, cleaning, learning, master, people, profiles, quality, reports, staging
 from quarry.plans.cleaning import CleanTables
 from quarry.session import run_dir
-from quarry.sources.csv import export_csv, load_csv, same_rows
+from quarry.sources.csv import export_csv, load_csv, rows_compared, same_rows
 from quarry.sources.store import TableSet, VersionedTable
 
 
@@ -252,6 +252,20 @@ def test_profiles_read_only_new_files(spark, small):
     assert tuple(last)[2:6] == (total, missing, least, most) and abs(last["distinct_values"] - values) <= 0.05 * values
 
 
+def test_a_csv_file_is_split_unless_a_value_spans_lines(spark):
+    # Made-up texts with the signs that CSV gives a meaning.
+    for last, split in (('say "so", # or', True), ("two\nlines", False), ("a lone\rreturn", False)):
+        df = spark.createDataFrame([(str(i), None if i % 2 else "", " x ") for i in range(4_000)] + [("4000", last, "NULL")], "a string, b string, c string")
+        path = export_csv(df.coalesce(1), run_dir(spark, "test_csv") + "/out.csv")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        try:
+            back = load_csv(spark, path, df.schema)
+            assert (back.rdd.getNumPartitions() > 1) == split
+            assert rows_compared(back, df) == (4_001, True) and rows_compared(back, df.limit(4_000)) == (4_001, False)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_round_trip_keeps_every_value(spark):
     # Made-up rows with quotes, commas, padding, tabs, '#', non-ASCII and all three missing spellings.
     rows = [('a "q", b', "", None, " pad ", 1), ("#x", "NULL", "é\tz", None, None), (None, " ", "", "line\nbreak", 3)]
