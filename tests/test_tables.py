@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.keys import KeyViolation, assert_key
+from quarry.operators.keys import KeyViolation, assert_key, repeated_keys
 from quarry.session import run_dir
 from quarry.sources import tables
 from quarry.sources.buckets import BucketedTable
@@ -79,3 +79,9 @@ def test_a_bucketed_table_can_begin_with_a_merge_or_with_nothing(spark):
     empty = BucketedTable(spark, run_dir(spark, "test_buckets"), ["id", "part"], 3)
     empty.replace(rows.limit(0))
     assert empty.exists() and empty.read().count() == 0 and empty.read().schema == rows.schema
+
+
+def test_repeated_keys_tell_null_from_values(spark):
+    rows = [(None, "a"), ("a", None), ("a", "a"), (None, None), (None, None), ("b", None), ("b", None), ("b", None)]
+    found = repeated_keys(spark.createDataFrame(rows, "x string, y string"), ["x", "y"]).collect()
+    assert {tuple(r) for r in found} == {(None, None, 2), ("b", None, 3)}
