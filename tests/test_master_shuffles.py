@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 
 from quarry.plans import master
+from quarry.session import stored
+from quarry.sources.csv import same_rows
 
 
 def test_no_shuffle_of_the_load_carries_opportunity_texts(spark, data_root, capsys):
@@ -16,3 +18,14 @@ def test_no_shuffle_of_the_load_carries_opportunity_texts(spark, data_root, caps
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out)
     assert any("opportunity_code" in columns for columns in shuffled)
     assert not any("tracking_questions" in columns for columns in shuffled)
+
+
+def test_keys_of_a_large_batch_are_not_broadcast(spark, data_root, monkeypatch, capsys):
+    rows = stored(master.master_from_raw(spark, f"{data_root}/sf0.001", keep_choice=True), "rows")
+    old, batch = rows.where("user_id < 'c'"), rows.where("user_id > '4'").selectExpr("* EXCEPT (status)", "'Withdrawn' AS status")
+    few = master.merge_by_key(old, batch)
+    monkeypatch.setattr(master, "FEW_KEYS_BYTES", 0)
+    many = master.merge_by_key(old, batch)
+    many.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert same_rows(few, many)
