@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.integrate import checked_broadcast
-from quarry.operators.keys import KeyViolation, key_report
+from quarry.operators.keys import KeyViolation, key_report, repeated_keys
 from quarry.session import stored
 
 
@@ -68,8 +67,7 @@ def append_batch(batch: DataFrame, name: str, keys: Sequence[str]) -> AppendRepo
     Columns are matched by name and read in the table's types.  A text that its type
     cannot hold, a NULL in a key, or a key that table and batch together hold twice
     refuses the batch before anything is written.  The batch is stored first, so the
-    rows checked are the rows appended.  Keys in the table are unique already, so only
-    those that the batch names are read again.
+    rows checked are the rows appended.
     """
     spark = batch.sparkSession
     target = spark.table(name)
@@ -83,9 +81,7 @@ def append_batch(batch: DataFrame, name: str, keys: Sequence[str]) -> AppendRepo
         F.count_if(no_key).alias("null_keys"),
         F.count_if(reduce(lambda a, b: a | b, unreadable)).alias("unreadable"),
     ).first()
-    offered = typed.where(~no_key).select(*keys)
-    held = target.select(*keys).join(checked_broadcast(offered.distinct()), list(keys), "left_semi")
-    repeated = offered.unionByName(held).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1").count()
+    repeated = repeated_keys(typed.where(~no_key).select(*keys).unionByName(target.select(*keys)), keys).count()
     accepted = not (found["null_keys"] or found["unreadable"] or repeated)
     if accepted:
         typed.write.mode("append").insertInto(name)
