@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.keys import row_hash
 from quarry.session import stored
 
 MISSING = ("NULL", "")
@@ -48,10 +49,15 @@ def candidate_keys(rows: DataFrame, most: int = 3) -> list[tuple[tuple[str, ...]
         ]
         if not open_sets:
             continue
+        # Sets without a repeated hash are keys.  Of the others, one repeated hash each is looked at: its rows
+        # agree in the set, but for the rare case that two values share a hash, when all are compared.
         repeated = [
-            rows.groupBy(*sorted(s)).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).select(F.lit(i).alias("i")) for i, s in enumerate(open_sets)
+            rows.groupBy(row_hash(sorted(s)).alias("hash")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).select(F.lit(i).alias("i"), "hash")
+            for i, s in enumerate(open_sets)
         ]
-        refuted = {row["i"] for row in reduce(DataFrame.unionByName, repeated).collect()}
+        hashes = {row["i"]: row["hash"] for row in reduce(DataFrame.unionByName, repeated).collect()}
+        refuted = _repeating(rows, {i: (sorted(open_sets[i]), row_hash(sorted(open_sets[i])) == h) for i, h in hashes.items()})
+        refuted |= _repeating(rows, {i: (sorted(open_sets[i]), F.lit(True)) for i in hashes.keys() - refuted})
         keys += [s for i, s in enumerate(open_sets) if i not in refuted]
     if not keys:
         return []
@@ -59,6 +65,17 @@ def candidate_keys(rows: DataFrame, most: int = 3) -> list[tuple[tuple[str, ...]
     return [(tuple(sorted(k)), n) for k, n in zip(keys, rows.agg(*with_null).first(), strict=True)]
 
 
+def _repeating(rows: DataFrame, sets: Mapping[int, tuple[list[str], Column]]) -> set[int]:
+    """The numbers of the sets of columns in which two of the rows that meet the set's condition are equal."""
+    if not sets:
+        return set()
+    found = [
+        rows.where(condition).groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).select(F.lit(i).alias("i"))
+        for i, (columns, condition) in sets.items()
+    ]
+    return {row["i"] for row in reduce(DataFrame.unionByName, found).collect()}
+
+
 def _agreeing(rows: DataFrame) -> list[frozenset[str]]:
     """The largest sets of columns in which two different rows of a sample are equal."""
     sample = rows.limit(_SAMPLE).collect()
