@@ -33,7 +33,6 @@ _FINE = 100_000
 _COARSE = 10_000
 #: Terms of a block, on average.
 _BLOCK = 1 << 13
-_AT_ONCE = 1 << 24
 
 #: By byte, the lower-case byte of a term, or 0: terms are runs of the letters A to Z and of all that is not ASCII.
 _FOLDED = np.zeros(256, np.uint8)
@@ -75,9 +74,12 @@ def audit_sources(
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs in a source, and in how many documents, slice by slice."""
+    """How often each term occurs in a source, and in how many documents, slice by slice.
+
+    A slice takes some twenty times its size, as every letter and every term has entries in several arrays.
+    """
     for batch in batches:
-        for part in slices(batch, 2, _AT_ONCE):
+        for part in slices(batch, 2):
             found, texts = terms_of(part.column(2))
             words = found.dictionary_encode()
             names = [part.column(c).dictionary_encode() for c in (0, 1)]

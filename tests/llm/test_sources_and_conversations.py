@@ -5,15 +5,17 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.classifier import classify, draw_labelled, train_classifier
 from quarry.llm.conversations import hash_ends, prefix_trie
-from quarry.llm.divergence import audit_sources, merged
+from quarry.llm.divergence import _counted, audit_sources, merged
 
 # --- sources
 
@@ -55,6 +57,18 @@ def test_sources_differ_as_a_plain_count_says(spark):
     assert audit_sources(docs.limit(0)).count() == 0
 
 
+def test_terms_of_a_large_batch_are_counted_in_bounded_memory():
+    text = " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(1000))
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 4000, "source": ["web"] * 4000, "text": [text] * 4000})
+    tracemalloc.start()
+    try:
+        found = sum(sum(part.column("count").to_pylist()) for part in _counted(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 12 * batch.nbytes
+    finally:
+        tracemalloc.stop()
+    assert found == 4_000_000
+
+
 def test_shares_stay_exact_for_very_large_counts():
     ids, counts, others = np.array([1, 4]), np.array([7 * 10**12, 5]), np.array([10**13])
     total, other = int(counts.sum()), int(others.sum())
