@@ -26,6 +26,7 @@ commits it only after the write succeeds.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,11 +148,16 @@ def people(users: DataFrame, learners: DataFrame) -> DataFrame:
     return u.join(profile, "user_id", "inner")
 
 
-def master_rows(applications: DataFrame, persons: DataFrame, small: SmallSides, keep_choice: bool = False) -> DataFrame:
-    """One master row per key of the cleaned applications whose user is among ``persons``."""
-    winners = winners_per_key(application_facts(applications, small))
-    joined = with_payload(winners.join(persons, "user_id", "inner"), small)
-    cols = list(MASTER_COLUMNS) + (list(CHOICE_COLUMNS) if keep_choice else [])
+def master_rows(
+    applications: DataFrame, persons: DataFrame, small: SmallSides, keep_choice: bool = False, target: BucketedTable | None = None
+) -> DataFrame:
+    """One master row per key of the cleaned applications whose user is among ``persons``.
+
+    With ``target``, rows are dealt to its buckets before the opportunity and cohort text is attached.
+    """
+    winners = winners_per_key(application_facts(applications, small)).join(persons, "user_id", "inner")
+    joined = with_payload(target.dealt(winners) if target else winners, small)
+    cols = list(MASTER_COLUMNS) + (list(CHOICE_COLUMNS) if keep_choice else []) + (["key_bucket"] if target else [])
     return joined.select(*cols)
 
 
@@ -167,6 +173,13 @@ def build_master(
     return master_rows(applications, people(users, learners), SmallSides(opportunities, cohorts), keep_choice)
 
 
+def best_rows(rows: DataFrame, keys: Sequence[str] = MASTER_KEY) -> DataFrame:
+    """Of master rows with the choice columns, one per ``keys`` under the choice rule."""
+    payload = [*TIE_BREAK, *_APPLICATION_PAYLOAD, *_PEOPLE_COLUMNS]
+    extra = [k for k in keys if k not in MASTER_KEY]
+    return latest_per_key(rows, keys, CHOICE_ORDER, payload).select(*MASTER_COLUMNS, *CHOICE_COLUMNS, *extra)
+
+
 def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge master rows (both carrying the choice columns) by key under the choice rule.
 
@@ -181,10 +194,9 @@ def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
     cols = list(MASTER_COLUMNS) + list(CHOICE_COLUMNS)
     stored = stored.select(*cols)
     batch = batch.select(*cols)
-    payload = list(TIE_BREAK) + list(_APPLICATION_PAYLOAD) + list(_PEOPLE_COLUMNS)
     keys = batch.select(*[F.col(k).alias(f"__k_{k}") for k in MASTER_KEY])
     if not fits_broadcast(keys, max_bytes=FEW_KEYS_BYTES):
-        return latest_per_key(stored.unionByName(batch), MASTER_KEY, CHOICE_ORDER, payload).select(*cols)
+        return best_rows(stored.unionByName(batch))
     keys = F.broadcast(keys.distinct())
     same_key = None
     for k in MASTER_KEY:
@@ -192,8 +204,7 @@ def merge_by_key(stored: DataFrame, batch: DataFrame) -> DataFrame:
         same_key = cond if same_key is None else same_key & cond
     untouched = stored.join(keys, same_key, "left_anti")
     touched = stored.join(keys, same_key, "left_semi")
-    merged = latest_per_key(touched.unionByName(batch), MASTER_KEY, CHOICE_ORDER, payload).select(*cols)
-    return untouched.unionByName(merged)
+    return untouched.unionByName(best_rows(touched.unionByName(batch)))
 
 
 def merge_master_increment(spark: SparkSession, data_dir: str, cutoff, target: BucketedTable | None = None) -> DataFrame:
@@ -210,11 +221,9 @@ def merge_master_increment(spark: SparkSession, data_dir: str, cutoff, target: B
     persons = people(t.users, t.learners)
     small = SmallSides(t.opportunities, t.cohorts)
 
-    def master_of(batch: DataFrame) -> DataFrame:
-        return master_rows(batch, persons, small, keep_choice=True)
-
-    target.replace(master_of(apps.where(F.col("exported_at") < F.lit(cutoff))), accept_master)
-    target.merge(master_of(apps.where(F.col("exported_at") >= F.lit(cutoff))), merge_by_key, accept_master)
+    early, late = apps.where(F.col("exported_at") < F.lit(cutoff)), apps.where(F.col("exported_at") >= F.lit(cutoff))
+    target.replace(master_rows(early, persons, small, keep_choice=True, target=target), accept_master)
+    target.merge_best(master_rows(late, persons, small, keep_choice=True), best_rows, accept_master)
     return target.read().select(*MASTER_COLUMNS)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from quarry.operators.integrate import checked_broadcast
 from quarry.session import new_run_id, stored
 from quarry.sources.store import NoCommittedVersion, is_missing_path
 
@@ -52,9 +53,13 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = 32):
         self.spark, self.root, self.keys, self.buckets = spark, root.rstrip("/"), list(keys), buckets
 
+    def dealt(self, df: DataFrame) -> DataFrame:
+        """``df`` dealt to tasks as ``replace`` needs it, for columns that are cheaper to add afterwards than to shuffle."""
+        return df.withColumn("key_bucket", self._bucket(self.buckets)).hint("rebalance", "key_bucket")
+
     def replace(self, df: DataFrame, validate: Callable[[DataFrame], None] | None = None) -> Version:
-        """Store ``df`` as the whole table."""
-        return self._commit(df, {}, None, validate)
+        """Store ``df`` as the whole table; rows that were ``dealt`` are not shuffled again."""
+        return self._commit(df if "key_bucket" in df.columns else self.dealt(df), {}, self.buckets, validate)
 
     def merge(
         self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], validate: Callable[[DataFrame], None] | None = None
@@ -65,13 +70,40 @@ class BucketedTable:
         starts empty; an empty batch changes nothing.  ``validate`` gets the rows written and
         must raise to stop the commit.
         """
-        before = self.current() if self.exists() else Version("", self.buckets, {}, batch.schema)
-        staged = stored(batch.withColumn("key_bucket", self._bucket(before.buckets)), "merged-batch")
-        touched = sorted(row["key_bucket"] for row in staged.select("key_bucket").distinct().collect())  # no more than there are buckets
+        before, staged, touched = self._staged(batch)
+        if not touched and before.name:
+            return before
+        # Large buckets are written by several tasks, small ones by one.
+        merged = combine(self._rows(before, touched), staged.drop("key_bucket")).withColumn("key_bucket", self._bucket(before.buckets))
+        return self._commit(merged.hint("rebalance", "key_bucket"), self._others(before, touched), before.buckets, validate)
+
+    def merge_best(
+        self, batch: DataFrame, best: Callable[[DataFrame, list[str]], DataFrame], validate: Callable[[DataFrame], None] | None = None
+    ) -> Version:
+        """Like ``merge``, where one row of each key is chosen among the stored rows and the batch.
+
+        ``best`` gets all these rows and the columns to group them by, which it must return too.  The
+        rows are dealt to tasks by bucket before it, so choosing and writing need one shuffle together.
+        Stored rows and batch should hold a key few times each, as a key falls to one task.
+        """
+        before, staged, touched = self._staged(batch)
         if not touched and before.name:
             return before
-        rows = self._rows(before, touched)
-        return self._commit(combine(rows, staged.drop("key_bucket")), {b: f for b, f in before.folders.items() if b not in touched}, before.buckets, validate)
+        both = self._rows(before, touched).unionByName(staged.drop("key_bucket"))
+        both = both.withColumns({"key_bucket": self._bucket(before.buckets), "key_hash": F.xxhash64(*self.keys)})
+        chosen = best(both.repartitionByRange("key_bucket", "key_hash"), ["key_bucket", "key_hash", *self.keys])
+        return self._commit(chosen.drop("key_hash"), self._others(before, touched), before.buckets, validate)
+
+    def remove(self, batch: DataFrame, on: Sequence[str]) -> Version:
+        """Take out the stored rows that equal a row of ``batch`` in the columns ``on``, in the buckets of the batch's keys.
+
+        Rows that stay are written by the tasks that read them, so none is shuffled unless ``batch`` is large.
+        """
+        before, staged, touched = self._staged(batch.select(*dict.fromkeys([*self.keys, *on])))
+        if not touched:
+            return before
+        kept = self._rows(before, touched).join(checked_broadcast(staged.select(*on).distinct()), list(on), "left_anti")
+        return self._commit(kept.withColumn("key_bucket", self._bucket(before.buckets)), self._others(before, touched), before.buckets, None)
 
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.current()
@@ -105,6 +137,15 @@ class BucketedTable:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def _staged(self, batch: DataFrame) -> tuple[Version, DataFrame, list[int]]:
+        """The current version, the batch as stored with its buckets, and the numbers of these."""
+        before = self.current() if self.exists() else Version("", self.buckets, {}, batch.schema)
+        staged = stored(batch.withColumn("key_bucket", self._bucket(before.buckets)), "merged-batch")
+        return before, staged, sorted(row["key_bucket"] for row in staged.select("key_bucket").distinct().collect())  # no more than there are buckets
+
+    def _others(self, version: Version, touched: Sequence[int]) -> dict[int, str]:
+        return {b: f for b, f in version.folders.items() if b not in touched}
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
 
@@ -114,13 +155,11 @@ class BucketedTable:
             return self.spark.createDataFrame([], version.schema)
         return self.spark.read.schema(version.schema).parquet(*folders)
 
-    def _commit(self, df: DataFrame, kept: dict[int, str], buckets: int | None, validate: Callable[[DataFrame], None] | None) -> Version:
-        buckets = buckets or self.buckets
+    def _commit(self, df: DataFrame, kept: dict[int, str], buckets: int, validate: Callable[[DataFrame], None] | None) -> Version:
         name = new_run_id()
         path = f"{self.root}/data/{name}"
-        # Large buckets are written by several tasks, small ones by one.
-        df.withColumn("key_bucket", self._bucket(buckets)).hint("rebalance", "key_bucket").write.partitionBy("key_bucket").parquet(path)
-        columns = df.schema
+        df.write.partitionBy("key_bucket").parquet(path)
+        columns = StructType([f for f in df.schema.fields if f.name != "key_bucket"])
         written = self.spark.read.schema(StructType([*columns.fields, StructField("key_bucket", IntegerType())])).parquet(path)
         if validate is not None:
             validate(written.drop("key_bucket"))

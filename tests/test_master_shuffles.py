@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 
 from quarry.plans import master
-from quarry.session import stored
+from quarry.plans.cleaning import CleanTables
+from quarry.schemas import MASTER_COLUMNS, MASTER_KEY
+from quarry.session import run_dir, stored
+from quarry.sources.buckets import BucketedTable
 from quarry.sources.csv import same_rows
 
 
@@ -20,6 +23,19 @@ def test_no_shuffle_of_the_load_carries_opportunity_texts(spark, data_root, caps
     assert not any("tracking_questions" in columns for columns in shuffled)
 
 
+def test_rows_are_dealt_to_buckets_before_they_get_opportunity_texts(spark, data_root, capsys):
+    tables = CleanTables(spark, f"{data_root}/sf0.001")
+    target = BucketedTable(spark, run_dir(spark, "test_buckets"), MASTER_KEY, 4)
+    small = master.SmallSides(tables.opportunities, tables.cohorts)
+    rows = master.master_rows(tables.applications, master.people(tables.users, tables.learners), small, True, target)
+    rows.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out)
+    assert any("key_bucket" in columns for columns in shuffled)
+    assert not any("tracking_questions" in columns and "user_id" in columns for columns in shuffled)
+    target.replace(rows, master.accept_master)
+    assert same_rows(target.read().select(*MASTER_COLUMNS), master.master_from_raw(spark, f"{data_root}/sf0.001"))
+
+
 def test_keys_of_a_large_batch_are_not_broadcast(spark, data_root, monkeypatch, capsys):
     rows = stored(master.master_from_raw(spark, f"{data_root}/sf0.001", keep_choice=True), "rows")
     old, batch = rows.where("user_id < 'c'"), rows.where("user_id > '4'").selectExpr("* EXCEPT (status)", "'Withdrawn' AS status")

@@ -81,6 +81,38 @@ def test_a_bucketed_table_can_begin_with_a_merge_or_with_nothing(spark):
     assert empty.exists() and empty.read().count() == 0 and empty.read().schema == rows.schema
 
 
+def test_the_best_row_of_each_key_is_merged_with_one_shuffle(spark, capsys):
+    shape = "id long, part string, n long"
+    table = BucketedTable(spark, run_dir(spark, "test_buckets"), ["id", "part"], 8)
+    plans = []
+
+    def best(rows, keys):
+        chosen = rows.groupBy(*keys).agg(F.max("n").alias("n"))
+        capsys.readouterr()
+        chosen.explain()
+        plans.append(capsys.readouterr().out)
+        return chosen
+
+    table.merge_best(spark.createDataFrame([(i, None if i % 5 else "p", 1) for i in range(200)], shape), best)
+    first = table.current()
+    second = table.merge_best(spark.createDataFrame([(7, None, 2), (7, None, 0), (8, None, 0)], shape), best)
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    assert 1 <= sum(first.folders[b] != second.folders[b] for b in first.folders) <= 2
+    rows = {(r["id"], r["part"]): r["n"] for r in table.read().collect()}
+    assert table.read().count() == len(rows) == 200 and rows[7, None] == 2 and rows[8, None] == 1
+    assert table.merge_best(spark.createDataFrame([], shape), best) == second
+
+
+def test_rows_are_removed_from_the_buckets_of_their_keys_alone(spark):
+    shape = "id long, part string, n long"
+    table = BucketedTable(spark, run_dir(spark, "test_buckets"), ["id", "part"], 8)
+    first = table.replace(spark.createDataFrame([(i % 100, None if i < 100 else "p", i) for i in range(200)], shape))
+    second = table.remove(table.read().where("id = 7"), ["id"])
+    assert 1 <= sum(first.folders[b] != second.folders.get(b) for b in first.folders) <= 2
+    assert table.read().count() == 198 and table.read().where("id = 7").isEmpty() and table.read().schema == first.schema
+    assert table.remove(table.read().where("id = 7"), ["id"]) == second
+
+
 def test_repeated_keys_tell_null_from_values(spark):
     rows = [(None, "a"), ("a", None), ("a", "a"), (None, None), (None, None), ("b", None), ("b", None), ("b", None)]
     found = repeated_keys(spark.createDataFrame(rows, "x string, y string"), ["x", "y"]).collect()
