@@ -63,8 +63,4 @@ def erase_from_master(master: BucketedTable, requests: DataFrame) -> Version:
     """Take the requested people out of a stored master, of which only the buckets with their rows are rewritten."""
     wanted = checked_broadcast(stored(requests.select("person").where("person IS NOT NULL").distinct(), "erasure_requests"))
     rows = master.read().join(wanted, person("user_id") == F.col("person"), "left_semi")
-
-    def without(kept: DataFrame, gone: DataFrame) -> DataFrame:
-        return kept.join(checked_broadcast(gone.select("user_id").distinct()), "user_id", "left_anti")
-
-    return master.merge(rows, without)
+    return master.remove(rows, ["user_id"])
