@@ -4,6 +4,8 @@ feed, canonical user keys, and education-profile quality.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,14 +78,17 @@ def versioned_users(raw: DataFrame, from_feed: bool, enforce_key: bool) -> DataF
     return clean.withColumn("from_feed", F.lit(1 if from_feed else 0))
 
 
-def merge_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def newest_users(versions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Newest version of each user: latest modification time, then a feed row over the stored
-    row, then the greatest raw texts (NULLs lowest).  A maximum, so replays and arrival order
-    do not matter."""
+    row, then the greatest raw texts (NULLs lowest)."""
     payload = [c for c in USER_COLUMNS if c not in ("user_id", "user_last_modified_date")]
-    both = stored.unionByName(changes)
-    best = both.groupBy("user_id").agg(F.max(F.struct(*UPSERT_ORDER, *payload)).alias("b"))
-    return best.select("user_id", *[F.col(f"b.{c}").alias(c) for c in (*UPSERT_ORDER, *payload)])
+    best = versions.groupBy(*keys).agg(F.max(F.struct(*UPSERT_ORDER, *payload)).alias("b"))
+    return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in (*UPSERT_ORDER, *payload)])
+
+
+def merge_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest version of each user in both.  A maximum, so replays and arrival order do not matter."""
+    return newest_users(stored.unionByName(changes))
 
 
 def users_with_history(tables: RawTables) -> tuple[DataFrame, DataFrame]:
