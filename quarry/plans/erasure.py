@@ -42,7 +42,7 @@ def erase_people(tables: Mapping[str, DataFrame], requests: DataFrame, folder: s
     reports = []
     for name, table in tables.items():
         same = person(PERSON_COLUMNS[name]) == F.col("person")
-        table.join(wanted, same, "left_anti").write.mode("errorifexists").parquet(f"{folder}/{name}")
+        table.join(wanted, same, "left_anti").write.mode("errorifexists").parquet(f"{folder}/{name}", compression="zstd")
         left = spark.read.schema(table.schema).parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("rows_left"))
         rows = table.groupBy(person(PERSON_COLUMNS[name]).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
         erased = F.col("person").isNotNull()

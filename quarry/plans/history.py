@@ -11,10 +11,10 @@ from quarry.plans.cleaning import CLEAN_USERS_SQL, CleanTables
 from quarry.plans.layout import stored_lookup
 from quarry.plans.master import (
     CHOICE_ORDER,
+    FACT_TIE_BREAK,
     JOINED_SQL,
     MASTER_SQL,
     SmallSides,
-    TIE_BREAK,
     application_facts,
     assert_load_keys,
 )
@@ -39,12 +39,9 @@ def master_change_history(tables: CleanTables) -> DataFrame:
     assert_load_keys(tables.raw)
     small = SmallSides(tables.opportunities, tables.cohorts)
     facts = application_facts(tables.applications, small).withColumn("merged_day", F.to_date("exported_at"))
-    per_day = latest_per_key(facts, [*MASTER_KEY, "merged_day"], CHOICE_ORDER, TIE_BREAK)
+    per_day = latest_per_key(facts, [*MASTER_KEY, "merged_day"], CHOICE_ORDER, FACT_TIE_BREAK)
     profiles = tables.learners.select("user_id").distinct()
-    stored_rows = (
-        per_day.join(tables.users.select("user_id").join(profiles, "user_id"), "user_id", "left_semi")
-        .join(small.opportunity_payload(), "opportunity_id")
-    )
+    stored_rows = small.with_opportunity(per_day.join(tables.users.select("user_id").join(profiles, "user_id"), "user_id", "left_semi"))
     by_day = Window.partitionBy(*MASTER_KEY).orderBy("merged_day")
     compared = stored_rows.withColumn("before", F.lag(F.struct(*CHANGING)).over(by_day)).withColumn(
         "changed_columns",

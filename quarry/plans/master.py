@@ -17,7 +17,8 @@ Plan, chosen for skewed data at scale:
    join reuses that partitioning.  A user has one row per opportunity and cohort
    by then, however often the applications were exported.
 4. The opportunity and cohort text, which is most of a row, is attached last, by the
-   same broadcast joins, so no shuffle carries it.
+   same broadcast joins, so no shuffle carries it.  Nor does one carry opportunity ids:
+   a number tells apart the few that share a code.
 
 ``run_master_etl`` writes the result as a new version of the stored master and
 commits it only after the write succeeds.
@@ -29,7 +30,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.integrate import all_fit_broadcast, fits_broadcast
@@ -56,6 +57,8 @@ CHOICE_COLUMNS = ("exported_at", "opportunity_id")
 CHOICE_ORDER = ("exported_at", "apply_date", "status")
 # Ties left by the choice order are broken by this, so reruns and merges agree.
 TIE_BREAK = ("opportunity_id",)
+# The same tie-break in a few bytes: the place of the id among those with one opportunity code.
+FACT_TIE_BREAK = ("opportunity_place",)
 _APPLICATION_PAYLOAD = ("opportunity_name", "category", "tracking_questions", "start_date", "end_date", "size")
 # Keys of a merged batch up to this size are sent to every executor.
 FEW_KEYS_BYTES = 8 * 1024 * 1024
@@ -78,7 +81,16 @@ class SmallSides:
         return F.broadcast(df) if fits else df
 
     def opportunity_codes(self) -> DataFrame:
-        return self._maybe(self.opportunities.select("opportunity_id", "opportunity_code"), self.opportunities_fit)
+        """Each opportunity's code, and its place among the ids that share the code."""
+        place = F.row_number().over(Window.partitionBy("opportunity_code").orderBy("opportunity_id"))
+        codes = self.opportunities.select("opportunity_id", "opportunity_code").withColumn("opportunity_place", place)
+        return self._maybe(codes, self.opportunities_fit)
+
+    def with_opportunity(self, rows: DataFrame) -> DataFrame:
+        """Facts with the opportunity that their code and place name."""
+        codes = self.opportunity_codes().select("opportunity_id", F.col("opportunity_code").alias("__code"), F.col("opportunity_place").alias("__place"))
+        named = rows.join(codes, F.col("opportunity_code").eqNullSafe(F.col("__code")) & (F.col("opportunity_place") == F.col("__place")))
+        return named.drop("__code", "__place", "opportunity_place").join(self.opportunity_payload(), "opportunity_id")
 
     def cohort_codes(self) -> DataFrame:
         return self._maybe(self.cohorts.select("cohort_code").distinct(), self.cohorts_fit)
@@ -109,7 +121,7 @@ def application_facts(applications: DataFrame, small: SmallSides) -> DataFrame:
     joined = apps.join(opp, apps["learner_id"] == opp["opportunity_id"], "inner").join(
         coh, apps["assigned_cohort"] == coh["cohort_code"], "inner"
     )
-    return joined.select("user_id", "opportunity_code", "cohort_code", *CHOICE_ORDER, *TIE_BREAK)
+    return joined.select("user_id", "opportunity_code", "cohort_code", *CHOICE_ORDER, *FACT_TIE_BREAK)
 
 
 def winners_per_key(facts: DataFrame) -> DataFrame:
@@ -119,14 +131,12 @@ def winners_per_key(facts: DataFrame) -> DataFrame:
     the sort-based aggregate cheap; map-side partial aggregation collapses a hot
     key before the shuffle.
     """
-    return latest_per_key(facts, MASTER_KEY, CHOICE_ORDER, list(TIE_BREAK))
+    return latest_per_key(facts, MASTER_KEY, CHOICE_ORDER, list(FACT_TIE_BREAK))
 
 
 def with_payload(winners: DataFrame, small: SmallSides) -> DataFrame:
     """Winners with their opportunity and cohort columns (map-side joins when the lists fit)."""
-    return winners.join(small.opportunity_payload(), "opportunity_id", "inner").join(
-        small.cohort_payload(), "cohort_code", "inner"
-    )
+    return small.with_opportunity(winners).join(small.cohort_payload(), "cohort_code", "inner")
 
 
 def people(users: DataFrame, learners: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ class VersionedTable:
             out = out.repartition(*[F.col(c) for c in repartition_by])
         if sort_within:
             out = out.sortWithinPartitions(*sort_within)
-        writer = out.write.mode("errorifexists").format("parquet")
+        writer = out.write.mode("errorifexists").format("parquet").option("compression", "zstd")
         for k, v in (options or {}).items():
             writer = writer.option(k, v)
         if partition_by:

@@ -21,6 +21,7 @@ def test_no_shuffle_of_the_load_carries_opportunity_texts(spark, data_root, caps
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out)
     assert any("opportunity_code" in columns for columns in shuffled)
     assert not any("tracking_questions" in columns for columns in shuffled)
+    assert not any("opportunity_id" in columns and "user_id" in columns for columns in shuffled)
 
 
 def test_rows_are_dealt_to_buckets_before_they_get_opportunity_texts(spark, data_root, capsys):
