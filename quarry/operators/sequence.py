@@ -63,40 +63,61 @@ def value_changes(df: DataFrame, group: Sequence[str], order: Sequence[str], val
     return inner.unionByName(across).groupBy("from_value", "to_value").agg(F.count(F.lit(1)).alias("changes"))
 
 
-def in_force(rows: DataFrame, versions: DataFrame, group: str, at: str, version: str) -> DataFrame:
+def in_force(rows: DataFrame, versions: DataFrame, group: str, at: str, version: str, large: int = 1_000_000) -> DataFrame:
     """``rows`` with a further column ``version``: what was in force in their ``group`` at the time ``at``.
 
     ``versions`` has ``group`` and the struct ``version``, whose first field is the time it
     begins; NULL is earlier than any time.  In force is the latest version that begins no
-    later than ``at``, or the earliest where all begin later.  Rows and versions are
-    sorted together into ranges; a range takes what the ranges before it leave in force, so
-    neither a group with very many rows nor one with very many versions falls to one task.
+    later than ``at``, or the earliest where all begin later.  Rows and versions meet in one
+    shuffle by group.  A group with more than ``large`` of them is cut into slices of time, which
+    take what the slices before them leave in force, so no such group falls to one task.
     """
     begins = versions.select(version).schema[0].dataType.names[0]
-    events = versions.select(
-        group, F.col(f"{version}.{begins}").alias("__at"), version, F.lit(None).cast(rows.schema).alias("__row")
-    ).unionByName(
+    rows = rows.where(F.col(group).isNotNull())
+    versions = stored(versions.where(F.col(group).isNotNull()).withColumn("__at", F.col(f"{version}.{begins}")), "versions")
+    cuts = F.broadcast(_time_cuts(versions.select(group, "__at").unionByName(rows.select(group, F.col(at).alias("__at"))), group, large))
+
+    def sliced(df: DataFrame, how: str) -> DataFrame:
+        earlier = F.array_size(F.filter("__cuts", lambda c: c <= F.col("__at")))
+        return df.join(cuts, F.xxhash64(group) == F.col("__hash"), how).withColumn("__slice", F.coalesce(earlier, F.lit(0))).drop("__hash")
+
+    events = versions.select(group, "__at", version, F.lit(None).cast(rows.schema).alias("__row")).unionByName(
         rows.select(
             group, F.col(at).alias("__at"), F.lit(None).cast(versions.schema[version].dataType).alias(version),
             F.struct(*rows.columns).alias("__row"),
         )
-    ).withColumn("__is_row", F.col("__row").isNotNull())
-    order = [F.col("__at").asc_nulls_first(), F.col("__is_row").asc()]
-    ranged = stored(
-        events.repartitionByRange(F.col(group).asc_nulls_first(), *order).withColumn("__piece", F.spark_partition_id()), "ranges"
     )
-    so_far = Window.partitionBy(group, "__piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = ranged.withColumn("__within", F.last(version, ignorenulls=True).over(so_far)).where("__is_row")
-    before = Window.partitionBy(group).orderBy("__piece").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (
-        ranged.groupBy(group, "__piece")
-        .agg(F.max(version).alias("__latest"), F.min(version).alias("__earliest"))
-        .select(
-            group, "__piece",
-            F.last("__latest", ignorenulls=True).over(before).alias("__before"),
-            F.min("__earliest").over(Window.partitionBy(group)).alias("__first"),
-        )
+    events = sliced(events, "left").drop("__cuts").withColumn("__is_row", F.col("__row").isNotNull())
+    whole = Window.partitionBy(group, "__slice")
+    so_far = whole.orderBy(F.col("__at").asc_nulls_first(), F.col("__is_row").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = events.select(
+        group, "__slice", "__row", "__is_row",
+        F.last(version, ignorenulls=True).over(so_far).alias("__within"),
+        F.min(version).over(whole).alias("__earliest"),
+    ).where("__is_row")
+
+    # What earlier slices leave in force; only large groups have rows here.
+    ends = sliced(versions, "inner").groupBy(group, "__slice").agg(
+        F.max(version).alias("__latest"), F.min(version).alias("__least"), F.first("__cuts").alias("__cuts")
     )
-    return within.join(pieces, [group, "__piece"]).select(
-        "__row.*", F.coalesce("__within", "__before", "__first").alias(version)
+    slices = ends.groupBy(group).agg(F.first("__cuts").alias("__cuts")).select(
+        group, F.explode(F.sequence(F.lit(0), F.array_size("__cuts"))).alias("__slice")
     )
+    before = Window.partitionBy(group).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = slices.join(ends, [group, "__slice"], "left").select(
+        group, "__slice",
+        F.last("__latest", ignorenulls=True).over(before).alias("__before"),
+        F.min("__least").over(Window.partitionBy(group)).alias("__first"),
+    )
+    return within.join(left, [group, "__slice"], "left").select(
+        "__row.*", F.coalesce("__within", "__before", "__first", "__earliest").alias(version)
+    )
+
+
+def _time_cuts(times: DataFrame, group: str, large: int, slices: int = 256) -> DataFrame:
+    """Times that cut each group of more than ``large`` rows into slices of about equal size, by a hash of the group."""
+    hashed = times.select(F.xxhash64(group).alias("__hash"), "__at")
+    many = stored(hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > large).select("__hash"), "large-groups")
+    shares = [i / slices for i in range(1, slices)]
+    cuts = hashed.join(F.broadcast(many), "__hash").groupBy("__hash").agg(F.percentile_approx("__at", shares).alias("__cuts"))
+    return stored(cuts.withColumn("__cuts", F.coalesce("__cuts", F.array().cast(cuts.schema["__cuts"].dataType))), "time-cuts")

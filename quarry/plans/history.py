@@ -73,7 +73,7 @@ def master_as_applied(master: DataFrame, versions: DataFrame) -> DataFrame:
     """The master with each learner's account as it stood when applying; rows without an
     apply time stay as they are."""
     master = master.select(*MASTER_COLUMNS)
-    dated = in_force(master.where("apply_date IS NOT NULL"), versions, "user_id", "apply_date", "account")
+    dated = in_force(master.where("apply_date IS NOT NULL").drop(*ACCOUNT), versions, "user_id", "apply_date", "account")
     then = dated.select(*[F.col(f"account.{c}").alias(c) if c in ACCOUNT else F.col(c) for c in MASTER_COLUMNS])
     return then.unionByName(master.where("apply_date IS NULL"))
 

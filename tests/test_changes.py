@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import types as T
 
@@ -91,3 +93,16 @@ def test_version_in_force_over_many_ranges(spark):
     for r in found:
         want = {"late": 7, "untimed": 8}.get(r["g"], min(max(r["at"] // 10, 1), 199))
         assert r["v"]["n"] == want, r
+    cut = in_force(rows, versions, "g", "at", "v", large=100).collect()
+    assert sorted(map(tuple, cut)) == sorted(map(tuple, found))
+
+
+def test_rows_meet_their_versions_without_being_stored_between(spark, capsys):
+    versions = spark.range(50).selectExpr("id % 7 AS g", "struct(id AS t, id AS n) AS v")
+    rows = spark.range(90).selectExpr("id % 7 AS g", "id AS at", "'text' AS wide")
+    in_force(rows, versions, "g", "at", "v").explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", plan)
+    scanned = re.findall(r"\) Scan parquet.*\nOutput \[\d+\]: \[(.*?)\]\n", plan)
+    assert sum("__row" in columns for columns in shuffled) == 1
+    assert scanned and not any("__row" in columns for columns in scanned)
