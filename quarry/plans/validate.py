@@ -4,8 +4,7 @@ summary and the reconciliation of extracted against loaded rows.
 Row-level checks are counted in the same grouping by key that finds repeated
 keys, and the per-key partial counts are summed once more: one shuffle of
 the master for the whole suite.  Applications that matched no parent are
-found with semi-joins (the small parents broadcast after a size check), never
-by listing rows on the driver.
+those that the load's joins did not extract.
 """
 
 from __future__ import annotations
@@ -93,17 +92,11 @@ def reconcile_master_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("extracted_rows"),
         F.count(F.lit(1)).alias("distinct_keys"),
     ).first()
-    apps = t.applications.groupBy("user_id", "learner_id", "assigned_cohort").agg(F.count(F.lit(1)).alias("rows"))
-    matched = (
-        apps.join(persons, "user_id", "left_semi")
-        .join(small.opportunity_codes().select(F.col("opportunity_id").alias("learner_id")), "learner_id", "left_semi")
-        .join(small.cohort_codes().select(F.col("cohort_code").alias("assigned_cohort")), "assigned_cohort", "left_semi")
-    )
-    app_counts = t.applications.count()
-    matched_rows = matched.agg(F.sum("rows")).first()[0] or 0
+    # Users, opportunities and cohort codes are unique there, so an application is extracted once or not at all.
+    dropped = t.applications.count() - counts["extracted_rows"]
     loaded = run_master_etl(spark, data_dir).count()
     return spark.createDataFrame(
-        [(int(counts["extracted_rows"]), int(counts["distinct_keys"]), int(loaded), int(app_counts - matched_rows),
+        [(int(counts["extracted_rows"]), int(counts["distinct_keys"]), int(loaded), int(dropped),
           int(loaded) == int(counts["distinct_keys"]))],
         "extracted_rows long, distinct_keys long, loaded_rows long, dropped_applications long, matches boolean",
     )

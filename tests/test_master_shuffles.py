@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from quarry.plans import master
+from quarry.plans import master, validate
 from quarry.plans.cleaning import CleanTables
 from quarry.schemas import MASTER_COLUMNS, MASTER_KEY
 from quarry.session import run_dir, stored
@@ -46,3 +46,10 @@ def test_keys_of_a_large_batch_are_not_broadcast(spark, data_root, monkeypatch,
     many.explain()
     assert "Broadcast" not in capsys.readouterr().out
     assert same_rows(few, many)
+
+
+def test_reconciling_reads_applications_once_for_each_count(spark, data_root, monkeypatch):
+    applications, read = CleanTables.applications.fget, []
+    monkeypatch.setattr(CleanTables, "applications", property(lambda tables: read.append(1) or applications(tables)))
+    assert validate.reconcile_master_counts(spark, f"{data_root}/sf0.001").first()["matches"]
+    assert len(read) == 3  # what the joins extract, all applications, and the load
