@@ -159,13 +159,17 @@ def people(users: DataFrame, learners: DataFrame) -> DataFrame:
 
 
 def master_rows(
-    applications: DataFrame, persons: DataFrame, small: SmallSides, keep_choice: bool = False, target: BucketedTable | None = None
+    applications: DataFrame, persons: DataFrame, small: SmallSides, keep_choice: bool = False, target: BucketedTable | None = None,
+    by_user: bool = False,
 ) -> DataFrame:
     """One master row per key of the cleaned applications whose user is among ``persons``.
 
     With ``target``, rows are dealt to its buckets before the opportunity and cohort text is attached.
+    With ``by_user``, applications are shuffled once, by user, for both the choice and the join, and the
+    master comes out dealt by user; all applications of a user then fall to one task, repeated ones too.
     """
-    winners = winners_per_key(application_facts(applications, small)).join(persons, "user_id", "inner")
+    facts = application_facts(applications, small)
+    winners = winners_per_key(facts.repartition("user_id") if by_user else facts).join(persons, "user_id", "inner")
     joined = with_payload(target.dealt(winners) if target else winners, small)
     cols = list(MASTER_COLUMNS) + (list(CHOICE_COLUMNS) if keep_choice else []) + (["key_bucket"] if target else [])
     return joined.select(*cols)
@@ -178,9 +182,10 @@ def build_master(
     opportunities: DataFrame,
     cohorts: DataFrame,
     keep_choice: bool = False,
+    by_user: bool = False,
 ) -> DataFrame:
     """The master from the five cleaned tables (see the module notes for the plan)."""
-    return master_rows(applications, people(users, learners), SmallSides(opportunities, cohorts), keep_choice)
+    return master_rows(applications, people(users, learners), SmallSides(opportunities, cohorts), keep_choice, by_user=by_user)
 
 
 def best_rows(rows: DataFrame, keys: Sequence[str] = MASTER_KEY) -> DataFrame:

@@ -6,14 +6,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.ids import canonical_uuid
 from quarry.functions.text import fold_key, squeeze_key, title_case
 from quarry.operators.graph import attribute_components
 from quarry.operators.integrate import checked_broadcast
-from quarry.operators.keys import guard_unique
+from quarry.operators.keys import guard_unique, unique_or_fail
 from quarry.plans.cleaning import CLEAN_LEARNERS_SQL, TITLE_CASE_SQL, CleanTables, clean_users
 from quarry.schemas import CLEAN_USERS
 from quarry.session import prepare, stored, table_root
@@ -24,6 +24,7 @@ USER_COLUMNS = tuple(f.name for f in CLEAN_USERS.fields)
 # Raw texts that break ties between change rows with the same modification time, in order.
 TIE_TEXTS = ("email", "city", "state", "gender", "birth_date", "zipcode")
 UPSERT_ORDER = ("user_last_modified_date", "from_feed", *[f"raw_{c}" for c in TIE_TEXTS])
+_VERSION_COLUMNS = (*UPSERT_ORDER, *[c for c in USER_COLUMNS if c not in ("user_id", "user_last_modified_date")])
 
 
 def _raw(spark: SparkSession, data_dir: str) -> RawTables:
@@ -81,19 +82,28 @@ def versioned_users(raw: DataFrame, from_feed: bool, enforce_key: bool) -> DataF
 def newest_users(versions: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Newest version of each user: latest modification time, then a feed row over the stored
     row, then the greatest raw texts (NULLs lowest)."""
-    payload = [c for c in USER_COLUMNS if c not in ("user_id", "user_last_modified_date")]
-    best = versions.groupBy(*keys).agg(F.max(F.struct(*UPSERT_ORDER, *payload)).alias("b"))
-    return best.select(*keys, *[F.col(f"b.{c}").alias(c) for c in (*UPSERT_ORDER, *payload)])
+    return _newest(versions, keys).select(*keys, *_VERSION_COLUMNS)
+
+
+def _newest(versions: DataFrame, keys: Sequence[str], *counts: Column) -> DataFrame:
+    best = versions.groupBy(*keys).agg(F.max(F.struct(*_VERSION_COLUMNS)).alias("b"), *counts)
+    return best.select("*", "b.*").drop("b")
 
 
 def merge_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest version of each user in both.  A maximum, so replays and arrival order do not matter."""
-    return newest_users(stored.unionByName(changes))
+    """The newest version of each user in both.  A maximum, so replays and arrival order do not matter.
+
+    A NULL or repeated user_id among the stored rows fails the job; it is counted while the versions
+    are grouped, so the stored rows need no shuffle of their own for it.
+    """
+    both = stored.withColumn("held", F.lit(1)).unionByName(changes.withColumn("held", F.lit(0)))
+    newest = _newest(both, ["user_id"], F.sum("held").alias("held"))
+    return newest.where(unique_or_fail(["user_id"], "held", "users")).select("user_id", *_VERSION_COLUMNS)
 
 
 def users_with_history(tables: RawTables) -> tuple[DataFrame, DataFrame]:
     """The stored users and the change rows, both cleaned and carrying the tie-break texts."""
-    return versioned_users(tables.users, False, True), versioned_users(tables.profile_updates, True, False)
+    return versioned_users(tables.users, False, False), versioned_users(tables.profile_updates, True, False)
 
 
 def public_users(df: DataFrame) -> DataFrame:

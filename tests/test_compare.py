@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators.compare import table_differences
 
@@ -32,3 +33,15 @@ def test_differences_equal_a_full_comparison(spark, leaves):
     assert len(found) == len(want) > 20 and set(found) == want
     assert table_differences(left, left.repartition(5), ["id", "part"], leaves).count() == 0
     assert table_differences(left.limit(0), left, ["id", "part"], leaves).count() == 300
+
+
+def test_tables_dealt_by_a_key_are_compared_without_a_shuffle(spark, capsys):
+    old = spark.range(500).selectExpr("nullif(id % 40, 7) AS user", "nullif(id, 30) AS item", "'v' AS a", "id AS b")
+    new = old.where("b > 10").selectExpr("user", "item", "if(b % 9 = 0, NULL, a) AS a", "b").unionByName(old.where("b = 3").withColumn("item", F.lit(-1)))
+    want = table_differences(old, new, ["user", "item"]).collect()
+    left, right = (df.repartition("user") for df in (old, new))
+    found = table_differences(left, right, ["user", "item"], by="user")
+    assert sorted(map(str, found.collect())) == sorted(map(str, want))
+    assert {r["difference"] for r in want} == {"only_left", "only_right", "changed"}
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out

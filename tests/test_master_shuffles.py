@@ -37,6 +37,19 @@ def test_rows_are_dealt_to_buckets_before_they_get_opportunity_texts(spark, data
     assert same_rows(target.read().select(*MASTER_COLUMNS), master.master_from_raw(spark, f"{data_root}/sf0.001"))
 
 
+def test_one_shuffle_by_user_serves_the_choice_and_the_join(spark, data_root, capsys):
+    t = CleanTables(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many users
+    try:
+        rows = master.build_master(t.users, t.learners, t.applications, t.opportunities, t.cohorts, by_user=True)
+        rows.explain("formatted")
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out)
+        assert sum("apply_date" in columns for columns in shuffled) == 1
+        assert same_rows(rows, master.master_from_raw(spark, f"{data_root}/sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_keys_of_a_large_batch_are_not_broadcast(spark, data_root, monkeypatch, capsys):
     rows = stored(master.master_from_raw(spark, f"{data_root}/sf0.001", keep_choice=True), "rows")
     old, batch = rows.where("user_id < 'c'"), rows.where("user_id > '4'").selectExpr("* EXCEPT (status)", "'Withdrawn' AS status")

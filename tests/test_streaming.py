@@ -107,6 +107,19 @@ def test_user_merge_is_idempotent(spark):
     assert once.where(F.col("user_id") == "u1").first()["city"] == "Bergen"
 
 
+def test_user_merge_checks_stored_keys_in_its_only_shuffle(spark, capsys):
+    stored, changes = _made_up_users(spark)
+    s, c = versioned_users(stored, False, False), versioned_users(changes, True, False)
+    merge_users(s, c).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    nobody = c.limit(1).withColumn("user_id", F.lit(None).cast("string"))
+    assert merge_users(s, c.unionByName(nobody)).where("user_id IS NULL").count() == 1
+    with pytest.raises(Exception, match="users: repeated key"):
+        merge_users(s.unionByName(s), c).collect()
+    with pytest.raises(Exception, match="users: NULL key"):
+        merge_users(s.unionByName(nobody), c).collect()
+
+
 def test_master_stream_refuses_a_missing_user_id(spark, data_root):
     t = CleanTables(spark, f"{data_root}/sf0.001")
     users = t.users.unionByName(t.users.limit(1).withColumn("user_id", F.lit(None).cast("string")))
